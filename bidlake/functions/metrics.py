@@ -152,3 +152,37 @@ def request_flags() -> list[Column]:
         F.when(request & (F.col("processnode") >= 1), 1).otherwise(0).alias("allreq"),
         F.when(request & (F.col("processnode") >= 2), 1).otherwise(0).alias("validreq"),
     ]
+
+
+# Reference SQL (DuckDB): the eleven metrics as first-match CASE rules over a
+# relation with the log's columns, used to test the expressions above.
+_BID = "iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0"
+_WIN = "iseffective = 1 AND isbilling = 1 AND iswin = 1"
+METRICS_SQL = f"""
+  CAST(sum(CASE WHEN requestmode = 1 AND processnode = 1 THEN 1
+                WHEN requestmode = 1 AND processnode = 2 THEN 1
+                WHEN requestmode = 1 AND processnode = 3 THEN 1 ELSE 0 END) AS BIGINT) AS raw_requests,
+  CAST(sum(CASE WHEN requestmode = 1 AND processnode = 2 THEN 1
+                WHEN requestmode = 1 AND processnode = 3 THEN 1 ELSE 0 END) AS BIGINT) AS valid_requests,
+  CAST(sum(CASE WHEN requestmode = 1 AND processnode = 3 THEN 1 ELSE 0 END) AS BIGINT) AS ad_requests,
+  CAST(sum(CASE WHEN {_BID} THEN 1 WHEN {_WIN} THEN 1 ELSE 0 END) AS BIGINT) AS bids,
+  CAST(sum(CASE WHEN {_BID} THEN 0 WHEN {_WIN} THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+  CAST(sum(CASE WHEN iseffective = 1 AND requestmode = 2 THEN 1
+                WHEN iseffective = 1 AND requestmode = 3 THEN 1 ELSE 0 END) AS BIGINT) AS ad_impressions,
+  CAST(sum(CASE WHEN iseffective = 1 AND requestmode = 3 THEN 1 ELSE 0 END) AS BIGINT) AS ad_clicks,
+  CAST(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND requestmode = 2 THEN 1
+                WHEN iseffective = 1 AND isbilling = 1 AND requestmode = 3 THEN 1 ELSE 0 END) AS BIGINT)
+       AS media_impressions,
+  CAST(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND requestmode = 3 THEN 1 ELSE 0 END) AS BIGINT)
+       AS media_clicks,
+  sum(CASE WHEN {_WIN} THEN winprice ELSE 0.0 END) / 1000.0 AS ad_spend,
+  sum(CASE WHEN {_WIN} THEN adpayment ELSE 0.0 END) / 1000.0 AS ad_cost
+"""
+
+METRIC_GROUPS_SQL = {
+    "request_funnel": ["raw_requests", "valid_requests", "ad_requests"],
+    "bidding": ["bids", "wins"],
+    "ad_delivery": ["ad_impressions", "ad_clicks"],
+    "media_delivery": ["media_impressions", "media_clicks"],
+    "spend": ["ad_spend", "ad_cost"],
+}

@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions import metrics as M
+from bidlake.functions.metrics import METRICS_SQL
 from bidlake.operators.joins import bounded_broadcast
 from bidlake.schema import OTHER, UNKNOWN
+from bidlake.sources.app_dict import DICT_LAST_WINS_SQL, PARSE_APP_DICT_SQL
 
 GEO = ["provincename", "cityname"]
 
@@ -244,3 +246,106 @@ def dict_upsert(store: DataFrame, new_names: DataFrame) -> DataFrame:
     """Load one-name-per-id entries into the store: new names win, other keys stay."""
     kept = store.select("appid", "appname").join(new_names.select("appid"), "appid", "left_anti")
     return kept.unionByName(new_names.select("appid", "appname"))
+
+
+# Reference SQL (DuckDB) for the app-name jobs, used by the tests.  `entries`
+# and `last_wins` are the parsed dictionary and its one-name-per-id form.
+
+_SHOWN = (
+    "l.sessionid, l.adorderid, l.requestmode, l.requestdate, l.appid, {name} AS appname, "
+    "l.cityname, l.iseffective, l.processnode, l.isbid, l.winprice, l.iswin"
+)
+ENRICH_APPNAME_BLANK_SQL = f"""
+SELECT {_SHOWN.format(name="CASE WHEN l.appname = '' THEN coalesce(d.appname, '未知') ELSE l.appname END")}
+FROM bid_log l LEFT JOIN ({DICT_LAST_WINS_SQL}) d ON l.appid = d.appid
+"""
+ENRICH_APPNAME_STORE_SQL = f"""
+SELECT {_SHOWN.format(name="CASE WHEN l.appname = '' THEN d.appname ELSE l.appname END")}
+FROM bid_log l LEFT JOIN app_store d ON l.appid = d.appid
+"""
+ENRICH_APPNAME_OTHER_SQL = f"""
+SELECT {_SHOWN.format(name="l.appname")},
+       CASE WHEN l.appname = '其他' THEN d.appname ELSE l.appname END AS newname
+FROM bid_log l LEFT JOIN ({PARSE_APP_DICT_SQL}) d ON l.appid = d.appid
+"""
+JOIN_APP_INNER_SQL = f"""
+SELECT l.appid AS aid, CASE WHEN l.appname = '' THEN d.appname ELSE l.appname END AS appname
+FROM bid_log l JOIN ({PARSE_APP_DICT_SQL}) d ON l.appid = d.appid
+"""
+JOIN_APP_FULL_SQL = f"""
+SELECT l.provincename, l.cityname, l.appid, l.appname,
+       CASE WHEN l.appid IS NULL AND l.sessionid IS NULL THEN NULL
+            WHEN l.requestmode = 1 AND l.processnode >= 1 THEN 1 ELSE 0 END AS allreq,
+       CASE WHEN l.appid IS NULL AND l.sessionid IS NULL THEN NULL
+            WHEN l.requestmode = 1 AND l.processnode >= 2 THEN 1 ELSE 0 END AS validreq,
+       d.appname AS apptype
+FROM bid_log l FULL OUTER JOIN ({PARSE_APP_DICT_SQL}) d ON l.appid = d.appid
+"""
+GEO_APP_SUMMARY_SQL = f"""
+SELECT provincename, cityname, CAST(sum(allreq) AS BIGINT) AS allreq,
+       CAST(sum(validreq) AS BIGINT) AS validreq,
+       min(_app).appid AS appid, min(_app).appname AS appname, min(_app).apptype AS apptype
+FROM (SELECT *, struct_pack(i := appid IS NOT NULL, appid := appid, n := appname IS NOT NULL,
+                            appname := appname, t := apptype IS NOT NULL, apptype := apptype) AS _app
+      FROM ({JOIN_APP_FULL_SQL}))
+GROUP BY provincename, cityname
+"""
+DICTIONARY_MISSES_SQL = f"""
+SELECT appid, count(*) AS events,
+       CAST(sum(CASE WHEN appname = '' THEN 1 ELSE 0 END) AS BIGINT) AS blank_names,
+       CAST(sum(CASE WHEN appname IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_names
+FROM bid_log WHERE appid <> '' AND appid NOT IN (SELECT appid FROM ({PARSE_APP_DICT_SQL}))
+GROUP BY appid
+"""
+DICTIONARY_CONFLICTS_SQL = f"""
+SELECT appid, list_sort(list(DISTINCT appname)) AS names, count(*) AS lines,
+       arg_max(appname, line_no) AS final_name
+FROM ({PARSE_APP_DICT_SQL}) GROUP BY appid HAVING count(DISTINCT appname) >= 2
+"""
+APP_KPI_REPORT_SQL = f"""
+SELECT appname, {METRICS_SQL} FROM (
+  SELECT l.* REPLACE (CASE WHEN l.appname = '' THEN coalesce(d.appname, '未知') ELSE l.appname END
+                      AS appname)
+  FROM bid_log l LEFT JOIN ({DICT_LAST_WINS_SQL}) d ON l.appid = d.appid
+  WHERE coalesce(l.appid, '') <> '' OR coalesce(l.appname, '') <> '')
+GROUP BY appname
+"""
+
+
+def app_funnel_dictionary_sql(parsed_sql: str) -> str:
+    return f"""
+SELECT appname, raw_requests, valid_requests, ad_requests FROM (
+  SELECT CASE WHEN l.appname = '' THEN coalesce(d.appname, '未知') ELSE l.appname END AS appname,
+         {METRICS_SQL}
+  FROM ({parsed_sql}) l LEFT JOIN ({DICT_LAST_WINS_SQL}) d ON l.appid = d.appid
+  WHERE l.appid <> '' OR l.appname <> ''
+  GROUP BY 1)
+"""
+
+
+def app_funnel_store_sql(parsed_sql: str) -> str:
+    return f"""
+SELECT appname, raw_requests, valid_requests, ad_requests FROM (
+  SELECT CASE WHEN l.appname = '' THEN d.appname ELSE l.appname END AS appname, {METRICS_SQL}
+  FROM ({parsed_sql}) l LEFT JOIN app_store d ON l.appid = d.appid
+  WHERE l.appid <> ''
+  GROUP BY 1)
+"""
+
+
+def app_request_validity_sql(parsed_sql: str) -> str:
+    return f"""
+SELECT appid, CASE WHEN newname = 'null' THEN '未知' ELSE newname END AS appname,
+       CAST(sum(CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS allreq,
+       CAST(sum(CASE WHEN requestmode = 1 AND processnode >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS validreq
+FROM (SELECT l.*, CASE WHEN l.appname = '其他' THEN d.appname ELSE l.appname END AS newname
+      FROM ({parsed_sql}) l LEFT JOIN ({PARSE_APP_DICT_SQL}) d ON l.appid = d.appid)
+GROUP BY appid, newname
+"""
+
+
+APP_DICT_LOAD_SQL = f"""
+SELECT appid, appname FROM app_store WHERE appid NOT IN (SELECT appid FROM ({DICT_LAST_WINS_SQL}))
+UNION ALL
+SELECT appid, appname FROM ({DICT_LAST_WINS_SQL})
+"""

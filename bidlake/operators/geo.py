@@ -112,3 +112,47 @@ def kpi_report_preview(report: DataFrame, n: int = 100) -> DataFrame:
         F.col("cityname").asc_nulls_first(),
     ]
     return report_preview(report, n, order)
+
+
+# Reference SQL (DuckDB) for the place reports over a relation `src` with the
+# log's columns, used by the tests.
+def geo_count_sql(src: str = "bid_log") -> str:
+    return f"SELECT provincename, cityname, count(*) AS pcsum FROM {src} GROUP BY provincename, cityname"
+
+
+def raw_requests_sql(src: str) -> str:
+    return (
+        f"SELECT provincename, cityname, count(*) AS allreq FROM {src} "
+        "WHERE requestmode = 1 AND processnode >= 1 GROUP BY provincename, cityname"
+    )
+
+
+def province_city_ranking_sql(src: str) -> str:
+    return f"""
+SELECT provincename,
+       list(struct_pack(cityname := cityname, pcsum := pcsum) ORDER BY pcsum DESC, cityname ASC)
+         AS cities
+FROM ({geo_count_sql(src)}) GROUP BY provincename
+"""
+
+
+GEO_COUNT_SQL = geo_count_sql()
+GEO_DISTINCT_SQL = "SELECT DISTINCT provincename, cityname FROM bid_log"
+CITY_ORDINAL_SQL = f"""
+SELECT provincename, cityname,
+       CAST(row_number() OVER (PARTITION BY provincename ORDER BY cityname ASC NULLS FIRST) AS INTEGER)
+         AS pcsum
+FROM ({GEO_DISTINCT_SQL})
+"""
+REQUEST_VALIDITY_BY_CITY_SQL = """
+SELECT provincename, cityname,
+       CAST(sum(CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS allreq,
+       CAST(sum(CASE WHEN requestmode = 1 AND processnode >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS validreq
+FROM bid_log GROUP BY provincename, cityname
+"""
+TOP_CITIES_PER_PROVINCE_SQL = f"""
+SELECT provincename, rank, cityname, pcsum FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY provincename
+                                    ORDER BY pcsum DESC, cityname ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM ({GEO_COUNT_SQL})) WHERE rank <= 3
+"""

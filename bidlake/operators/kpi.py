@@ -91,3 +91,48 @@ def add_kpi_state(stored: DataFrame, batch: DataFrame, by: list[str]) -> DataFra
     """
     cols = [*by, *M.COUNT_METRICS, *M.STATE_TOTALS.values()]
     return stored.select(*cols).unionByName(batch.select(*cols)).groupBy(*by).agg(*M.merge_state())
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+def _report_sql(keys: str, source: str = "bid_log", columns: str = "*") -> str:
+    return (
+        f"SELECT {columns} FROM (SELECT {keys}, {M.METRICS_SQL} FROM {source} GROUP BY {keys})"
+    )
+
+
+GEO_KPI_REPORT_SQL = _report_sql("provincename, cityname")
+KPI_REQUEST_FUNNEL_SQL = _report_sql(
+    "provincename, cityname", columns="provincename, cityname, raw_requests, valid_requests, ad_requests"
+)
+KPI_BIDDING_SQL = _report_sql("provincename, cityname", columns="provincename, cityname, bids, wins")
+KPI_AD_DELIVERY_SQL = _report_sql(
+    "provincename, cityname", columns="provincename, cityname, ad_impressions, ad_clicks"
+)
+KPI_MEDIA_DELIVERY_SQL = _report_sql(
+    "provincename, cityname", columns="provincename, cityname, media_impressions, media_clicks"
+)
+KPI_SPEND_SQL = _report_sql("provincename, cityname", columns="provincename, cityname, ad_spend, ad_cost")
+DAILY_CITY_KPI_SQL = _report_sql(
+    "day, provincename, cityname", source="(SELECT *, substr(requestdate, 1, 10) AS day FROM bid_log)"
+)
+ADSPACE_KPI_REPORT_SQL = _report_sql("adspacetype, adspacetypename")
+PLATFORM_KPI_REPORT_SQL = _report_sql("adplatformproviderid")
+ORDER_KPI_REPORT_SQL = _report_sql("adorderid")
+PROVINCE_KPI_ROLLUP_SQL = f"""
+SELECT CASE grouping(provincename, cityname) WHEN 0 THEN 'city' WHEN 1 THEN 'province' ELSE 'all' END
+         AS level,
+       provincename, cityname, {M.METRICS_SQL}
+FROM bid_log GROUP BY ROLLUP (provincename, cityname)
+"""
+KPI_REPORT_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY raw_requests DESC, provincename ASC NULLS FIRST,
+                                         cityname ASC NULLS FIRST) AS INTEGER) AS rank, *
+FROM ({GEO_KPI_REPORT_SQL})
+ORDER BY raw_requests DESC, provincename ASC NULLS FIRST, cityname ASC NULLS FIRST
+LIMIT 100
+"""
+
+
+def parsed_report_sql(parsed_sql: str) -> str:
+    """The flagship report over the parsed raw lines given as SQL."""
+    return _report_sql("provincename, cityname", source=f"({parsed_sql})")

@@ -133,3 +133,78 @@ def user_adspace_tags(log: DataFrame) -> DataFrame:
 def user_key_source_mix(log: DataFrame) -> DataFrame:
     """Events by the device-id column that supplies their user key ('none' if none)."""
     return log.groupBy(TG.user_key_source().alias("source")).agg(F.count(F.lit(1)).alias("events"))
+
+
+# Reference SQL (DuckDB) for the profile jobs, used by the tests.
+_USER_KEY_SQL = (
+    "coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(androidid, ''), "
+    "nullif(openudid, ''), '未知')"
+)
+_LC_SQL = "'LC' || CASE WHEN adspacetype < 10 THEN '0' ELSE '' END || CAST(adspacetype AS VARCHAR)"
+_LN_SQL = "'LN' || adspacetypename"
+_CN_SQL = "'CN' || CAST(adplatformproviderid AS VARCHAR)"
+_CLIENT_SQL = (
+    "CASE adplatformproviderid WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' "
+    "WHEN 3 THEN 'D00010003' ELSE 'D00010004' END"
+)
+
+
+def _known_users_sql(src: str) -> str:
+    return (
+        f"SELECT *, {_USER_KEY_SQL} AS logid FROM {src} "
+        "WHERE coalesce(appid, '') <> '' OR coalesce(appname, '') <> ''"
+    )
+
+
+def _tag_sql(tag: str) -> str:
+    return (
+        f"SELECT logid, {tag} AS tag, count(*) AS n FROM ({_known_users_sql('bid_log')}) "
+        "WHERE logid <> '未知' GROUP BY ALL"
+    )
+
+
+TAG_ADSPACE_TYPE_SQL = _tag_sql(_LC_SQL)
+TAG_ADSPACE_NAME_SQL = _tag_sql(_LN_SQL)
+TAG_CHANNEL_SQL = _tag_sql(_CN_SQL)
+TAG_CLIENT_SQL = _tag_sql(_CLIENT_SQL)
+USER_TAG_BAG_SQL = f"""
+SELECT logid, tag, CAST(sum(n) AS BIGINT) AS n FROM (
+  {TAG_ADSPACE_TYPE_SQL} UNION ALL {TAG_ADSPACE_NAME_SQL} UNION ALL
+  {TAG_CHANNEL_SQL} UNION ALL {TAG_CLIENT_SQL}) GROUP BY logid, tag
+"""
+USER_ADSPACE_TAGS_SQL = f"""
+SELECT logid, p.lc || '->' || CAST(n AS VARCHAR) AS adspacetype,
+       p.ln || '->' || CAST(n AS VARCHAR) AS adspacetypename
+FROM (SELECT logid, min(struct_pack(lc := {_LC_SQL}, ln := {_LN_SQL})) AS p, count(*) AS n
+      FROM ({_known_users_sql('bid_log')}) WHERE logid <> '未知' GROUP BY logid)
+"""
+USER_KEY_SOURCE_MIX_SQL = """
+SELECT CASE WHEN coalesce(imei, '') <> '' THEN 'imei' WHEN coalesce(mac, '') <> '' THEN 'mac'
+            WHEN coalesce(idfa, '') <> '' THEN 'idfa' WHEN coalesce(androidid, '') <> '' THEN 'androidid'
+            WHEN coalesce(openudid, '') <> '' THEN 'openudid' ELSE 'none' END AS source,
+       count(*) AS events
+FROM bid_log GROUP BY 1
+"""
+
+
+def user_tag_profile_sql(parsed_sql: str, entries_sql: str) -> str:
+    return f"""
+SELECT logid,
+       {_LC_SQL} || '->' || CAST(n AS VARCHAR) AS adspacetype,
+       {_LN_SQL} || '->' || CAST(n AS VARCHAR) AS adspacetypename,
+       {_CN_SQL} || '->' || CAST(n AS VARCHAR) AS adplatformproviderid,
+       newname, provincename, cityname,
+       {_CLIENT_SQL} || '->' || CAST(n AS VARCHAR) AS clienttype,
+       allreq, validreq
+FROM (
+  SELECT logid, adspacetype, adspacetypename, newname, adplatformproviderid, provincename, cityname,
+         count(*) AS n,
+         CAST(sum(CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS allreq,
+         CAST(sum(CASE WHEN requestmode = 1 AND processnode >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS validreq
+  FROM (SELECT l.*, {_USER_KEY_SQL} AS logid,
+               CASE WHEN l.appname = '其他' THEN d.appname ELSE l.appname END AS newname
+        FROM ({parsed_sql}) l LEFT JOIN ({entries_sql}) d ON l.appid = d.appid
+        WHERE l.appid <> '' OR l.appname <> '')
+  WHERE logid <> '未知'
+  GROUP BY ALL)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.schema import FIELD_COUNT, LOG_COLUMNS
+from bidlake.schema import EVENT_PREVIEW_COLUMNS, FIELD_COUNT, LOG_COLUMNS
 from bidlake.sources.raw_log import field_count, parse_log_lines
 
 
@@ -93,3 +93,38 @@ def late_line_report(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS) ->
         F.count_if(lateness_micros > F.lit(late_after * 1_000_000)).alias("late_lines"),
         F.max(lateness).cast("bigint").alias("max_lateness_seconds"),
     )
+
+
+# Reference SQL (DuckDB) for the quality jobs, used by the tests.
+_ALL_COLUMNS = ", ".join(LOG_COLUMNS)
+_SHOWN_COLUMNS = ", ".join(EVENT_PREVIEW_COLUMNS)
+DUPLICATE_EVENT_ROWS_SQL = f"""
+SELECT {_SHOWN_COLUMNS}, copies FROM (
+  SELECT {_ALL_COLUMNS}, count(*) AS copies FROM bid_log GROUP BY ALL HAVING count(*) > 1)
+"""
+DISTINCT_BID_LOG_SQL = f"SELECT {_SHOWN_COLUMNS} FROM (SELECT DISTINCT {_ALL_COLUMNS} FROM bid_log)"
+LOG_LINE_QUALITY_REPORT_SQL = """
+SELECT file_name, count(*) AS lines,
+       CAST(count_if(value = '') AS BIGINT) AS empty_lines,
+       CAST(count_if(value <> '' AND len(string_split(value, ',')) < 85) AS BIGINT) AS short_lines,
+       CAST(count_if(len(string_split(value, ',')) >= 85) AS BIGINT) AS kept_lines,
+       CAST(count_if(len(string_split(value, ',')) > 85) AS BIGINT) AS long_lines,
+       count(*) - count(DISTINCT value) AS repeated_lines
+FROM log_lines GROUP BY file_name
+"""
+
+
+def late_line_report_sql(parsed_sql: str) -> str:
+    event = (
+        "CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+        "THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END"
+    )
+    return f"""
+SELECT file_name, count(*) AS kept_lines,
+       CAST(count_if(ev IS NULL) AS BIGINT) AS unparsable_lines,
+       CAST(count_if(epoch_us(file_mtime) - epoch_us(ev) > 7200000000) AS BIGINT) AS late_lines,
+       CAST(max(floor((epoch_us(file_mtime) - epoch_us(ev)) / 1000000.0)) AS BIGINT)
+         AS max_lateness_seconds
+FROM (SELECT file_name, file_mtime, {event} AS ev FROM ({parsed_sql}))
+GROUP BY file_name
+"""

@@ -104,3 +104,29 @@ def top_apps_by_requests(log: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("provincename", "rank", "appid", "raw_requests")
     )
+
+
+# Reference SQL (DuckDB) for the exact reach and top-list jobs, used by the tests.
+_KNOWN_USER_SQL = (
+    "nullif(coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(androidid, ''), "
+    "nullif(openudid, ''), '未知'), '未知')"
+)
+CITY_USER_REACH_SQL = f"""
+SELECT provincename, cityname, count(*) AS events, count(DISTINCT {_KNOWN_USER_SQL}) AS users
+FROM bid_log GROUP BY provincename, cityname
+"""
+APP_USER_REACH_SQL = f"""
+SELECT appid, count(*) AS events, count(DISTINCT {_KNOWN_USER_SQL}) AS users
+FROM bid_log WHERE appid <> '' GROUP BY appid
+"""
+TOP_APPS_BY_REQUESTS_SQL = """
+SELECT provincename, rank, appid, raw_requests FROM (
+  SELECT provincename, appid, raw_requests,
+         CAST(row_number() OVER (PARTITION BY provincename ORDER BY raw_requests DESC, appid) AS INTEGER)
+           AS rank
+  FROM (SELECT provincename, appid,
+               CAST(count_if(requestmode = 1 AND processnode BETWEEN 1 AND 3) AS BIGINT) AS raw_requests
+        FROM bid_log WHERE appid <> '' GROUP BY provincename, appid)
+  WHERE raw_requests > 0)
+WHERE rank <= 10
+"""

@@ -19,7 +19,9 @@ from bidlake.plans.ingest import ingest_until_done, read_ingested_log
 from bidlake.plans.sql import APP_SPEND_SQL, sql_over_views
 from bidlake.plans.storage import fresh_work_path
 from bidlake.schema import EVENT_PREVIEW_COLUMNS
+from bidlake.sources.app_dict import DICT_LAST_WINS_SQL, PARSE_APP_DICT_SQL
 from bidlake.sources.app_dict import dict_last_wins as _last_wins
+from bidlake.sources.raw_log import PARSED_LOG_SQL
 
 
 # Metric reports over the typed log.
@@ -309,3 +311,22 @@ def adhoc_sql_over_log(spark: SparkSession, data_dir: str, sql: str = APP_SPEND_
         app_dict=tables.app_dict_entries(spark, data_dir),
         apps=tables.app_dictionary(spark, data_dir),
     )
+
+
+# Reference SQL (DuckDB) for the jobs composed here, over the tables of a data
+# folder registered as views under their names; used by the tests.
+_PARSED = f"({PARSED_LOG_SQL})"
+CITY_KPI_REPORT_SQL = kpi.parsed_report_sql(PARSED_LOG_SQL)
+RAW_REQUESTS_BY_CITY_SQL = geo.raw_requests_sql(_PARSED)
+CITY_COUNT_TEXT_EXPORT_SQL = geo.geo_count_sql(_PARSED)
+PROVINCE_CITY_RANKING_SQL = geo.province_city_ranking_sql(_PARSED)
+APP_FUNNEL_DICTIONARY_REPORT_SQL = apps.app_funnel_dictionary_sql(PARSED_LOG_SQL)
+APP_FUNNEL_STORE_REPORT_SQL = apps.app_funnel_store_sql(PARSED_LOG_SQL)
+APP_REQUEST_VALIDITY_SQL = apps.app_request_validity_sql(PARSED_LOG_SQL)
+USER_TAG_PROFILE_SQL = profiles.user_tag_profile_sql(PARSED_LOG_SQL, PARSE_APP_DICT_SQL)
+LATE_LINE_REPORT_SQL = quality.late_line_report_sql(PARSED_LOG_SQL)
+ADHOC_SQL_OVER_LOG_SQL = f"""
+SELECT appid, appname, events, CAST(allreq AS BIGINT) AS allreq, CAST(validreq AS BIGINT) AS validreq,
+       ad_spend
+FROM (WITH log AS (SELECT * FROM bid_log), apps AS ({DICT_LAST_WINS_SQL}) {APP_SPEND_SQL})
+"""

@@ -94,3 +94,65 @@ def read_typed_log(spark: SparkSession, path: str) -> DataFrame:
 def log_columns(df: DataFrame) -> DataFrame:
     """The 85 log columns of a wider frame, in layout order."""
     return df.select(*LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the parsed log, used to test the conversion: the
+# same split and number rules written as SQL over the `log_lines` table.
+def _duck_int(text: str) -> str:
+    from bidlake.functions.numbers import ASCII_DIGITS, UNICODE_DIGITS
+
+    ascii_text = f"translate({text}, '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({ascii_text}, '[+-]?[0-9]+') "
+        f"THEN try_cast({ascii_text} AS INTEGER) END, 0)"
+    )
+
+
+_DUCK_PAD = "||".join(f"chr({i})" for i in range(1, 33))
+
+
+def _duck_double(text: str) -> str:
+    t = f"trim({text}, {_DUCK_PAD})"
+    hex_re = r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)[fFdD]?$"
+    mantissa = f"CAST(('0x' || regexp_extract({t}, '{hex_re}', 2) || regexp_extract({t}, '{hex_re}', 3)) AS UBIGINT)"
+    exponent = (
+        f"CAST(regexp_extract({t}, '{hex_re}', 4) AS INTEGER) "
+        f"- 4 * length(regexp_extract({t}, '{hex_re}', 3))"
+    )
+    sign = f"CASE WHEN regexp_extract({t}, '{hex_re}', 1) = '-' THEN -1.0 ELSE 1.0 END"
+    return f"""(CASE
+      WHEN regexp_full_match({t}, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE)
+      WHEN regexp_full_match({t}, '[+]?Infinity') THEN CAST('inf' AS DOUBLE)
+      WHEN {t} = '-Infinity' THEN CAST('-inf' AS DOUBLE)
+      WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?')
+        THEN CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE)
+      WHEN regexp_full_match({t}, '[+-]?0[xX]([0-9a-fA-F]+[.]?[0-9a-fA-F]*|[.][0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?')
+        THEN {sign} * CAST({mantissa} AS DOUBLE) * pow(2.0, {exponent})
+      ELSE 0.0 END)"""
+
+
+def _duck_field(position: int, kind: str) -> str:
+    text = f"_f[{position + 1}]"
+    if kind == "int":
+        return _duck_int(text)
+    if kind == "double":
+        return _duck_double(text)
+    return text
+
+
+PARSED_LOG_SQL = (
+    "SELECT file_name, file_mtime, line_no, "
+    + ", ".join(f"{_duck_field(i, k)} AS {n}" for i, (n, k) in enumerate(LOG_FIELDS))
+    + " FROM (SELECT file_name, file_mtime, line_no, string_split(value, ',') AS _f FROM log_lines)"
+    + f" WHERE len(_f) >= {FIELD_COUNT}"
+)
+
+INGEST_LOG_TO_PARQUET_SQL = (
+    "SELECT sessionid, adorderid, requestmode, requestdate, appid, appname, cityname, "
+    "iseffective, processnode, isbid, winprice, iswin FROM (" + PARSED_LOG_SQL + ")"
+)
+
+INGESTED_LOG_SQL = (
+    "SELECT file_name, line_no, sessionid, adorderid, requestmode, requestdate, appid, appname, "
+    "cityname, iseffective, processnode, isbid, winprice, iswin FROM (" + PARSED_LOG_SQL + ")"
+)

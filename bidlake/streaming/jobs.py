@@ -32,7 +32,7 @@ from bidlake.operators.quality import event_time_utc
 from bidlake.plans.ingest import LINE_KEY, committed_batches
 from bidlake.plans.storage import write_snapshot
 from bidlake.schema import LOG_COLUMNS, UNKNOWN
-from bidlake.sources.raw_log import parse_log_lines
+from bidlake.sources.raw_log import PARSED_LOG_SQL, parse_log_lines
 from bidlake.sources.text_lines import number_lines, relative_name, with_block_metadata
 
 
@@ -192,3 +192,12 @@ def start_log_ingest(
     lines = landed_lines(spark, landing, max_files)
     sink = _append_typed_batch(spark, qualified(spark, landing), table_root)
     return _start(lines, "append", checkpoint, sink, available_now)
+
+
+# Reference SQL (DuckDB) for the final result of the hourly stream over the
+# `log_lines` table, used by the tests.
+STREAM_HOURLY_REQUESTS_SQL = f"""
+SELECT substr(requestdate, 1, 13) AS hour, provincename, cityname, count(*) AS raw_requests
+FROM ({PARSED_LOG_SQL}) WHERE requestmode = 1 AND processnode >= 1
+GROUP BY 1, 2, 3
+"""
