@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidlake.sources.text_lines import number_lines, with_block_metadata
+
 DICT_LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType(), False),
     T.StructField("value", T.StringType(), False),
@@ -23,6 +25,12 @@ def read_app_dict_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DICT_LINES_SCHEMA).parquet(path)
 
 
+def read_app_dict_text(spark: SparkSession, path: str) -> DataFrame:
+    """Dictionary lines from text files, numbered in file order (files by path)."""
+    numbered = number_lines(with_block_metadata(spark.read.text(path)), per_file=False)
+    return numbered.select("line_no", "value")
+
+
 def parse_app_dict(lines: DataFrame) -> DataFrame:
     """One (line_no, appid, appname) entry per line; repeats and duplicate ids kept."""
     pieces = F.split(F.col("value"), ":", -1)

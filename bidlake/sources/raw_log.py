@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.functions.numbers import lenient_double, lenient_int
+from bidlake.functions.numbers import ASCII_DIGITS, UNICODE_DIGITS, lenient_double, lenient_int
 from bidlake.schema import FIELD_COUNT, LINES_SCHEMA, LOG_COLUMNS, LOG_FIELDS
+from bidlake.sources.text_lines import number_lines, with_block_metadata
 
 _FIELDS = "_fields"
 
@@ -30,12 +31,12 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines straight from delivered text files (compressed or not).
 
     The codec follows the file extension, so `.bz2` files are decompressed (and
-    split) by Hadoop.  Each line keeps the file it came from.
+    split) by Hadoop.  Each line keeps its file, landing time and line number,
+    the same columns as a landed lines table.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("file_mtime"),
-        "value",
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return number_lines(with_block_metadata(text)).select(
+        F.col("file_path").alias("file_name"), "file_mtime", "line_no", "value"
     )
 
 
@@ -99,8 +100,6 @@ def log_columns(df: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the parsed log, used to test the conversion: the
 # same split and number rules written as SQL over the `log_lines` table.
 def _duck_int(text: str) -> str:
-    from bidlake.functions.numbers import ASCII_DIGITS, UNICODE_DIGITS
-
     ascii_text = f"translate({text}, '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"
     return (
         f"coalesce(CASE WHEN regexp_full_match({ascii_text}, '[+-]?[0-9]+') "

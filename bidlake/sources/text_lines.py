@@ -28,13 +28,19 @@ def with_block_metadata(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add `line_no` to (file_path, block_start, ...) rows straight from a text scan."""
+def number_lines(lines: DataFrame, per_file: bool = True) -> DataFrame:
+    """Add `line_no` to (file_path, block_start, ...) rows straight from a text scan.
+
+    Numbers restart in every file, or run on across files in path order when
+    `per_file` is False.  The window runs over the block table, one row per
+    block, never over lines.
+    """
     tagged = lines.withColumn("_row_id", F.monotonically_increasing_id())
     blocks = tagged.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first_id")
     )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+    order = Window.partitionBy("file_path") if per_file else Window.partitionBy()
+    earlier = order.orderBy("file_path", "block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = blocks.select(
