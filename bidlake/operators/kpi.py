@@ -57,6 +57,16 @@ def daily_city_kpi(log: DataFrame) -> DataFrame:
     return kpi_report(log.withColumn("day", event_day()), ["day", *GEO])
 
 
+def event_hour(requestdate: str = "requestdate"):
+    """The event hour: the first 13 characters of the request time, 'yyyy-MM-dd HH'."""
+    return F.substring(F.col(requestdate), 1, 13)
+
+
+def hourly_city_kpi(log: DataFrame) -> DataFrame:
+    """The eleven metrics per event hour, province and city."""
+    return kpi_report(log.withColumn("hour", event_hour()), ["hour", *GEO])
+
+
 def kpi_state(log: DataFrame, by: list[str]) -> DataFrame:
     """Mergeable metric state (counts and undivided money totals) per key."""
     return log.groupBy(*by).agg(*M.mergeable_metrics())
@@ -115,6 +125,9 @@ KPI_SPEND_SQL = _report_sql("provincename, cityname", columns="provincename, cit
 DAILY_CITY_KPI_SQL = _report_sql(
     "day, provincename, cityname", source="(SELECT *, substr(requestdate, 1, 10) AS day FROM bid_log)"
 )
+HOURLY_CITY_KPI_SQL = _report_sql(
+    "hour, provincename, cityname", source="(SELECT *, substr(requestdate, 1, 13) AS hour FROM bid_log)"
+)
 ADSPACE_KPI_REPORT_SQL = _report_sql("adspacetype, adspacetypename")
 PLATFORM_KPI_REPORT_SQL = _report_sql("adplatformproviderid")
 ORDER_KPI_REPORT_SQL = _report_sql("adorderid")

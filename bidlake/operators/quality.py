@@ -54,6 +54,78 @@ def distinct_log(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS).distinct()
 
 
+RESEND_MARK = "-resend"
+
+
+def original_file_name(file_name: str = "file_name"):
+    """The name a re-sent file was first delivered under: '-resend' removed before the extension."""
+    return F.regexp_replace(F.col(file_name), r"-resend(\.[^/]*)$", "$1")
+
+
+def is_resend(file_name: str = "file_name"):
+    return F.col(file_name).rlike(r"-resend\.[^/]*$")
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Per re-sent file: its original, both line counts, lines that differ, and the delay.
+
+    The delay is the landing-time difference in whole seconds, rounded down.
+
+    Only the lines of re-sent files and of their originals are compared, by a
+    join on (original name, line_no); the list of re-sent names is tiny next to
+    the lines, so the restriction is a broadcast semi-join.  `differing_lines`
+    counts positions whose text differs or that exist in only one file, and is
+    NULL when the original never arrived.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("file_mtime").alias("mtime")
+    )
+    resends = per_file.where(is_resend()).select(
+        "file_name", original_file_name().alias("original_name"), "lines", "mtime"
+    )
+    originals = per_file.select(
+        F.col("file_name").alias("original_name"),
+        F.col("lines").alias("original_lines"),
+        F.col("mtime").alias("original_mtime"),
+    )
+    names = resends.select("file_name", "original_name")
+    copy = lines.join(F.broadcast(names), "file_name").select(
+        "original_name", "line_no", F.col("value").alias("copy_value")
+    )
+    first = lines.join(
+        F.broadcast(names.select(F.col("original_name").alias("file_name")).distinct()), "file_name"
+    ).select(F.col("file_name").alias("original_name"), "line_no", F.col("value").alias("first_value"))
+    differing = (
+        copy.join(first, ["original_name", "line_no"], "full")
+        .groupBy("original_name")
+        .agg(F.count_if(~F.col("copy_value").eqNullSafe(F.col("first_value"))).alias("differing_lines"))
+    )
+    return (
+        resends.join(originals, "original_name", "left")
+        .join(differing, "original_name", "left")
+        .select(
+            "file_name", "original_name", "lines", "original_lines",
+            F.when(F.col("original_lines").isNotNull(), F.coalesce("differing_lines", F.lit(0)))
+            .cast("bigint").alias("differing_lines"),
+            F.floor((F.unix_micros("mtime") - F.unix_micros("original_mtime")) / F.lit(1_000_000))
+            .cast("bigint").alias("delay_seconds"),
+        )
+    )
+
+
+def deduplicated_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines with re-deliveries removed: one line per (original file, exact text).
+
+    A re-sent file folds into its original, and a line repeated inside a file
+    counts once; lines with different text all stay.
+    """
+    return (
+        lines.withColumn("original_name", original_file_name())
+        .groupBy("original_name", "value")
+        .agg(F.min("file_name").alias("file_name"), F.min("line_no").alias("line_no"))
+    )
+
+
 _EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -114,6 +186,32 @@ FROM log_lines GROUP BY file_name
 """
 
 
+RESENT_FILES_SQL = r"""
+WITH per_file AS (
+  SELECT file_name, count(*) AS lines, min(file_mtime) AS mtime FROM log_lines GROUP BY file_name),
+resends AS (
+  SELECT file_name, regexp_replace(file_name, '-resend(\.[^/]*)$', '\1') AS original_name, lines, mtime
+  FROM per_file WHERE regexp_matches(file_name, '-resend\.[^/]*$')),
+pairs AS (
+  SELECT r.original_name, c.line_no, c.value AS copy_value, NULL AS first_value
+  FROM resends r JOIN log_lines c ON c.file_name = r.file_name),
+diff AS (
+  SELECT coalesce(a.original_name, b.original_name) AS original_name,
+         sum(CASE WHEN a.copy_value IS NOT DISTINCT FROM b.first_value THEN 0 ELSE 1 END) AS d
+  FROM pairs a FULL OUTER JOIN (
+      SELECT r.original_name, o.line_no, o.value AS first_value
+      FROM (SELECT DISTINCT original_name FROM resends) r
+      JOIN log_lines o ON o.file_name = r.original_name) b
+    ON a.original_name = b.original_name AND a.line_no = b.line_no
+  GROUP BY 1)
+SELECT r.file_name, r.original_name, r.lines, o.lines AS original_lines,
+       CASE WHEN o.lines IS NULL THEN NULL ELSE CAST(coalesce(d.d, 0) AS BIGINT) END AS differing_lines,
+       CAST(floor((epoch_us(r.mtime) - epoch_us(o.mtime)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM resends r LEFT JOIN per_file o ON o.file_name = r.original_name
+LEFT JOIN diff d ON d.original_name = r.original_name
+"""
+
+
 def late_line_report_sql(parsed_sql: str) -> str:
     event = (
         "CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
@@ -128,3 +226,10 @@ SELECT file_name, count(*) AS kept_lines,
 FROM (SELECT file_name, file_mtime, {event} AS ev FROM ({parsed_sql}))
 GROUP BY file_name
 """
+
+
+DEDUPLICATED_LINES_SQL = r"""
+SELECT min(file_name) AS file_name, CAST(NULL AS TIMESTAMPTZ) AS file_mtime, min(line_no) AS line_no, value
+FROM (SELECT *, regexp_replace(file_name, '-resend(\.[^/]*)$', '\1') AS original_name FROM log_lines)
+GROUP BY original_name, value
+"""

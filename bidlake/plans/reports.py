@@ -21,7 +21,7 @@ from bidlake.plans.storage import fresh_work_path
 from bidlake.schema import EVENT_PREVIEW_COLUMNS
 from bidlake.sources.app_dict import DICT_LAST_WINS_SQL, PARSE_APP_DICT_SQL
 from bidlake.sources.app_dict import dict_last_wins as _last_wins
-from bidlake.sources.raw_log import PARSED_LOG_SQL
+from bidlake.sources.raw_log import PARSED_LOG_SQL, parse_log_lines, parsed_log_sql
 
 
 # Metric reports over the typed log.
@@ -50,6 +50,10 @@ def kpi_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_spend(tables.bid_log(spark, data_dir))
 
 
+def hourly_city_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.hourly_city_kpi(tables.bid_log(spark, data_dir))
+
+
 def daily_city_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.daily_city_kpi(tables.bid_log(spark, data_dir))
 
@@ -84,6 +88,12 @@ def city_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.geo_kpi_report(tables.parsed_log(spark, data_dir))
 
 
+def deduplicated_city_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven metrics per city from raw lines, each re-delivered line counted once."""
+    lines = quality.deduplicated_lines(tables.log_lines(spark, data_dir))
+    return kpi.geo_kpi_report(parse_log_lines(lines))
+
+
 def raw_requests_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.geo_raw_requests(tables.parsed_log(spark, data_dir))
 
@@ -268,6 +278,10 @@ def log_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_line_quality_report(tables.log_lines(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_files(tables.log_lines(spark, data_dir))
+
+
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_line_report(tables.log_lines(spark, data_dir))
 
@@ -325,6 +339,9 @@ APP_FUNNEL_STORE_REPORT_SQL = apps.app_funnel_store_sql(PARSED_LOG_SQL)
 APP_REQUEST_VALIDITY_SQL = apps.app_request_validity_sql(PARSED_LOG_SQL)
 USER_TAG_PROFILE_SQL = profiles.user_tag_profile_sql(PARSED_LOG_SQL, PARSE_APP_DICT_SQL)
 LATE_LINE_REPORT_SQL = quality.late_line_report_sql(PARSED_LOG_SQL)
+DEDUPLICATED_CITY_KPI_REPORT_SQL = kpi.parsed_report_sql(
+    parsed_log_sql(f"({quality.DEDUPLICATED_LINES_SQL})")
+)
 ADHOC_SQL_OVER_LOG_SQL = f"""
 SELECT appid, appname, events, CAST(allreq AS BIGINT) AS allreq, CAST(validreq AS BIGINT) AS validreq,
        ad_spend

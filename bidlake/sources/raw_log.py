@@ -139,12 +139,17 @@ def _duck_field(position: int, kind: str) -> str:
     return text
 
 
-PARSED_LOG_SQL = (
-    "SELECT file_name, file_mtime, line_no, "
-    + ", ".join(f"{_duck_field(i, k)} AS {n}" for i, (n, k) in enumerate(LOG_FIELDS))
-    + " FROM (SELECT file_name, file_mtime, line_no, string_split(value, ',') AS _f FROM log_lines)"
-    + f" WHERE len(_f) >= {FIELD_COUNT}"
-)
+def parsed_log_sql(source: str = "log_lines") -> str:
+    """The parsed log of a lines relation (file_name, file_mtime, line_no, value)."""
+    return (
+        "SELECT file_name, file_mtime, line_no, "
+        + ", ".join(f"{_duck_field(i, k)} AS {n}" for i, (n, k) in enumerate(LOG_FIELDS))
+        + f" FROM (SELECT file_name, file_mtime, line_no, string_split(value, ',') AS _f FROM {source})"
+        + f" WHERE len(_f) >= {FIELD_COUNT}"
+    )
+
+
+PARSED_LOG_SQL = parsed_log_sql()
 
 INGEST_LOG_TO_PARQUET_SQL = (
     "SELECT sessionid, adorderid, requestmode, requestdate, appid, appname, cityname, "

@@ -63,6 +63,9 @@ CASES = {
     "platform_kpi_report": (R.platform_kpi_report, kpi.PLATFORM_KPI_REPORT_SQL),
     "order_kpi_report": (R.order_kpi_report, kpi.ORDER_KPI_REPORT_SQL),
     "adhoc_sql_over_log": (R.adhoc_sql_over_log, R.ADHOC_SQL_OVER_LOG_SQL),
+    "hourly_city_kpi": (R.hourly_city_kpi, kpi.HOURLY_CITY_KPI_SQL),
+    "resent_files": (R.resent_files, quality.RESENT_FILES_SQL),
+    "deduplicated_city_kpi_report": (R.deduplicated_city_kpi_report, R.DEDUPLICATED_CITY_KPI_REPORT_SQL),
 }
 
 
