@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup side for broadcast only after checking its row count.
+def bounded_broadcast(
+    lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_bound: int | None = None
+) -> DataFrame:
+    """Mark a lookup side for broadcast only when its row count is known to be small.
 
-    The count runs one cheap job over the lookup side; a side that is too
-    large is returned unmarked and joined by shuffle.
+    `known_bound` is an upper bound on the rows established without running
+    the lookup (for example from file-listing metadata); otherwise one cheap
+    job counts up to `max_rows + 1` rows.  A side that may be too large is
+    returned unmarked and joined by shuffle.
     """
+    if known_bound is not None and known_bound <= max_rows:
+        return F.broadcast(lookup)
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidlake.operators.joins import bounded_broadcast
 from bidlake.schema import EVENT_PREVIEW_COLUMNS, FIELD_COUNT, LOG_COLUMNS
 from bidlake.sources.raw_log import field_count, parse_log_lines
 
@@ -36,22 +37,64 @@ def log_line_quality_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(columns: list[str], types: dict[str, str]) -> list:
+    """Two independent hashes of whole rows (96 bits), equal for equal rows.
+
+    Equal means equal in every column with NULL equal to NULL and NaN equal to
+    NaN (and -0.0 equal to 0.0), the notion of equality of grouping.  A NULL
+    bitmap is hashed too, so NULLs in different columns do not collide.
+    """
+    def canonical(c: str):
+        if types[c] in ("double", "float"):
+            col = F.col(c)
+            return F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
+        return F.col(c)
+
+    values = [canonical(c) for c in columns]
+    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return [F.xxhash64(nulls, *values).alias("_h1"), F.hash(nulls, *values).alias("_h2")]
+
+
+def _fingerprints(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows with fingerprints, fingerprints that occur more than once).
+
+    Only fingerprints are shuffled to find the repeated ones; that set is
+    broadcast when small enough, so rows that occur once never move.
+    """
+    printed = log.select(*LOG_COLUMNS, *row_fingerprint(LOG_COLUMNS, dict(log.dtypes)))
+    repeated = (
+        printed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select("_h1", "_h2")
+    )
+    return printed, bounded_broadcast(repeated)
+
+
 def duplicate_event_rows(log: DataFrame) -> DataFrame:
     """Rows whose 85 values all repeat, once each with their number of copies.
 
     Grouping compares NULL with NULL and NaN with NaN as equal, which is the
-    notion of a re-sent event.
+    notion of a re-sent event.  Fingerprints find the candidates first, so the
+    exact grouping on all columns only sees rows that may repeat.
     """
+    printed, repeated = _fingerprints(log)
+    candidates = printed.join(repeated, ["_h1", "_h2"], "left_semi")
     return (
-        log.groupBy(*LOG_COLUMNS)
+        candidates.groupBy(*LOG_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
-    """The log without exact repeated rows; rows differing anywhere all stay."""
-    return log.select(*LOG_COLUMNS).distinct()
+    """The log without exact repeated rows; rows differing anywhere all stay.
+
+    Rows with a unique fingerprint cannot have a copy and pass through without
+    a shuffle; only the candidate rows are grouped.
+    """
+    printed, repeated = _fingerprints(log)
+    singles = printed.join(repeated, ["_h1", "_h2"], "left_anti").select(*LOG_COLUMNS)
+    candidates = printed.join(repeated, ["_h1", "_h2"], "left_semi").select(*LOG_COLUMNS)
+    return singles.unionByName(candidates.distinct())
 
 
 RESEND_MARK = "-resend"

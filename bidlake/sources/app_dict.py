@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlake.sources.text_lines import number_lines, with_block_metadata
+from bidlake.sources.text_lines import block_bound, number_lines, with_block_metadata
 
 DICT_LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType(), False),
@@ -27,7 +27,8 @@ def read_app_dict_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_app_dict_text(spark: SparkSession, path: str) -> DataFrame:
     """Dictionary lines from text files, numbered in file order (files by path)."""
-    numbered = number_lines(with_block_metadata(spark.read.text(path)), per_file=False)
+    text = spark.read.text(path)
+    numbered = number_lines(with_block_metadata(text), per_file=False, blocks_at_most=block_bound(text))
     return numbered.select("line_no", "value")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions.numbers import ASCII_DIGITS, UNICODE_DIGITS, lenient_double, lenient_int
 from bidlake.schema import FIELD_COUNT, LINES_SCHEMA, LOG_COLUMNS, LOG_FIELDS
-from bidlake.sources.text_lines import number_lines, with_block_metadata
+from bidlake.sources.text_lines import block_bound, number_lines, with_block_metadata
 
 _FIELDS = "_fields"
 
@@ -35,7 +35,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     the same columns as a landed lines table.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    return number_lines(with_block_metadata(text)).select(
+    return number_lines(with_block_metadata(text), blocks_at_most=block_bound(text)).select(
         F.col("file_path").alias("file_name"), "file_mtime", "line_no", "value"
     )
 

@@ -28,12 +28,23 @@ def with_block_metadata(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, per_file: bool = True) -> DataFrame:
+def block_bound(text: DataFrame) -> int:
+    """An upper bound on the blocks of a batch text scan, from planning metadata only.
+
+    Blocks are whole files or pieces of large files; the pieces of a file fill
+    at most one partition each plus one partial piece, so files + partitions
+    bounds them.
+    """
+    return len(text.inputFiles()) + text.rdd.getNumPartitions()
+
+
+def number_lines(lines: DataFrame, per_file: bool = True, blocks_at_most: int | None = None) -> DataFrame:
     """Add `line_no` to (file_path, block_start, ...) rows straight from a text scan.
 
     Numbers restart in every file, or run on across files in path order when
     `per_file` is False.  The window runs over the block table, one row per
-    block, never over lines.
+    block, never over lines.  `blocks_at_most` (see :func:`block_bound`) lets
+    the block table be broadcast without counting it first.
     """
     tagged = lines.withColumn("_row_id", F.monotonically_increasing_id())
     blocks = tagged.groupBy("file_path", "block_start").agg(
@@ -47,7 +58,8 @@ def number_lines(lines: DataFrame, per_file: bool = True) -> DataFrame:
         "file_path", "block_start", "_first_id",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
     )
-    numbered = tagged.join(bounded_broadcast(offsets), ["file_path", "block_start"])
+    lookup = bounded_broadcast(offsets, known_bound=blocks_at_most)
+    numbered = tagged.join(lookup, ["file_path", "block_start"])
     line_no = F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1
     return numbered.withColumn("line_no", line_no.cast("bigint")).drop(
         "_row_id", "_first_id", "_offset"

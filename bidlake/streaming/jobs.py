@@ -164,12 +164,13 @@ def start_app_funnel(
     return _start(funnel, "complete", checkpoint, _publish_each_batch(report_root), available_now)
 
 
-def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str):
+def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str, max_files: int):
     def append(batch: DataFrame, batch_id: int) -> None:
         batch_name = f"{batch_id:020d}"
         if batch_name in committed_batches(spark, table_root):
             return
-        numbered = number_lines(batch).select(
+        blocks_at_most = max_files + batch.rdd.getNumPartitions()
+        numbered = number_lines(batch, blocks_at_most=blocks_at_most).select(
             relative_name("file_path", landing_uri).alias("file_name"), "line_no", "value"
         )
         typed = parse_log_lines(numbered, keep=LINE_KEY).select(*LINE_KEY, *LOG_COLUMNS)
@@ -190,7 +191,7 @@ def start_log_ingest(
     with :func:`bidlake.plans.ingest.read_ingested_log`.
     """
     lines = landed_lines(spark, landing, max_files)
-    sink = _append_typed_batch(spark, qualified(spark, landing), table_root)
+    sink = _append_typed_batch(spark, qualified(spark, landing), table_root, max_files)
     return _start(lines, "append", checkpoint, sink, available_now)
 
 

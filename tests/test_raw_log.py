@@ -77,3 +77,25 @@ def test_dictionary_line_without_colon_fails_naming_the_line(spark):
         entries.collect()
     with pytest.raises(Exception, match="no colon"):
         entries.select("appid").collect()
+
+
+def test_repeats_with_nulls_nan_and_collision_prone_rows(spark):
+    from builders import make_log
+    from bidlake.operators.quality import distinct_log, duplicate_event_rows
+
+    nan = float("nan")
+    rows = [
+        {"sessionid": "s", "appname": None, "bidfloor": nan},
+        {"sessionid": "s", "appname": None, "bidfloor": nan},
+        {"sessionid": "s", "cityname": None, "bidfloor": nan},  # NULL elsewhere: not a copy
+        {"sessionid": "s", "bidfloor": 0.0},
+        {"sessionid": "s", "bidfloor": -0.0},
+        {"sessionid": "t"},
+    ]
+    log = make_log(spark, rows)
+    dups = duplicate_event_rows(log).collect()
+    assert {(r.appname, r.cityname, r.bidfloor == 0.0, r.copies) for r in dups} == {
+        (None, "", False, 2), ("", "", True, 2),
+    }
+    assert distinct_log(log).count() == 4
+    assert distinct_log(distinct_log(log)).count() == 4
