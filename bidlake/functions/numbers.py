@@ -34,7 +34,8 @@ def _decimal_digit_table() -> tuple[str, str]:
 
 UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_table()
 
-_INT_PATTERN = r"\A[+-]?[0-9]+\z"
+_ASCII_INT_PATTERN = r"\A[+-]?[0-9]+\z"
+_ANY_DIGITS_INT_PATTERN = r"\A[+-]?\p{Nd}+\z"
 # Spark's cast also reads these words in any case; the JVM parser reads only
 # the exact spellings 'NaN' and 'Infinity', so other spellings are rejected.
 _SPECIAL_WORD_ANY_CASE = r"\A[\x00-\x20]*[+-]?(?i:nan|inf|infinity)[\x00-\x20]*\z"
@@ -42,15 +43,27 @@ _SPECIAL_WORD_EXACT = r"\A[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*\z"
 
 
 def lenient_int(text: Column) -> Column:
-    """Parse an int field; anything that is not a plain 32-bit integer gives 0."""
-    ascii_text = F.translate(text, UNICODE_DIGITS, ASCII_DIGITS)
-    parsed = F.when(ascii_text.rlike(_INT_PATTERN), ascii_text.try_cast("int"))
+    """Parse an int field; anything that is not a plain 32-bit integer gives 0.
+
+    ASCII digits take one pattern test and a cast; only text made of other
+    decimal digits is translated to ASCII first (supplementary-plane digits
+    are left untranslated and so rejected, as the JVM parser does).
+    """
+    translated = F.translate(text, UNICODE_DIGITS, ASCII_DIGITS)
+    parsed = (
+        F.when(text.rlike(_ASCII_INT_PATTERN), text.try_cast("int"))
+        .when(text.rlike(_ANY_DIGITS_INT_PATTERN), translated.try_cast("int"))
+    )
     return F.coalesce(parsed, F.lit(0))
 
 
 def lenient_double(text: Column) -> Column:
-    """Parse a double field; anything that is not a Java floating literal gives 0.0."""
-    misspelt_special = text.rlike(_SPECIAL_WORD_ANY_CASE) & ~text.rlike(_SPECIAL_WORD_EXACT)
-    return F.when(misspelt_special, F.lit(0.0)).otherwise(
-        F.coalesce(text.try_cast("double"), F.lit(0.0))
-    )
+    """Parse a double field; anything that is not a Java floating literal gives 0.0.
+
+    The cast does the work; the spelling of NaN and Infinity is only checked
+    when the cast produced one of them.
+    """
+    value = text.try_cast("double")
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    misspelt = text.rlike(_SPECIAL_WORD_ANY_CASE) & ~text.rlike(_SPECIAL_WORD_EXACT)
+    return F.when(special & misspelt, F.lit(0.0)).otherwise(F.coalesce(value, F.lit(0.0)))

@@ -41,8 +41,12 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def field_count(value: Column) -> Column:
-    """Number of comma-separated fields in a line: one more than its commas."""
-    return F.length(value) - F.length(F.regexp_replace(value, ",", "")) + 1
+    """Number of comma-separated fields in a line: one more than its commas.
+
+    A comma is one byte in UTF-8 and never part of another character, so the
+    byte lengths with and without commas differ by the number of commas.
+    """
+    return F.octet_length(value) - F.octet_length(F.replace(value, F.lit(","), F.lit(""))) + 1
 
 
 def has_full_record(value: Column) -> Column:
