@@ -14,6 +14,7 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlake.operators import apps, geo
 from bidlake.plans import ingest, reports, stores
@@ -26,11 +27,19 @@ from bidlake.sources.raw_log import parse_log_lines, read_log_lines, read_log_te
 
 FUNNEL = ["raw_requests", "valid_requests", "ad_requests"]
 
-# How many rows the printing jobs show.
+# How many rows the printing jobs show, and in which order (a preview without
+# an order would show arbitrary rows).
 PREVIEW_ROWS = {
     "request_validity_by_city": 2000, "app_request_validity": 2000, "user_tag_profile": 2000,
     "city_ordinal": 100,
 }
+PREVIEW_ORDER = {
+    "request_validity_by_city": ["provincename", "cityname"],
+    "app_request_validity": ["appid", "appname"],
+    "user_tag_profile": ["logid", "adspacetype", "adspacetypename", "adplatformproviderid", "newname",
+                         "provincename", "cityname"],
+    "city_ordinal": ["provincename", "pcsum"],
+}
 
 
 def session(app_name: str) -> SparkSession:
@@ -52,8 +61,10 @@ def _entries(spark: SparkSession, path: str, text: bool) -> DataFrame:
     return parse_app_dict(read_app_dict_text(spark, path) if text else read_app_dict_lines(spark, path))
 
 
-def _print_rows(df: DataFrame, limit: int | None = None) -> None:
-    rows = df.limit(limit) if limit else df
+def _print_rows(df: DataFrame, limit: int | None = None, order: list[str] | None = None) -> None:
+    """Print rows from the driver, streaming them partition by partition."""
+    rows = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]) if order else df
+    rows = rows.limit(limit) if limit else rows
     for row in rows.toLocalIterator():
         print(tuple(row))
 
@@ -130,7 +141,8 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(reports, args.name, None)
         if job is None or not callable(job):
             raise SystemExit(f"unknown report {args.name}")
-        _print_rows(job(spark, args.data_dir), args.limit or PREVIEW_ROWS.get(args.name))
+        _print_rows(job(spark, args.data_dir), args.limit or PREVIEW_ROWS.get(args.name),
+                    PREVIEW_ORDER.get(args.name))
     return 0
 
 
