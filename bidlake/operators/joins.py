@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +18,14 @@ def bounded_broadcast(
     """Mark a lookup side for broadcast only when its row count is known to be small.
 
     `known_bound` is an upper bound on the rows established without running
-    the lookup (for example from file-listing metadata); otherwise one cheap
-    job counts up to `max_rows + 1` rows.  A side that may be too large is
-    returned unmarked and joined by shuffle.
+    the lookup (for example from file-listing metadata).  Otherwise the lookup
+    is cached and counted, so the count and the join share one computation;
+    a lookup over the bound is released again and joined by shuffle.
     """
     if known_bound is not None and known_bound <= max_rows:
         return F.broadcast(lookup)
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
+    cached = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return lookup

@@ -37,12 +37,14 @@ def log_line_quality_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(columns: list[str], types: dict[str, str]) -> list:
-    """Two independent hashes of whole rows (96 bits), equal for equal rows.
+def row_fingerprint(columns: list[str], types: dict[str, str]):
+    """A 64-bit hash of whole rows, equal for equal rows.
 
     Equal means equal in every column with NULL equal to NULL and NaN equal to
-    NaN (and -0.0 equal to 0.0), the notion of equality of grouping.  A NULL
-    bitmap is hashed too, so NULLs in different columns do not collide.
+    NaN (and -0.0 equal to 0.0), the notion of equality of grouping.  NULL
+    positions enter as bit masks, so NULLs in different columns differ.  Rows
+    with equal hashes are only candidates: callers compare them exactly, so a
+    collision can never merge different rows.
     """
     def canonical(c: str):
         if types[c] in ("double", "float"):
@@ -50,9 +52,15 @@ def row_fingerprint(columns: list[str], types: dict[str, str]) -> list:
             return F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
         return F.col(c)
 
-    values = [canonical(c) for c in columns]
-    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in columns])
-    return [F.xxhash64(nulls, *values).alias("_h1"), F.hash(nulls, *values).alias("_h2")]
+    masks = []
+    for start in range(0, len(columns), 62):
+        bits = [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                for i, c in enumerate(columns[start:start + 62])]
+        total = bits[0]
+        for b in bits[1:]:
+            total = total + b
+        masks.append(total.cast("bigint"))
+    return F.xxhash64(*masks, *[canonical(c) for c in columns]).alias("_h")
 
 
 def _fingerprints(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,10 +69,9 @@ def _fingerprints(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only fingerprints are shuffled to find the repeated ones; that set is
     broadcast when small enough, so rows that occur once never move.
     """
-    printed = log.select(*LOG_COLUMNS, *row_fingerprint(LOG_COLUMNS, dict(log.dtypes)))
+    printed = log.select(*LOG_COLUMNS, row_fingerprint(LOG_COLUMNS, dict(log.dtypes)))
     repeated = (
-        printed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select("_h1", "_h2")
+        printed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
     )
     return printed, bounded_broadcast(repeated)
 
@@ -77,7 +84,7 @@ def duplicate_event_rows(log: DataFrame) -> DataFrame:
     exact grouping on all columns only sees rows that may repeat.
     """
     printed, repeated = _fingerprints(log)
-    candidates = printed.join(repeated, ["_h1", "_h2"], "left_semi")
+    candidates = printed.join(repeated, "_h", "left_semi")
     return (
         candidates.groupBy(*LOG_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -92,8 +99,8 @@ def distinct_log(log: DataFrame) -> DataFrame:
     a shuffle; only the candidate rows are grouped.
     """
     printed, repeated = _fingerprints(log)
-    singles = printed.join(repeated, ["_h1", "_h2"], "left_anti").select(*LOG_COLUMNS)
-    candidates = printed.join(repeated, ["_h1", "_h2"], "left_semi").select(*LOG_COLUMNS)
+    singles = printed.join(repeated, "_h", "left_anti").select(*LOG_COLUMNS)
+    candidates = printed.join(repeated, "_h", "left_semi").select(*LOG_COLUMNS)
     return singles.unionByName(candidates.distinct())
 
 
