@@ -82,20 +82,30 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
-def write_snapshot_parts(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> str:
-    """Write the parts as the next version under `root`; returns its path.
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """The folder for the next version under `root`.
 
     The version number is one past every existing version, complete or not,
-    so an interrupted write is never reused or overwritten.
+    so an interrupted write is never reused, overwritten or removed.
     """
     versions = _versions(spark, root)
-    path = f"{root.rstrip('/')}/v={(versions[-1] + 1) if versions else 0}"
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return f"{root.rstrip('/')}/v={(versions[-1] + 1) if versions else 0}"
+
+
+def commit_version(spark: SparkSession, path: str) -> str:
+    """Mark a fully written version folder complete, making it visible to readers."""
     _touch(spark, f"{path}/{COMMIT_MARKER}")
     return path
 
 
+def write_snapshot_parts(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> str:
+    """Write the parts as the next version under `root`; returns its path."""
+    path = next_version_path(spark, root)
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return commit_version(spark, path)
+
+
 def read_snapshot(spark: SparkSession, root: str, part: str = "data") -> DataFrame | None:
     """A part of the newest complete version, or None when there is none."""
     path = latest_snapshot(spark, root)

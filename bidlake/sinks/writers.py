@@ -11,28 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidlake.plans.storage import commit_version, latest_snapshot, next_version_path
+
 GEO = ["provincename", "cityname"]
 
 
-def write_json_partitioned(df: DataFrame, dst: str, by: list[str] = GEO) -> None:
-    """Replace the whole output folder with JSON lines under key=value folders.
+def write_json_partitioned(df: DataFrame, dst: str, by: list[str] = GEO) -> str:
+    """Publish the report as JSON lines under key=value folders, replacing the previous one.
 
-    Static overwrite removes every old partition, not just the rewritten ones.
+    Each export is a new complete version `dst/v=<n>/<key>=.../` that becomes
+    current when its commit marker is written; nothing is deleted, so readers
+    of the previous version are never disturbed and always see a whole export.
     An empty key is stored as Hive's default partition and reads back as NULL.
+    Returns the version folder.
     """
-    (
-        df.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*by)
-        .json(dst)
-    )
+    spark = df.sparkSession
+    path = next_version_path(spark, dst)
+    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).json(path)
+    return commit_version(spark, path)
 
 
 def read_json_partitioned(
-    spark: SparkSession, path: str, value_schema: T.StructType, by: list[str] = GEO
+    spark: SparkSession, dst: str, value_schema: T.StructType, by: list[str] = GEO
 ) -> DataFrame:
-    """Read a partitioned JSON export back with an explicit schema."""
+    """Read the current JSON export back with an explicit schema."""
+    path = latest_snapshot(spark, dst)
+    if path is None:
+        raise FileNotFoundError(f"no complete export under {dst}")
     schema = T.StructType(
         [T.StructField(k, T.StringType()) for k in by] + list(value_schema.fields)
     )

@@ -20,6 +20,8 @@ Sinks publish complete results only:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -166,17 +168,20 @@ def start_app_funnel(
 
 def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str, max_files: int):
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch_name = f"{batch_id:020d}"
-        if batch_name in committed_batches(spark, table_root):
-            return
+        prefix = f"{batch_id:020d}-"
+        if any(b.startswith(prefix) for b in committed_batches(spark, table_root)):
+            return  # a replay of a micro-batch that was already committed
+        # Every attempt writes under its own name, so a replay never touches
+        # the folders of an attempt that stopped half-way.
+        batch_name = prefix + uuid.uuid4().hex[:8]
         blocks_at_most = max_files + batch.rdd.getNumPartitions()
         numbered = number_lines(batch, blocks_at_most=blocks_at_most).select(
             relative_name("file_path", landing_uri).alias("file_name"), "line_no", "value"
         )
         typed = parse_log_lines(numbered, keep=LINE_KEY).select(*LINE_KEY, *LOG_COLUMNS)
-        typed.write.mode("overwrite").parquet(f"{table_root}/data/batch={batch_name}")
+        typed.write.mode("errorifexists").parquet(f"{table_root}/data/batch={batch_name}")
         files = batch.select(relative_name("file_path", landing_uri).alias("file_name")).distinct()
-        files.write.mode("overwrite").parquet(f"{table_root}/manifest/batch={batch_name}")
+        files.write.mode("errorifexists").parquet(f"{table_root}/manifest/batch={batch_name}")
     return append
 
 

@@ -35,7 +35,7 @@ def test_ingest_then_exports(spark, scratch, landing):
         cli.main(["ingest", "--text", landing, typed])
 
     assert cli.main(["city-count-json", typed, os.path.join(scratch, "json")]) == 0
-    assert os.path.isdir(os.path.join(scratch, "json", "provincename=P", "cityname=D"))
+    assert os.path.isdir(os.path.join(scratch, "json", "v=0", "provincename=P", "cityname=D"))
 
     tsv = os.path.join(scratch, "tsv")
     assert cli.main(["city-count-text", "--text", landing, tsv]) == 0
