@@ -81,3 +81,36 @@ def test_real_log_matches_union_find(spark, sf001):
 
     got = {r.device_id: (r.group_id, r.group_size) for r in reports.device_identity_graph(spark, sf001).collect()}
     assert got == union_find_groups(rows)
+
+
+def test_unified_tags_on_real_log_match_brute_force(spark, sf001):
+    import duckdb
+
+    from bidlake.plans import reports
+
+    cols = DEVICE_ID_COLUMNS + ["appid", "appname", "adspacetype", "adspacetypename", "adplatformproviderid"]
+    raw = duckdb.sql(
+        f"SELECT {', '.join(cols)} FROM read_parquet('{sf001}/bid_log.parquet')"
+    ).fetchall()
+    rows = [dict(zip(cols, r)) for r in raw]
+    groups = union_find_groups(rows)
+    want: dict[tuple[str, str], int] = {}
+    for row in rows:
+        if not (row["appid"] or row["appname"]):
+            continue
+        ids = [row[c] for c in DEVICE_ID_COLUMNS if row[c]]
+        if not ids:
+            continue
+        group = groups[ids[0]][0]
+        code = row["adspacetype"]
+        provider = row["adplatformproviderid"]
+        tags = [
+            "LC" + ("0" if code < 10 else "") + str(code),
+            "LN" + row["adspacetypename"],
+            "CN" + str(provider),
+            {1: "D00010001", 2: "D00010002", 3: "D00010003"}.get(provider, "D00010004"),
+        ]
+        for tag in tags:
+            want[(group, tag)] = want.get((group, tag), 0) + 1
+    got = {(r.group_id, r.tag): r.n for r in reports.unified_user_tags(spark, sf001).collect()}
+    assert got == want
