@@ -53,8 +53,10 @@ def session(app_name: str) -> SparkSession:
     )
 
 
-def _lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    return read_log_text(spark, path) if text else read_log_lines(spark, path)
+def _lines(spark: SparkSession, path: str, text: bool, line_numbers: bool = False) -> DataFrame:
+    if text:
+        return read_log_text(spark, path, line_numbers)
+    return read_log_lines(spark, path)
 
 
 def _entries(spark: SparkSession, path: str, text: bool) -> DataFrame:
@@ -134,7 +136,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "load-app-dict":
         print(stores.load_app_dict(spark, args.store, _entries(spark, args.dictionary, args.text)))
     elif args.job == "ingest-increment":
-        print(ingest.incremental_ingest(_lines(spark, args.lines, args.text), args.table, args.max_files))
+        lines = _lines(spark, args.lines, args.text, line_numbers=True)
+        print(ingest.incremental_ingest(lines, args.table, args.max_files))
     elif args.job == "merge-kpi":
         print(stores.merge_kpi_batch(spark, args.store, read_typed_log(spark, args.log), args.batch_id))
     elif args.job == "report":

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidlake.operators.joins import bounded_broadcast
 from bidlake.plans.storage import list_children, path_exists
 from bidlake.schema import LOG_COLUMNS
 from bidlake.sources.raw_log import parse_log_lines
@@ -92,7 +93,7 @@ def append_files(lines: DataFrame, file_names: DataFrame, table_root: str) -> st
     """Parse the lines of the given files and commit them as one new batch."""
     spark = lines.sparkSession
     batch = new_batch_id()
-    chosen = lines.join(file_names, "file_name", "left_semi")
+    chosen = lines.join(bounded_broadcast(file_names), "file_name", "left_semi")
     parse_log_lines(chosen, keep=LINE_KEY).write.mode("errorifexists").parquet(
         f"{table_root}/data/batch={batch}"
     )

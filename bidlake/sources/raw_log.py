@@ -27,15 +27,20 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+def read_log_text(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
     """Raw lines straight from delivered text files (compressed or not).
 
     The codec follows the file extension, so `.bz2` files are decompressed (and
-    split) by Hadoop.  Each line keeps its file, landing time and line number,
-    the same columns as a landed lines table.
+    split) by Hadoop.  Each line keeps its file and landing time and, unless
+    `line_numbers` is False, its exact line number: the columns of a landed
+    lines table.  Numbering needs a first pass that counts the lines of every
+    block, so jobs that do not need positions skip it and scan the text once.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    return number_lines(with_block_metadata(text), blocks_at_most=block_bound(text)).select(
+    lines = with_block_metadata(text)
+    if not line_numbers:
+        return lines.select(F.col("file_path").alias("file_name"), "file_mtime", "value")
+    return number_lines(lines, blocks_at_most=block_bound(text)).select(
         F.col("file_path").alias("file_name"), "file_mtime", "line_no", "value"
     )
 

@@ -41,3 +41,13 @@ def test_dictionary_text_numbers_lines_in_file_order(spark, scratch):
         out.write("x:3\n")
     got = [tuple(r) for r in read_app_dict_text(spark, folder).orderBy("line_no").collect()]
     assert got == [(1, "x:1"), (2, "y:2"), (3, "x:3")]
+
+
+def test_reading_without_line_numbers_scans_once(spark, scratch):
+    folder = os.path.join(scratch, "plain")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.log"), "w") as out:
+        out.write("x\ny\n")
+    df = read_log_text(spark, folder, line_numbers=False)
+    assert df.columns == ["file_name", "file_mtime", "value"]
+    assert sorted(r.value for r in df.collect()) == ["x", "y"]
