@@ -229,6 +229,22 @@ def dictionary_misses(log: DataFrame, entries: DataFrame) -> DataFrame:
     return per_id.join(entries.select("appid").distinct(), "appid", "left_anti")
 
 
+def app_name_drift(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Logged names that differ from the dictionary's name for the same app id.
+
+    One row per (appid, logged appname) where the dictionary knows the id, the
+    logged name is a real name (not '', NULL or '其他') and differs from the
+    dictionary's exact text; `events` counts its rows.  Catches stale names,
+    case and white-space variants and names of other apps.  Events are counted
+    per (appid, appname) before the dictionary join.
+    """
+    named = log.where(F.col("appname").isNotNull() & ~F.col("appname").isin("", OTHER))
+    per_name = named.groupBy("appid", "appname").agg(F.count(F.lit(1)).alias("events"))
+    return per_name.join(_lookup(dictionary), "appid", "inner").where(
+        F.col("appname") != F.col("_dict_name")
+    ).select("appid", "appname", F.col("_dict_name").alias("dictionary_name"), "events")
+
+
 def dictionary_conflicts(entries: DataFrame) -> DataFrame:
     """Ids the dictionary gives two or more distinct names, with the final one."""
     return (
@@ -344,6 +360,12 @@ GROUP BY appid, newname
 """
 
 
+APP_NAME_DRIFT_SQL = f"""
+SELECT l.appid, l.appname, d.appname AS dictionary_name, count(*) AS events
+FROM bid_log l JOIN ({DICT_LAST_WINS_SQL}) d ON l.appid = d.appid
+WHERE l.appname IS NOT NULL AND l.appname NOT IN ('', '其他') AND l.appname <> d.appname
+GROUP BY l.appid, l.appname, d.appname
+"""
 APP_DICT_LOAD_SQL = f"""
 SELECT appid, appname FROM app_store WHERE appid NOT IN (SELECT appid FROM ({DICT_LAST_WINS_SQL}))
 UNION ALL

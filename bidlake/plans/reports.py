@@ -146,6 +146,10 @@ def dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.dictionary_conflicts(tables.app_dict_entries(spark, data_dir))
 
 
+def app_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apps.app_name_drift(tables.bid_log(spark, data_dir), tables.app_dictionary(spark, data_dir))
+
+
 def dictionary_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.dictionary_misses(tables.bid_log(spark, data_dir), tables.app_dict_entries(spark, data_dir))
 

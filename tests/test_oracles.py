@@ -66,6 +66,7 @@ CASES = {
     "hourly_city_kpi": (R.hourly_city_kpi, kpi.HOURLY_CITY_KPI_SQL),
     "resent_files": (R.resent_files, quality.RESENT_FILES_SQL),
     "deduplicated_city_kpi_report": (R.deduplicated_city_kpi_report, R.DEDUPLICATED_CITY_KPI_REPORT_SQL),
+    "app_name_drift": (R.app_name_drift, apps.APP_NAME_DRIFT_SQL),
 }
 
 
