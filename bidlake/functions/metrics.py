@@ -154,7 +154,7 @@ def request_flags() -> list[Column]:
     ]
 
 
-# Reference SQL (DuckDB): the eleven metrics as first-match CASE rules over a
+# Equivalent SQL (DuckDB): the eleven metrics as first-match CASE rules over a
 # relation with the log's columns, used to test the expressions above.
 _BID = "iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0"
 _WIN = "iseffective = 1 AND isbilling = 1 AND iswin = 1"

@@ -264,7 +264,7 @@ def dict_upsert(store: DataFrame, new_names: DataFrame) -> DataFrame:
     return kept.unionByName(new_names.select("appid", "appname"))
 
 
-# Reference SQL (DuckDB) for the app-name jobs, used by the tests.  `entries`
+# Equivalent SQL (DuckDB) for the app-name jobs, used by the tests.  `entries`
 # and `last_wins` are the parsed dictionary and its one-name-per-id form.
 
 _SHOWN = (

@@ -114,7 +114,7 @@ def kpi_report_preview(report: DataFrame, n: int = 100) -> DataFrame:
     return report_preview(report, n, order)
 
 
-# Reference SQL (DuckDB) for the place reports over a relation `src` with the
+# Equivalent SQL (DuckDB) for the place reports over a relation `src` with the
 # log's columns, used by the tests.
 def geo_count_sql(src: str = "bid_log") -> str:
     return f"SELECT provincename, cityname, count(*) AS pcsum FROM {src} GROUP BY provincename, cityname"

@@ -103,7 +103,7 @@ def add_kpi_state(stored: DataFrame, batch: DataFrame, by: list[str]) -> DataFra
     return stored.select(*cols).unionByName(batch.select(*cols)).groupBy(*by).agg(*M.merge_state())
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Equivalent SQL (DuckDB) for the reports above, used by the tests.
 def _report_sql(keys: str, source: str = "bid_log", columns: str = "*") -> str:
     return (
         f"SELECT {columns} FROM (SELECT {keys}, {M.METRICS_SQL} FROM {source} GROUP BY {keys})"

@@ -135,7 +135,7 @@ def user_key_source_mix(log: DataFrame) -> DataFrame:
     return log.groupBy(TG.user_key_source().alias("source")).agg(F.count(F.lit(1)).alias("events"))
 
 
-# Reference SQL (DuckDB) for the profile jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the profile jobs, used by the tests.
 _USER_KEY_SQL = (
     "coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(androidid, ''), "
     "nullif(openudid, ''), '未知')"

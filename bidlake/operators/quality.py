@@ -217,7 +217,7 @@ def late_line_report(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS) ->
     )
 
 
-# Reference SQL (DuckDB) for the quality jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the quality jobs, used by the tests.
 _ALL_COLUMNS = ", ".join(LOG_COLUMNS)
 _SHOWN_COLUMNS = ", ".join(EVENT_PREVIEW_COLUMNS)
 DUPLICATE_EVENT_ROWS_SQL = f"""

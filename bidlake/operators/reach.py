@@ -106,7 +106,7 @@ def top_apps_by_requests(log: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exact reach and top-list jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the exact reach and top-list jobs, used by the tests.
 _KNOWN_USER_SQL = (
     "nullif(coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(androidid, ''), "
     "nullif(openudid, ''), '未知'), '未知')"

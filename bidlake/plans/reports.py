@@ -5,7 +5,7 @@ Each function takes a SparkSession and the folder holding the tables (see
 or printing it is up to the caller (see :mod:`bidlake.cli`).  Reports named
 after raw lines parse `log_lines` on the fly; the others read the typed
 `bid_log`.  Row-level jobs that deliver whole log rows return the columns a
-reviewer of events looks at first; their operators return all 85 columns.
+analyst looks at first; their operators return all 85 columns.
 """
 
 from __future__ import annotations
@@ -331,7 +331,7 @@ def adhoc_sql_over_log(spark: SparkSession, data_dir: str, sql: str = APP_SPEND_
     )
 
 
-# Reference SQL (DuckDB) for the jobs composed here, over the tables of a data
+# Equivalent SQL (DuckDB) for the jobs composed here, over the tables of a data
 # folder registered as views under their names; used by the tests.
 _PARSED = f"({PARSED_LOG_SQL})"
 CITY_KPI_REPORT_SQL = kpi.parsed_report_sql(PARSED_LOG_SQL)

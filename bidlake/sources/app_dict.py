@@ -56,7 +56,7 @@ def dict_last_wins(entries: DataFrame) -> DataFrame:
     return entries.groupBy("appid").agg(F.max_by("appname", "line_no").alias("appname"))
 
 
-# Reference SQL (DuckDB) over the `app_dict_lines` table, used by the tests.
+# Equivalent SQL (DuckDB) over the `app_dict_lines` table, used by the tests.
 PARSE_APP_DICT_SQL = """
 SELECT line_no, string_split(value, ':')[1] AS appid, string_split(value, ':')[2] AS appname
 FROM app_dict_lines

@@ -106,7 +106,7 @@ def log_columns(df: DataFrame) -> DataFrame:
     return df.select(*LOG_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the parsed log, used to test the conversion: the
+# Equivalent SQL (DuckDB) for the parsed log, used to test the conversion: the
 # same split and number rules written as SQL over the `log_lines` table.
 def _duck_int(text: str) -> str:
     ascii_text = f"translate({text}, '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"

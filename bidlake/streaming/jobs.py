@@ -200,7 +200,7 @@ def start_log_ingest(
     return _start(lines, "append", checkpoint, sink, available_now)
 
 
-# Reference SQL (DuckDB) for the final result of the hourly stream over the
+# Equivalent SQL (DuckDB) for the final result of the hourly stream over the
 # `log_lines` table, used by the tests.
 STREAM_HOURLY_REQUESTS_SQL = f"""
 SELECT substr(requestdate, 1, 13) AS hour, provincename, cityname, count(*) AS raw_requests

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL as multisets."""
+"""Helpers that compare a Spark result with equivalent DuckDB SQL as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every exact report equals its DuckDB reference SQL on real and odd tables."""
+"""Every exact report equals its equivalent DuckDB SQL on real and odd tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_equivalent_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     got_cols, got = spark_rows(job(spark, data_dir))
