@@ -13,27 +13,44 @@ from bidlake.sources.raw_log import field_count, parse_log_lines
 def log_line_quality_report(lines: DataFrame) -> DataFrame:
     """Per delivered file: empty, short, kept and over-long lines, and repeats.
 
-    Lines are first counted per (file, text), which both dedupes the text for
-    the repeat count and combines repeats map-side; the second aggregation per
-    file then sees one row per distinct line.
+    Line texts are never shuffled.  Lines are counted per (file, 64-bit hash
+    of the text) together with their shape flags; a hash seen once in a file
+    is one distinct line.  Only lines whose hash repeats in their file (the
+    repeated lines, plus rare collisions) are grouped by their exact text to
+    count their distinct values.
     """
     fields = field_count(F.col("value"))
-    per_text = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("_copies"))
-
-    def copies_where(pred: Column) -> Column:
-        return F.sum(F.when(pred, F.col("_copies")).otherwise(F.lit(0)))
-
-    return per_text.groupBy("file_name").agg(
+    shaped = lines.select(
+        "file_name", "value", F.xxhash64("value").alias("_h"),
+        (F.col("value") == "").alias("_empty"),
+        ((F.col("value") != "") & (fields < FIELD_COUNT)).alias("_short"),
+        (fields >= FIELD_COUNT).alias("_kept"),
+        (fields > FIELD_COUNT).alias("_long"),
+    )
+    per_hash = shaped.groupBy("file_name", "_h").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.count_if(F.col(f)).alias(f) for f in ["_empty", "_short", "_kept", "_long"]],
+    )
+    repeated = bounded_broadcast(per_hash.where(F.col("_copies") > 1).select("file_name", "_h"))
+    candidate_texts = (
+        shaped.join(repeated, ["file_name", "_h"], "left_semi")
+        .groupBy("file_name", "value").agg(F.lit(1).alias("_one"))
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("_candidate_texts"))
+    )
+    per_file = per_hash.groupBy("file_name").agg(
         F.sum("_copies").alias("lines"),
-        copies_where(F.col("value") == "").alias("empty_lines"),
-        copies_where((F.col("value") != "") & (fields < FIELD_COUNT)).alias("short_lines"),
-        copies_where(fields >= FIELD_COUNT).alias("kept_lines"),
-        copies_where(fields > FIELD_COUNT).alias("long_lines"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_lines"),
-    ).select(
+        F.sum("_empty").alias("empty_lines"),
+        F.sum("_short").alias("short_lines"),
+        F.sum("_kept").alias("kept_lines"),
+        F.sum("_long").alias("long_lines"),
+        F.count_if(F.col("_copies") == 1).alias("_unique_texts"),
+    )
+    distinct_texts = F.col("_unique_texts") + F.coalesce(F.col("_candidate_texts"), F.lit(0))
+    return per_file.join(candidate_texts, "file_name", "left").select(
         "file_name",
         *[F.col(c).cast("bigint").alias(c) for c in
-          ["lines", "empty_lines", "short_lines", "kept_lines", "long_lines", "repeated_lines"]],
+          ["lines", "empty_lines", "short_lines", "kept_lines", "long_lines"]],
+        (F.col("lines") - distinct_texts).cast("bigint").alias("repeated_lines"),
     )
 
 
@@ -167,13 +184,27 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with re-deliveries removed: one line per (original file, exact text).
 
     A re-sent file folds into its original, and a line repeated inside a file
-    counts once; lines with different text all stay.
+    counts once; lines with different text all stay.  Lines whose (original,
+    text) hash occurs once pass through without a shuffle; only the others
+    are grouped by their exact text, keeping the smallest (file_name, line_no).
     """
-    return (
-        lines.withColumn("original_name", original_file_name())
+    keyed = lines.withColumn("original_name", original_file_name()).withColumn(
+        "_h", F.xxhash64("original_name", "value")
+    )
+    repeated = bounded_broadcast(
+        keyed.groupBy("original_name", "_h").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select("original_name", "_h")
+    )
+    singles = keyed.join(repeated, ["original_name", "_h"], "left_anti").select(
+        "original_name", "value", "file_name", "line_no"
+    )
+    grouped = (
+        keyed.join(repeated, ["original_name", "_h"], "left_semi")
         .groupBy("original_name", "value")
-        .agg(F.min("file_name").alias("file_name"), F.min("line_no").alias("line_no"))
+        .agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
+        .select("original_name", "value", "_first.file_name", "_first.line_no")
     )
+    return singles.unionByName(grouped)
 
 
 _EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -279,7 +310,8 @@ GROUP BY file_name
 
 
 DEDUPLICATED_LINES_SQL = r"""
-SELECT min(file_name) AS file_name, CAST(NULL AS TIMESTAMPTZ) AS file_mtime, min(line_no) AS line_no, value
+SELECT min(struct_pack(f := file_name, l := line_no)).f AS file_name, CAST(NULL AS TIMESTAMPTZ) AS file_mtime,
+       min(struct_pack(f := file_name, l := line_no)).l AS line_no, value
 FROM (SELECT *, regexp_replace(file_name, '-resend(\.[^/]*)$', '\1') AS original_name FROM log_lines)
 GROUP BY original_name, value
 """

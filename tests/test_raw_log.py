@@ -99,3 +99,21 @@ def test_repeats_with_nulls_nan_and_collision_prone_rows(spark):
     }
     assert distinct_log(log).count() == 4
     assert distinct_log(distinct_log(log)).count() == 4
+
+
+def test_deduplicated_lines_fold_resends_and_repeats(spark):
+    from bidlake.operators.quality import deduplicated_lines
+
+    original = make_lines(spark, ["a", "b", "a"], "adlog/h1.log.bz2")
+    resend = make_lines(spark, ["b", "a", "c"], "adlog/h1-resend.log.bz2")
+    other = make_lines(spark, ["a"], "adlog/h2.log.bz2")
+    got = sorted(
+        (r.original_name, r.value, r.file_name, r.line_no)
+        for r in deduplicated_lines(original.unionByName(resend).unionByName(other)).collect()
+    )
+    assert got == [
+        ("adlog/h1.log.bz2", "a", "adlog/h1-resend.log.bz2", 2),
+        ("adlog/h1.log.bz2", "b", "adlog/h1-resend.log.bz2", 1),
+        ("adlog/h1.log.bz2", "c", "adlog/h1-resend.log.bz2", 3),
+        ("adlog/h2.log.bz2", "a", "adlog/h2.log.bz2", 1),
+    ]
