@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 
 from hypothesis import given, settings
@@ -73,3 +74,39 @@ def _java_int(text: str) -> int:
 def test_int_rule_matches_plain_statement(spark, values):
     got = _parse(spark, values, lenient_int, "int")
     assert got == [_java_int(v) for v in values]
+
+
+_JAVA_DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?", re.ASCII)
+_JAVA_HEX = re.compile(r"[+-]?0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?\d+[fFdD]?", re.ASCII)
+
+
+def _java_double(text: str) -> float:
+    """Plain-Python statement of the double rule, for property tests."""
+    t = text.strip("".join(chr(c) for c in range(33)))
+    if re.fullmatch(r"[+-]?NaN", t):
+        return math.nan
+    if re.fullmatch(r"[+-]?Infinity", t):
+        return -math.inf if t.startswith("-") else math.inf
+    body = t[:-1] if t[-1:] in ("f", "F", "d", "D") else t
+    if _JAVA_DECIMAL.fullmatch(t):
+        return float(body)
+    if _JAVA_HEX.fullmatch(t):
+        return float.fromhex(body)
+    return 0.0
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(
+    st.one_of(
+        st.floats(allow_nan=True, allow_infinity=True).map(repr),
+        st.text(alphabet="0123456789+-.eEdDfxXpPaNI inity\t", max_size=10),
+        st.sampled_from(["NaN", "-Infinity", " 0x1.8p1 ", "1e3d", "nan", "inf", "Infinity ", "+NaN"]),
+    ),
+    min_size=1, max_size=30,
+))
+def test_double_rule_matches_plain_statement(spark, values):
+    got = _parse(spark, values, lenient_double, "double")
+    want = [_java_double(v) for v in values]
+    assert all(_same(g, w) for g, w in zip(got, want)), [
+        (v, g, w) for v, g, w in zip(values, got, want) if not _same(g, w)
+    ]
