@@ -13,6 +13,10 @@ Each round is a few aggregations and joins with no per-node lists, so a hub id
 hub are many-to-one and adaptive execution splits their skewed partitions.
 Every round's edges are checkpointed to the shared checkpoint folder, which
 cuts the lineage and lets a lost executor recompute one round only.
+
+Ids are first numbered with 64-bit integers in id order (a range-partitioned
+sort), so the rounds aggregate and join on longs with hash-based operators,
+and the smallest number of a group is its smallest id.
 """
 
 from __future__ import annotations
@@ -37,13 +41,25 @@ def row_device_ids(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def device_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges): every id once, and undirected edges stored in both directions."""
-    rows = row_device_ids(log).where(F.size("_ids") > 0)
-    nodes = rows.select(F.explode("_ids").alias("node")).distinct()
-    star = rows.select(F.explode("_ids").alias("src"), F.col("_root").alias("dst")).where(
-        F.col("src") != F.col("dst")
+    """(nodes, edges) over numbered ids.
+
+    nodes: (node, device_id), every id once, numbered in id order; edges:
+    undirected star edges (each event's ids to its smallest id) as numbers,
+    stored in both directions.  The numbering is checkpointed, so every
+    round and the final mapping see the same numbers.
+    """
+    rows = row_device_ids(log).where(F.size("_ids") > 1)
+    ids = row_device_ids(log).select(F.explode("_ids").alias("device_id")).distinct()
+    nodes = (
+        ids.orderBy("device_id")
+        .select(F.monotonically_increasing_id().alias("node"), "device_id")
+        .checkpoint(eager=True)
     )
-    both = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    star = rows.select(F.explode("_ids").alias("_id"), "_root").where(F.col("_id") != F.col("_root")).distinct()
+    by_id = nodes.select(F.col("device_id").alias("_id"), F.col("node").alias("src"))
+    by_root = nodes.select(F.col("device_id").alias("_root"), F.col("node").alias("dst"))
+    numbered = star.join(by_id, "_id").join(by_root, "_root").select("src", "dst")
+    both = numbered.unionByName(numbered.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return nodes, both.distinct()
 
 
@@ -81,7 +97,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, group_id): the smallest node of each node's component."""
+    """(node, group_id): the smallest node of each node's component.
+
+    `nodes` has a `node` column; `edges` holds (src, dst) pairs of nodes in
+    both directions.
+    """
     current = edges
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
@@ -92,7 +112,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     parent = current.where(F.col("dst") < F.col("src")).select(
         F.col("src").alias("node"), F.col("dst").alias("group_id")
     )
-    return nodes.join(parent, "node", "left").select(
+    return nodes.select("node").join(parent, "node", "left").select(
         "node", F.coalesce("group_id", "node").alias("group_id")
     )
 
@@ -102,8 +122,12 @@ def device_identity_graph(log: DataFrame) -> DataFrame:
     nodes, edges = device_edges(log)
     groups = connected_components(nodes, edges)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group_id").select(
-        F.col("node").alias("device_id"), "group_id", "group_size"
+    names = nodes.select(F.col("node").alias("group_id"), F.col("device_id").alias("_group_name"))
+    per_group = sizes.join(names, "group_id")  # one row per group
+    return (
+        groups.join(nodes, "node")
+        .join(per_group, "group_id")  # many-to-one; a giant group is split by adaptive skew handling
+        .select("device_id", F.col("_group_name").alias("group_id"), "group_size")
     )
 
 

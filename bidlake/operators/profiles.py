@@ -117,12 +117,17 @@ def user_adspace_tags(log: DataFrame) -> DataFrame:
     """One slot-type and one slot-name tag per known user, with the user's event count.
 
     The pair is the user's smallest (LC, LN) tag pair, so the choice does not
-    depend on event order.
+    depend on event order.  Events are first counted per (user, LC, LN) by hash
+    aggregation; the smallest pair is then taken over those few rows per user.
     """
-    keyed = known_user_events(log).select(
-        "logid", F.struct(TG.adspace_type_tag().alias("lc"), TG.adspace_name_tag().alias("ln")).alias("_p")
+    pairs = (
+        known_user_events(log)
+        .groupBy("logid", TG.adspace_type_tag().alias("lc"), TG.adspace_name_tag().alias("ln"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    per_user = pairs.groupBy("logid").agg(
+        F.min(F.struct("lc", "ln")).alias("_p"), F.sum("_c").alias("_n")
     )
-    per_user = keyed.groupBy("logid").agg(F.min("_p").alias("_p"), F.count(F.lit(1)).alias("_n"))
     return per_user.select(
         "logid",
         TG.with_count(F.col("_p.lc"), F.col("_n")).alias("adspacetype"),
