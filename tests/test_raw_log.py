@@ -117,3 +117,14 @@ def test_deduplicated_lines_fold_resends_and_repeats(spark):
         ("adlog/h1.log.bz2", "c", "adlog/h1-resend.log.bz2", 3),
         ("adlog/h2.log.bz2", "a", "adlog/h2.log.bz2", 1),
     ]
+
+
+def test_typed_log_reader_accepts_the_older_column_name(spark, scratch):
+    import os
+
+    from bidlake.sources.raw_log import read_typed_log
+
+    old = spark.createDataFrame([("s", "116.4")], "sessionid string, long string")
+    path = os.path.join(scratch, "old_log")
+    old.write.parquet(path)
+    assert read_typed_log(spark, path).columns == ["sessionid", "longitude"]
