@@ -87,13 +87,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node links at most one smaller node and that node is a root."""
-    smaller = edges.where(F.col("dst") < F.col("src"))
-    two_parents = smaller.groupBy("src").count().where(F.col("count") > 1).limit(1).count()
-    if two_parents:
-        return False
-    non_roots = smaller.select(F.col("src").alias("dst")).distinct()
-    return smaller.join(non_roots, "dst", "left_semi").limit(1).count() == 0
+    """True when every node links at most one smaller node and that node is a root.
+
+    One job: per node, its number of smaller neighbours and the smallest of
+    them; a node is settled when it has none, or one that has none itself.
+    """
+    parents = edges.where(F.col("dst") < F.col("src")).groupBy("src").agg(
+        F.count(F.lit(1)).alias("_parents"), F.min("dst").alias("_parent")
+    )
+    grandparents = parents.select(F.col("src").alias("_parent"), F.lit(True).alias("_has_parent"))
+    unsettled = parents.join(grandparents, "_parent", "left").where(
+        (F.col("_parents") > 1) | F.col("_has_parent").isNotNull()
+    )
+    return unsettled.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
