@@ -13,7 +13,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def bounded_broadcast(
-    lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_bound: int | None = None
+    lookup: DataFrame, max_rows: int | None = None, known_bound: int | None = None
 ) -> DataFrame:
     """Mark a lookup side for broadcast only when its row count is known to be small.
 
@@ -22,6 +22,7 @@ def bounded_broadcast(
     is cached and counted, so the count and the join share one computation;
     a lookup over the bound is released again and joined by shuffle.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if known_bound is not None and known_bound <= max_rows:
         return F.broadcast(lookup)
     cached = lookup.persist(StorageLevel.MEMORY_AND_DISK)

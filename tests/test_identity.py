@@ -114,3 +114,27 @@ def test_unified_tags_on_real_log_match_brute_force(spark, sf001):
             want[(group, tag)] = want.get((group, tag), 0) + 1
     got = {(r.group_id, r.tag): r.n for r in reports.unified_user_tags(spark, sf001).collect()}
     assert got == want
+
+
+def test_hub_holding_a_third_of_rows_with_skew_splitting_forced(spark):
+    """A placeholder id on a third of all events, with skew-join splitting forced on."""
+    rows = [{"mac": "02:00:00:00:00:00", "imei": f"h{k:04d}"} for k in range(400)]
+    rows += [{"imei": f"c{k:04d}", "idfa": f"c{k + 1:04d}"} for k in range(400)]
+    rows += [{"openudid": f"s{k:04d}"} for k in range(400)]
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        check(spark, rows)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
