@@ -64,6 +64,30 @@ def approx_app_user_reach(log: DataFrame) -> DataFrame:
     return approx_user_reach(log.where(F.col("appid") != ""), ["appid"])
 
 
+def daily_user_sketches(log: DataFrame, by: list[str], lg_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """One HyperLogLog sketch of known users per event day and group.
+
+    Sketches are small, fixed-size and mergeable: stored per day, they give
+    the reach of any set of days without re-reading the events.
+    """
+    day = F.substring(F.col("requestdate"), 1, 10).alias("day")
+    return log.select(day, *by, _known_user().alias("_user")).groupBy("day", *by).agg(
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_agg("_user", lg_k).alias("sketch")
+    )
+
+
+def reach_from_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """Merge per-day sketches into reach over all their days."""
+    merged = sketches.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("events").alias("events"),
+        F.hll_union_agg("sketch").alias("_sketch"),
+    )
+    return merged.select(
+        *by, "days", "events", F.hll_sketch_estimate("_sketch").cast("double").alias("users_est")
+    )
+
+
 def heavy_app_ids(log: DataFrame, share: float = 0.01) -> DataFrame:
     """App ids carrying more than `share` of all events, with their counts.
 

@@ -255,6 +255,13 @@ def approx_app_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.approx_app_user_reach(tables.bid_log(spark, data_dir))
 
 
+def city_user_reach_from_daily_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known users per place over the whole log, merged from per-day sketches."""
+    geo_keys = ["provincename", "cityname"]
+    sketches = reach.daily_user_sketches(tables.bid_log(spark, data_dir), geo_keys)
+    return reach.reach_from_sketches(sketches, geo_keys)
+
+
 def approx_top_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.heavy_app_ids(tables.bid_log(spark, data_dir), 0.01)
 

@@ -97,3 +97,16 @@ def test_winprice_quantiles_within_rank_bound(spark, data_root, folder):
             positions = [i + 1 for i, v in enumerate(vs) if v == est]
             assert positions, (province, q, est)
             assert min(abs(p - target) for p in positions) <= slack, (province, q)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reach_from_daily_sketches(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {(r.provincename, r.cityname): (r.events, r.users) for r in R.city_user_reach(spark, data_dir).collect()}
+    merged = {(r.provincename, r.cityname): (r.events, r.users_est)
+              for r in R.city_user_reach_from_daily_sketches(spark, data_dir).collect()}
+    assert merged.keys() == exact.keys()
+    for key, (events, users) in exact.items():
+        got_events, est = merged[key]
+        assert got_events == events
+        assert est == users if users < 100 else abs(est - users) <= 0.05 * users
