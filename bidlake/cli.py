@@ -20,6 +20,7 @@ from bidlake.operators import apps, geo
 from bidlake.plans import ingest, reports, stores
 from bidlake.plans.storage import read_snapshot
 from bidlake.sinks import writers
+from bidlake.streaming import jobs
 from bidlake.sources.app_dict import (
     dict_last_wins, parse_app_dict, read_app_dict_lines, read_app_dict_text,
 )
@@ -27,6 +28,14 @@ from bidlake.sources.raw_log import parse_log_lines, read_log_lines, read_log_te
 
 FUNNEL = ["raw_requests", "valid_requests", "ad_requests"]
 
+STREAMS = {
+    "log-ingest": jobs.start_log_ingest,
+    "city-kpi": jobs.start_city_kpi,
+    "hourly-requests": jobs.start_hourly_requests,
+    "hourly-requests-watermark": jobs.start_hourly_requests_watermark,
+    "app-funnel": jobs.start_app_funnel,
+}
+
 # How many rows the printing jobs show, and in which order (a preview without
 # an order would show arbitrary rows).
 PREVIEW_ROWS = {
@@ -106,6 +115,13 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("merge-kpi", help="merge a batch of the typed log into the per-city metric store")
     p.add_argument("log"), p.add_argument("store"), p.add_argument("batch_id")
 
+    p = sub.add_parser("stream", help="run a streaming job over a landing folder of raw log files")
+    p.add_argument("kind", choices=sorted(STREAMS)), p.add_argument("landing")
+    p.add_argument("checkpoint"), p.add_argument("output")
+    p.add_argument("--dictionary", help="app dictionary (for app-funnel)")
+    p.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
+    p.add_argument("--once", action="store_true", help="take what has landed, then stop")
+
     p = sub.add_parser("report", help="print a report over a data folder")
     p.add_argument("name"), p.add_argument("data_dir"), p.add_argument("--limit", type=int)
 
@@ -140,6 +156,17 @@ def main(argv: list[str] | None = None) -> int:
         print(ingest.incremental_ingest(lines, args.table, args.max_files))
     elif args.job == "merge-kpi":
         print(stores.merge_kpi_batch(spark, args.store, read_typed_log(spark, args.log), args.batch_id))
+    elif args.job == "stream":
+        extra = {}
+        if args.kind == "app-funnel":
+            if not args.dictionary:
+                raise SystemExit("app-funnel needs --dictionary")
+            extra["dictionary"] = dict_last_wins(_entries(spark, args.dictionary, text=True))
+        query = STREAMS[args.kind](
+            spark, args.landing, args.checkpoint, args.output,
+            max_files=args.max_files, available_now=args.once, **extra,
+        )
+        query.awaitTermination()
     elif args.job == "report":
         job = getattr(reports, args.name, None)
         if job is None or not callable(job):

@@ -61,3 +61,20 @@ def test_report_prints_rows(capsys, data_root):
     assert cli.main(["report", "city_ordinal", f"{data_root}/sf0.001", "--limit", "3"]) == 0
     printed = capsys.readouterr().out.strip().splitlines()
     assert len(printed) == 3 and printed[0].startswith("(")
+
+
+def test_stream_once_publishes_the_report(spark, scratch, landing):
+    from bidlake.plans.storage import read_snapshot
+
+    out = os.path.join(scratch, "city_kpi")
+    args = ["stream", "city-kpi", landing, os.path.join(scratch, "ck"), out, "--once"]
+    assert cli.main(args) == 0
+    rows = sorted((r.cityname, r.raw_requests, r.valid_requests) for r in read_snapshot(spark, out).collect())
+    assert rows == [("C", 1, 1), ("D", 1, 0)]
+    funnel = os.path.join(scratch, "funnel")
+    args = ["stream", "app-funnel", landing, os.path.join(scratch, "ck2"), funnel, "--once",
+            "--dictionary", os.path.join(scratch, "dict.txt")]
+    assert cli.main(args) == 0
+    assert sorted(tuple(r) for r in read_snapshot(spark, funnel).collect()) == [
+        ("Two", 1, 0, 0), ("Uno", 1, 1, 0),
+    ]
