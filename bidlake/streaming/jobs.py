@@ -152,11 +152,14 @@ def start_app_funnel(
 ) -> StreamingQuery:
     """Request funnel per app name, blank names filled from a fixed dictionary.
 
-    `dictionary` holds one name per id; it is joined to each micro-batch's
-    lines (broadcast after a size check), unknown ids giving '未知'.
+    `dictionary` holds one name per id.  It is checkpointed once when the job
+    starts, so the whole run sees the same names however its source changes,
+    and is joined to each micro-batch's lines (broadcast after a size check),
+    unknown ids giving '未知'.
     """
     parsed = filter_app_identified(_parsed_stream(spark, landing, max_files))
-    lookup = bounded_broadcast(dictionary.select("appid", F.col("appname").alias("_dict_name")))
+    fixed = dictionary.select("appid", F.col("appname").alias("_dict_name")).checkpoint(eager=True)
+    lookup = bounded_broadcast(fixed)
     name = F.when(F.col("appname") == "", F.coalesce("_dict_name", F.lit(UNKNOWN))).otherwise(
         F.col("appname")
     )
