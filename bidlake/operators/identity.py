@@ -9,8 +9,10 @@ event), never all pairs.  Components are then found with the alternating
 large-star / small-star edge rewriting of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (SoCC 2014), which converges in O(log^2 n) rounds.
 Each round is a few aggregations and joins with no per-node lists, so a hub id
-(a placeholder shared by many devices) only yields many small rows; joins on a
-hub are many-to-one and adaptive execution splits their skewed partitions.
+(a placeholder shared by many devices) only yields many small rows.  The
+many-to-one joins on a node or group send keys with more than HOT_KEY_ROWS
+rows through a broadcast join, so a hub's rows are never shuffled into one
+task; adaptive skew handling covers the rest.
 Every round's edges are checkpointed to the shared checkpoint folder, which
 cuts the lineage and lets a lost executor recompute one round only.
 
@@ -25,11 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.operators.apps import filter_app_identified
+from bidlake.operators.joins import join_splitting_hot_keys
 from bidlake.operators.profiles import event_tags
 from bidlake.schema import DEVICE_ID_COLUMNS
 
 MAX_ROUNDS = 64
 
+# Nodes with more edges than this (or groups with more members) are joined by
+# broadcast instead of shuffle, so a hub id never lands whole in one task.
+HOT_KEY_ROWS = 5_000_000
+
 
 def row_device_ids(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per event: `_ids`, its distinct non-empty device ids, and `_root`, the smallest."""
@@ -68,20 +75,25 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_above: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood id."""
-    mins = edges.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = edges.where(F.col("dst") > F.col("src")).join(mins, "src").select(
+    larger = edges.where(F.col("dst") > F.col("src"))
+    mins = edges.groupBy("src").agg(
+        F.least(F.min("dst"), F.col("src")).alias("m"), F.count_if(F.col("dst") > F.col("src")).alias("_w")
+    )
+    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     return _symmetric(out)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_above: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("dst") < F.col("src"))
-    mins = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    out = smaller.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    mins = smaller.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_w"))
+    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above).select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")
+    )
     own = mins.select("src", F.col("m").alias("dst"))
     return _symmetric(out.unionByName(own))
 
@@ -102,15 +114,18 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return unsettled.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, hot_above: int = HOT_KEY_ROWS
+) -> DataFrame:
     """(node, group_id): the smallest node of each node's component.
 
     `nodes` has a `node` column; `edges` holds (src, dst) pairs of nodes in
-    both directions.
+    both directions.  Nodes with more than `hot_above` edges are joined by
+    broadcast (see :func:`bidlake.operators.joins.join_splitting_hot_keys`).
     """
     current = edges
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = _small_star(_large_star(current, hot_above), hot_above).checkpoint(eager=True)
         if _is_star_forest(current):
             break
     else:
@@ -123,17 +138,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     )
 
 
-def device_identity_graph(log: DataFrame) -> DataFrame:
+def device_identity_graph(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> DataFrame:
     """(device_id, group_id, group_size) for every device id in the log."""
     nodes, edges = device_edges(log)
-    groups = connected_components(nodes, edges)
+    groups = connected_components(nodes, edges, hot_above=hot_above)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     names = nodes.select(F.col("node").alias("group_id"), F.col("device_id").alias("_group_name"))
-    per_group = sizes.join(names, "group_id")  # one row per group
-    return (
-        groups.join(nodes, "node")
-        .join(per_group, "group_id")  # many-to-one; a giant group is split by adaptive skew handling
-        .select("device_id", F.col("_group_name").alias("group_id"), "group_size")
+    per_group = sizes.join(names, "group_id").withColumn("_w", F.col("group_size"))
+    members = groups.join(nodes, "node")
+    return join_splitting_hot_keys(members, per_group, "group_id", "_w", hot_above).select(
+        "device_id", F.col("_group_name").alias("group_id"), "group_size"
     )
 
 

@@ -12,21 +12,55 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(
+def broadcast_if_small(
     lookup: DataFrame, max_rows: int | None = None, known_bound: int | None = None
-) -> DataFrame:
-    """Mark a lookup side for broadcast only when its row count is known to be small.
+) -> tuple[DataFrame, bool]:
+    """(lookup, broadcast?): the lookup marked for broadcast when known to be small.
 
     `known_bound` is an upper bound on the rows established without running
     the lookup (for example from file-listing metadata).  Otherwise the lookup
     is cached and counted, so the count and the join share one computation;
-    a lookup over the bound is released again and joined by shuffle.
+    a lookup over the bound is released again and left for a shuffled join.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if known_bound is not None and known_bound <= max_rows:
-        return F.broadcast(lookup)
+        return F.broadcast(lookup), True
     cached = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     if cached.count() <= max_rows:
-        return F.broadcast(cached)
+        return F.broadcast(cached), True
     cached.unpersist()
-    return lookup
+    return lookup, False
+
+
+def bounded_broadcast(
+    lookup: DataFrame, max_rows: int | None = None, known_bound: int | None = None
+) -> DataFrame:
+    """Mark a lookup side for broadcast only when its row count is known to be small.
+
+    See :func:`broadcast_if_small`; a lookup that may be too large is returned
+    unmarked and joined by shuffle.
+    """
+    return broadcast_if_small(lookup, max_rows, known_bound)[0]
+
+
+def join_splitting_hot_keys(
+    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int
+) -> DataFrame:
+    """Inner many-to-one join of `big` with `lookup` that never shuffles a hot key.
+
+    `lookup` has one row per key and a `weight` column counting the key's rows
+    in `big`.  Keys heavier than `hot_above` (at most rows / hot_above of them)
+    are joined by broadcast, so their rows stay where they are; all other keys
+    are joined by shuffle, where no key is larger than `hot_above` rows.  If
+    even the hot keys are too many to broadcast, the whole join is shuffled
+    and adaptive execution splits the skewed partitions instead.
+    """
+    hot = lookup.where(F.col(weight) > hot_above).drop(weight)
+    hot_side, small = broadcast_if_small(hot)
+    if not small:
+        return big.join(lookup.drop(weight), key)
+    cold = lookup.where(F.col(weight) <= hot_above).drop(weight)
+    hot_rows = big.join(hot_side, key)
+    cold_rows = big.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key)
+    return hot_rows.unionByName(cold_rows)
+

@@ -32,8 +32,10 @@ def union_find_groups(rows: list[dict]) -> dict[str, tuple[str, int]]:
     return {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
 
 
-def check(spark, rows):
-    got = {r.device_id: (r.group_id, r.group_size) for r in device_identity_graph(make_log(spark, rows)).collect()}
+def check(spark, rows, hot_above=None):
+    log = make_log(spark, rows)
+    graph = device_identity_graph(log) if hot_above is None else device_identity_graph(log, hot_above)
+    got = {r.device_id: (r.group_id, r.group_size) for r in graph.collect()}
     assert got == union_find_groups(rows)
 
 
@@ -52,6 +54,7 @@ def test_random_graphs(spark):
         row = {c: f"n{rnd.randrange(150)}" for c in DEVICE_ID_COLUMNS if rnd.random() < 0.35}
         rows.append(row)
     check(spark, rows)
+    check(spark, rows, hot_above=3)
 
 
 def test_unified_tags_count_each_event_once_per_family(spark):
@@ -132,6 +135,7 @@ def test_hub_holding_a_third_of_rows_with_skew_splitting_forced(spark):
         spark.conf.set(k, v)
     try:
         check(spark, rows)
+        check(spark, rows, hot_above=20)  # the hub and its group go through broadcast joins
     finally:
         for k, v in previous.items():
             if v is None:
