@@ -152,8 +152,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "load-app-dict":
         print(stores.load_app_dict(spark, args.store, _entries(spark, args.dictionary, args.text)))
     elif args.job == "ingest-increment":
-        lines = _lines(spark, args.lines, args.text, line_numbers=True)
-        print(ingest.incremental_ingest(lines, args.table, args.max_files))
+        if args.text:
+            print(ingest.incremental_ingest_landing(spark, args.lines, args.table, args.max_files))
+        else:
+            print(ingest.incremental_ingest(read_log_lines(spark, args.lines), args.table, args.max_files))
     elif args.job == "merge-kpi":
         print(stores.merge_kpi_batch(spark, args.store, read_typed_log(spark, args.log), args.batch_id))
     elif args.job == "stream":

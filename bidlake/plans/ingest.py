@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidlake.operators.joins import bounded_broadcast
-from bidlake.plans.storage import list_children, path_exists
+from bidlake.plans.storage import list_children, path_exists, qualified_path
 from bidlake.schema import LOG_COLUMNS
 from bidlake.sources.raw_log import parse_log_lines
+from bidlake.sources.text_lines import block_bound, number_lines, relative_name, with_block_metadata
 
 LINE_KEY = ["file_name", "line_no"]
 MANIFEST_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), False)])
@@ -127,3 +128,47 @@ def ingest_until_done(lines: DataFrame, table_root: str, max_files: int | None =
     while (batch := incremental_ingest(lines, table_root, max_files)) is not None:
         batches.append(batch)
     return batches
+
+
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """(file_name, path, file_mtime) of every file below a landing folder.
+
+    Spark's binary-file source lists the files; only their path and
+    modification time are selected, so no file content is read.  file_name is
+    the path below the landing folder.  Hidden files (names starting with '.'
+    or '_') are skipped, as Spark skips them everywhere.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+        .select("path", F.col("modificationTime").alias("file_mtime"))
+    )
+    return listing.select(
+        relative_name("path", qualified_path(spark, landing)).alias("file_name"), "path", "file_mtime"
+    )
+
+
+def incremental_ingest_landing(
+    spark: SparkSession, landing: str, table_root: str, max_files: int | None = None
+) -> str | None:
+    """One run over a landing folder of delivered text files.
+
+    Only the listing is compared with the manifest; the text of a file is read
+    (and its lines numbered) only in the run that ingests it, so a run costs
+    the new files, not everything ever delivered.  Pending files are taken
+    oldest first.  Returns the batch id, or None when nothing was pending.
+    """
+    pending = landed_files(spark, landing).join(ingested_files(spark, table_root), "file_name", "left_anti")
+    pending = pending.orderBy("file_mtime", "file_name")
+    if max_files is not None:
+        pending = pending.limit(max_files)
+    pending = pending.checkpoint(eager=True)
+    paths = [row.path for row in pending.select("path").toLocalIterator()]
+    if not paths:
+        return None
+    text = spark.read.text(paths)
+    numbered = number_lines(with_block_metadata(text), blocks_at_most=block_bound(text))
+    lines = numbered.select(
+        relative_name("file_path", qualified_path(spark, landing)).alias("file_name"),
+        "file_mtime", "line_no", "value",
+    )
+    return append_files(lines, pending.select("file_name"), table_root)

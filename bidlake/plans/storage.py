@@ -26,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path part of a folder, as it appears inside Spark's file URIs."""
+    fs, hpath = _fs(spark, path)
+    return str(fs.makeQualified(hpath).toUri().getPath())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

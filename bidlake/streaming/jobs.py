@@ -32,20 +32,12 @@ from bidlake.operators.joins import bounded_broadcast
 from bidlake.operators.kpi import GEO, finish_kpi
 from bidlake.operators.quality import event_time_utc
 from bidlake.plans.ingest import LINE_KEY, committed_batches
-from bidlake.plans.storage import write_snapshot
+from bidlake.plans.storage import qualified_path, write_snapshot
 from bidlake.schema import LOG_COLUMNS, UNKNOWN
 from bidlake.sources.raw_log import PARSED_LOG_SQL, parse_log_lines
 from bidlake.sources.text_lines import number_lines, relative_name, with_block_metadata
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute path part of a folder, as it appears inside Spark's file URIs."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().getPath())
-
-
 def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
     """Streaming raw lines with file_path (absolute), block_start, file_mtime and value."""
     text = (
@@ -58,7 +50,7 @@ def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataF
 
 
 def _file_name(spark: SparkSession, landing: str):
-    return relative_name("file_path", qualified(spark, landing)).alias("file_name")
+    return relative_name("file_path", qualified_path(spark, landing)).alias("file_name")
 
 
 def _parsed_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
@@ -199,7 +191,7 @@ def start_log_ingest(
     with :func:`bidlake.plans.ingest.read_ingested_log`.
     """
     lines = landed_lines(spark, landing, max_files)
-    sink = _append_typed_batch(spark, qualified(spark, landing), table_root, max_files)
+    sink = _append_typed_batch(spark, qualified_path(spark, landing), table_root, max_files)
     return _start(lines, "append", checkpoint, sink, available_now)
 
 

@@ -52,3 +52,31 @@ def test_runs_stop_and_resume_without_loss_or_repeats(spark, scratch):
     assert incremental_ingest(lines, root) is None
     expected = parse_log_lines(lines, keep=["file_name", "line_no"])
     assert table.exceptAll(expected.select(*table.columns)).count() == 0
+
+
+def test_landing_runs_read_only_new_files(spark, scratch):
+    import bz2
+
+    from bidlake.plans.ingest import incremental_ingest_landing
+
+    landing = os.path.join(scratch, "landing")
+
+    def land(name, lines, mtime):
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with bz2.open(path, "wt", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+        os.utime(path, (mtime, mtime))
+
+    land("dt=1/a.log.bz2", [log_line({"sessionid": "a1"}), log_line({"sessionid": "a2"}), "x"], 1_000)
+    land("dt=1/b.log.bz2", [log_line({"sessionid": "b1"})], 2_000)
+    land("dt=2/c.log.bz2", [log_line({"sessionid": "c1"})], 3_000)
+    root = os.path.join(scratch, "table")
+    assert incremental_ingest_landing(spark, landing, root, max_files=2) is not None
+    first = {(r.file_name, r.line_no, r.sessionid) for r in read_ingested_log(spark, root).collect()}
+    assert first == {("dt=1/a.log.bz2", 1, "a1"), ("dt=1/a.log.bz2", 2, "a2"), ("dt=1/b.log.bz2", 1, "b1")}
+    land("dt=2/d-resend.log.bz2", [log_line({"sessionid": "d1"})], 4_000)
+    assert incremental_ingest_landing(spark, landing, root) is not None
+    assert incremental_ingest_landing(spark, landing, root) is None
+    names = sorted(r.file_name for r in read_ingested_log(spark, root).collect())
+    assert names == ["dt=1/a.log.bz2", "dt=1/a.log.bz2", "dt=1/b.log.bz2", "dt=2/c.log.bz2", "dt=2/d-resend.log.bz2"]
