@@ -75,23 +75,23 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(edges: DataFrame, hot_above: int) -> DataFrame:
+def _large_star(edges: DataFrame, hot_above: int, cached: list[DataFrame]) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood id."""
     larger = edges.where(F.col("dst") > F.col("src"))
     mins = edges.groupBy("src").agg(
         F.least(F.min("dst"), F.col("src")).alias("m"), F.count_if(F.col("dst") > F.col("src")).alias("_w")
     )
-    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above).select(
+    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above, cached).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     return _symmetric(out)
 
 
-def _small_star(edges: DataFrame, hot_above: int) -> DataFrame:
+def _small_star(edges: DataFrame, hot_above: int, cached: list[DataFrame]) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("dst") < F.col("src"))
     mins = smaller.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_w"))
-    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above).select(
+    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above, cached).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     own = mins.select("src", F.col("m").alias("dst"))
@@ -125,7 +125,12 @@ def connected_components(
     """
     current = edges
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current, hot_above), hot_above).checkpoint(eager=True)
+        cached: list[DataFrame] = []
+        current = _small_star(_large_star(current, hot_above, cached), hot_above, cached).checkpoint(
+            eager=True
+        )
+        for frame in cached:
+            frame.unpersist()
         if _is_star_forest(current):
             break
     else:

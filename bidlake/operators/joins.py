@@ -44,23 +44,32 @@ def bounded_broadcast(
 
 
 def join_splitting_hot_keys(
-    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int
+    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int,
+    cached: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Inner many-to-one join of `big` with `lookup` that never shuffles a hot key.
 
     `lookup` has one row per key and a `weight` column counting the key's rows
     in `big`.  Keys heavier than `hot_above` (at most rows / hot_above of them)
     are joined by broadcast, so their rows stay where they are; all other keys
-    are joined by shuffle, where no key is larger than `hot_above` rows.  If
-    even the hot keys are too many to broadcast, the whole join is shuffled
-    and adaptive execution splits the skewed partitions instead.
+    are joined by shuffle, where no key is larger than `hot_above` rows.  When
+    no key is hot this is a plain join; if even the hot keys are too many to
+    broadcast, the whole join is shuffled and adaptive execution splits the
+    skewed partitions instead.
+
+    The lookup is cached so that counting its hot keys and joining share one
+    computation; it is appended to `cached` for the caller to release once the
+    result has been materialised.
     """
-    hot = lookup.where(F.col(weight) > hot_above).drop(weight)
-    hot_side, small = broadcast_if_small(hot)
-    if not small:
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(lookup)
+    is_hot = F.col(weight) > hot_above
+    hot_keys = lookup.where(is_hot).count()
+    if hot_keys == 0 or hot_keys > BROADCAST_MAX_ROWS:
         return big.join(lookup.drop(weight), key)
-    cold = lookup.where(F.col(weight) <= hot_above).drop(weight)
-    hot_rows = big.join(hot_side, key)
+    hot = F.broadcast(lookup.where(is_hot).drop(weight))
+    cold = lookup.where(~is_hot).drop(weight)
+    hot_rows = big.join(hot, key)
     cold_rows = big.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key)
     return hot_rows.unionByName(cold_rows)
-
