@@ -49,13 +49,9 @@ def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataF
     return with_block_metadata(text)
 
 
-def _file_name(spark: SparkSession, landing: str):
-    return relative_name("file_path", qualified_path(spark, landing)).alias("file_name")
-
-
 def _parsed_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
-    raw = landed_lines(spark, landing, max_files).select(_file_name(spark, landing), "value")
-    return parse_log_lines(raw)
+    """Typed rows of the landed lines (reports need no file names or positions)."""
+    return parse_log_lines(landed_lines(spark, landing, max_files).select("value"))
 
 
 def _publish_each_batch(report_root: str, finish=None):
