@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from bidlake.llm.text import SPACED, words
 
-FREQUENT, SHARED = 96, 32
+FREQUENT, SHARED = 64, 16
 TOKENS = FREQUENT + SHARED
 # The token that stands beyond either end of a text.
 EDGE = TOKENS
 PLACES = (-2, -1, 1, 2)
-HIDDEN = 24
+HIDDEN = 16
 ROUNDS = 2
 BATCH = 4_096
 RATE = 0.5
@@ -64,30 +64,37 @@ class Network:
         return Network(*parts)
 
     def predict(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and token probabilities for the places `at`, seen from both sides."""
-        hidden = self.offset + sum(self.near[i][tokens[at + place]] for i, place in enumerate(PLACES))
+        """Hidden layer (a row per place) and token probabilities (a column per place).
+
+        Each place of `at` is seen from both sides only.
+        """
+        hidden = self.offset + sum(
+            self.near[i].take(tokens[at + place], axis=0) for i, place in enumerate(PLACES)
+        )
         np.maximum(hidden, 0, out=hidden)
-        chance = hidden @ self.out
-        chance += self.bias
-        chance -= chance.max(axis=1, keepdims=True)
+        chance = self.out.T @ hidden.T
+        chance += self.bias[:, None]
+        chance -= chance.max(axis=0)
         np.exp(chance, out=chance)
-        chance /= chance.sum(axis=1, keepdims=True)
+        chance /= chance.sum(axis=0)
         return hidden, chance
 
     def learn(self, tokens: np.ndarray, at: np.ndarray) -> None:
         """One step down the mean log loss of predicting the tokens at these places."""
         hidden, error = self.predict(tokens, at)
-        error[np.arange(len(at)), tokens[at]] -= 1
-        error *= RATE / len(at)
-        back = (error @ self.out.T) * (hidden > 0)
-        self.out -= hidden.T @ error
-        self.bias -= error.sum(axis=0)
+        error[tokens[at], np.arange(len(at))] -= 1
+        error *= np.float32(RATE / len(at))
+        back = np.ascontiguousarray((self.out @ error).T)
+        back *= hidden > 0
+        self.out -= (error @ hidden).T
+        self.bias -= error.sum(axis=1)
         self.offset -= back.sum(axis=0)
         for i, place in enumerate(PLACES):
             beside = tokens[at + place]
-            order = np.argsort(beside, kind="stable")
-            seen, first = np.unique(beside[order], return_index=True)
-            self.near[i][seen] -= np.add.reduceat(back[order], first)
+            counts = np.bincount(beside, minlength=TOKENS + 1)
+            seen = np.flatnonzero(counts)
+            by_token = back.take(np.argsort(beside, kind="stable"), axis=0)
+            self.near[i][seen] -= np.add.reduceat(by_token, (np.cumsum(counts) - counts)[seen])
 
 
 def _tokens(texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +148,7 @@ class LanguageModel:
         for at in range(0, len(places), BATCH):
             own = places[at : at + BATCH]
             chance = self.network.predict(tokens, own)[1]
-            logs[at + 1 : at + 1 + len(own)] = np.log(np.maximum(chance[np.arange(len(own)), tokens[own]], 1e-30))
+            logs[at + 1 : at + 1 + len(own)] = np.log(np.maximum(chance[tokens[own], np.arange(len(own))], 1e-30))
         sums, ends = np.cumsum(logs), np.cumsum(lengths)
         return lengths, sums[ends] - sums[ends - lengths]
 

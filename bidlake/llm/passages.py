@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.llm.linking import grouped, links_in_buckets
-from bidlake.llm.text import SPACED, ngrams, winnowed, words
+from bidlake.llm.text import SPACED, WORD_BASE, mixed_bits, ngrams, range_hashes, winnowed, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -71,56 +71,74 @@ def _runs(documents: DataFrame) -> DataFrame:
     return _texts(documents).mapInPandas(find, "doc_id long, start int, stop int, run long")
 
 
-def _lines(text: str) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(first byte, end byte, shingle hashes) of every line with enough words."""
+def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first byte, end byte, shingle hashes, bounds) of all lines with enough words.
+
+    Line i has the shingles from bounds[i] to bounds[i + 1].
+    """
     hashes, starts, ends = words(text, SPACED)
     breaks = np.flatnonzero(np.frombuffer(text.encode("utf-8"), np.uint8) == 10)
-    bounds = np.concatenate(([0], np.searchsorted(starts, breaks), [len(starts)]))
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if b - a >= LEAST_WORDS:
-            yield int(starts[a]), int(ends[b - 1]), ngrams(hashes[a:b], SHINGLE_WORDS)
+    first = np.concatenate(([0], np.searchsorted(starts, breaks)))
+    last = np.append(first[1:], len(starts))
+    long = last - first >= LEAST_WORDS
+    first, last = first[long], last[long]
+    counts = last - first - SHINGLE_WORDS + 1
+    bounds = np.concatenate(([0], np.cumsum(counts)))
+    at = np.repeat(first - bounds[:-1], counts) + np.arange(bounds[-1])
+    shingles = ngrams(hashes, SHINGLE_WORDS)[at] if len(first) else np.zeros(0, np.uint64)
+    return starts[first], ends[last - 1], shingles, bounds
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    least = np.array([(shingles * f).min() for f in _FACTORS]).reshape(BANDS, BAND_VALUES)
-    return np.array([ngrams(row + np.uint64(i), BAND_VALUES)[0] for i, row in enumerate(least)]).view(np.int64)
+def _content(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash of all shingles of a line, in order: equal paragraphs share it."""
+    return range_hashes(shingles, bounds[:-1], bounds[1:], WORD_BASE).view(np.int64)
 
 
-def _content(shingles: np.ndarray) -> np.int64:
-    """One hash of all shingles in order: equal paragraphs share it."""
-    return ngrams(shingles, len(shingles)).view(np.int64)[0]
+def _bands(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """(band, line): one hash of the MinHash values of every band and line."""
+    least = np.minimum.reduceat(shingles * _FACTORS[:, None], bounds[:-1], axis=1).reshape(BANDS, BAND_VALUES, -1)
+    key = np.arange(BANDS, dtype=np.uint64)[:, None]
+    for value in range(BAND_VALUES):
+        key = mixed_bits(key ^ least[:, value])
+    return key.view(np.int64)
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, stop, node, bands): every paragraph; equal ones share the node."""
+    """(doc_id, start, stop, node, band0, ...): every paragraph; equal ones share the node."""
+    columns = ["doc_id", "start", "stop", "node", *(f"band{i}" for i in range(BANDS))]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (doc_id, start, stop, _content(shingles), _bands(shingles))
-                for doc_id, text in zip(batch["doc_id"], batch["text"]) for start, stop, shingles in _lines(text)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "stop", "node", "bands"])
+            parts = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                start, stop, shingles, bounds = _lines(text)
+                if len(start):
+                    parts.append((doc_id, start, stop, _content(shingles, bounds), *_bands(shingles, bounds)))
+            yield _frame(parts, columns)
 
-    return _texts(documents).mapInPandas(find, "doc_id long, start int, stop int, node long, bands array<long>")
+    types = ["long", "int", "int", "long"] + ["long"] * BANDS
+    return _texts(documents).mapInPandas(find, ", ".join(f"{c} {t}" for c, t in zip(columns, types)))
 
 
 def _shingles(documents: DataFrame) -> DataFrame:
-    """(node, shingles): the distinct shingle hashes of every paragraph."""
+    """(node, shingles): the shingle hashes of every paragraph."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = {_content(s): s for text in batch["text"] for _, _, s in _lines(text)}
-            yield pd.DataFrame(
-                {"node": list(rows), "shingles": [np.unique(s.astype(np.uint32)).view(np.int32) for s in rows.values()]}
-            )
+            rows = {}
+            for text in batch["text"]:
+                _, _, shingles, bounds = _lines(text)
+                short = shingles.astype(np.uint32).view(np.int32)
+                if len(short):
+                    rows.update(zip(_content(shingles, bounds).tolist(), np.split(short, bounds[1:-1])))
+            yield pd.DataFrame({"node": list(rows), "shingles": list(rows.values())})
 
     return _texts(documents).mapInPandas(find, "node long, shingles array<int>")
 
 
 def _similar(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs in each bucket whose shingle sets have the wanted Jaccard similarity."""
-    sets = rows["shingles"].to_numpy()
+    sets = [np.unique(s) for s in rows["shingles"]]
     for a, b in zip(bounds[:-1], bounds[1:]):
         sizes = np.array([len(s) for s in sets[a:b]])
         known, at = np.unique(np.concatenate(sets[a:b]), return_inverse=True)
@@ -133,7 +151,7 @@ def _similar(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[np.ndarra
 
 def _clusters(paragraphs: DataFrame, documents: DataFrame) -> DataFrame:
     """(node, group_id) for paragraphs that are similar to a different one."""
-    keys = paragraphs.select("node", F.explode("bands").alias("bucket"))
+    keys = paragraphs.select("node", F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = shared.select("bucket").checkpoint(eager=True)
     if shared.count() <= BROADCAST_BUCKETS:

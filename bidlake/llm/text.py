@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
-_WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
+WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _powers_of: dict[int, np.ndarray] = {}
 
 
@@ -42,19 +42,19 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed_bits(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return h ^ (h >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
     """A position-independent hash of values[start:end] for every range."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(base, len(values)), out=sums[1:])
     inverse = np.uint64(pow(int(base), -1, 1 << 64))
-    return _mixed((sums[ends] - sums[starts]) * _powers(inverse, len(values) + 1)[starts])
+    return mixed_bits((sums[ends] - sums[starts]) * _powers(inverse, len(values) + 1)[starts])
 
 
 def words(text: str | None, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +67,7 @@ def words(text: str | None, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64), starts, ends
-    return _range_hashes(kept.astype(np.uint64), starts, ends, _BYTE_BASE), starts, ends
+    return range_hashes(kept.astype(np.uint64), starts, ends, _BYTE_BASE), starts, ends
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -76,7 +76,7 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     if count <= 0:
         return np.zeros(0, np.uint64)
     at = np.arange(count)
-    return _range_hashes(hashes, at, at + n, _WORD_BASE)
+    return range_hashes(hashes, at, at + n, WORD_BASE)
 
 
 def _sliding(values: np.ndarray, width: int, smaller_or_larger) -> np.ndarray:
