@@ -131,7 +131,9 @@ def _shingles(documents: DataFrame) -> DataFrame:
                 short = shingles.astype(np.uint32).view(np.int32)
                 if len(short):
                     rows.update(zip(_content(shingles, bounds).tolist(), np.split(short, bounds[1:-1])))
-            yield pd.DataFrame({"node": list(rows), "shingles": list(rows.values())})
+            yield pd.DataFrame({
+                "node": pd.Series(list(rows), dtype="int64"), "shingles": pd.Series(list(rows.values()), dtype=object)
+            })
 
     return _texts(documents).mapInPandas(find, "node long, shingles array<int>")
 
