@@ -26,7 +26,6 @@ from bidlake.sources.app_dict import (
 )
 from bidlake.sources.raw_log import parse_log_lines, read_log_lines, read_log_text, read_typed_log
 
-FUNNEL = ["raw_requests", "valid_requests", "ad_requests"]
 
 STREAMS = {
     "log-ingest": jobs.start_log_ingest,
@@ -142,13 +141,13 @@ def main(argv: list[str] | None = None) -> int:
             parse_log_lines(_lines(spark, args.lines, args.text)),
             dict_last_wins(_entries(spark, args.dictionary, args.text)),
         )
-        writers.write_report_text(report, args.output, "appname", FUNNEL)
+        writers.write_report_text(report, args.output, "appname", reports.APP_FUNNEL_METRICS)
     elif args.job == "app-funnel-store":
         store = read_snapshot(spark, args.store)
         if store is None:
             raise SystemExit(f"no complete app name store under {args.store}")
         report = apps.app_funnel_store(parse_log_lines(_lines(spark, args.lines, args.text)), store)
-        writers.write_report_text(report, args.output, "appname", FUNNEL)
+        writers.write_report_text(report, args.output, "appname", reports.APP_FUNNEL_METRICS)
     elif args.job == "load-app-dict":
         print(stores.load_app_dict(spark, args.store, _entries(spark, args.dictionary, args.text)))
     elif args.job == "ingest-increment":

@@ -31,8 +31,6 @@ from bidlake.operators.joins import join_splitting_hot_keys
 from bidlake.operators.profiles import event_tags
 from bidlake.schema import DEVICE_ID_COLUMNS
 
-MAX_ROUNDS = 64
-
 # Nodes with more edges than this (or groups with more members) are joined by
 # broadcast instead of shuffle, so a hub id never lands whole in one task.
 HOT_KEY_ROWS = 5_000_000
@@ -47,7 +45,7 @@ def row_device_ids(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return log.select(*(keep or []), ids.alias("_ids")).withColumn("_root", F.array_min("_ids"))
 
 
-def device_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def device_edges(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) over numbered ids.
 
     nodes: (node, device_id), every id once, numbered in id order; edges:
@@ -64,8 +62,10 @@ def device_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     star = rows.select(F.explode("_ids").alias("_id"), "_root").where(F.col("_id") != F.col("_root")).distinct()
     by_id = nodes.select(F.col("device_id").alias("_id"), F.col("node").alias("src"))
-    by_root = nodes.select(F.col("device_id").alias("_root"), F.col("node").alias("dst"))
-    numbered = star.join(by_id, "_id").join(by_root, "_root").select("src", "dst")
+    # A placeholder id may be the smallest id of very many events.
+    roots = star.groupBy("_root").agg(F.count(F.lit(1)).alias("_w"))
+    by_root = nodes.select(F.col("device_id").alias("_root"), F.col("node").alias("dst")).join(roots, "_root")
+    numbered = join_splitting_hot_keys(star.join(by_id, "_id"), by_root, "_root", "_w", hot_above).select("src", "dst")
     both = numbered.unionByName(numbered.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return nodes, both.distinct()
 
@@ -75,23 +75,23 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(edges: DataFrame, hot_above: int, cached: list[DataFrame]) -> DataFrame:
+def _large_star(edges: DataFrame, hot_above: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood id."""
     larger = edges.where(F.col("dst") > F.col("src"))
     mins = edges.groupBy("src").agg(
         F.least(F.min("dst"), F.col("src")).alias("m"), F.count_if(F.col("dst") > F.col("src")).alias("_w")
     )
-    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above, cached).select(
+    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     return _symmetric(out)
 
 
-def _small_star(edges: DataFrame, hot_above: int, cached: list[DataFrame]) -> DataFrame:
+def _small_star(edges: DataFrame, hot_above: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("dst") < F.col("src"))
     mins = smaller.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_w"))
-    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above, cached).select(
+    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     own = mins.select("src", F.col("m").alias("dst"))
@@ -101,21 +101,20 @@ def _small_star(edges: DataFrame, hot_above: int, cached: list[DataFrame]) -> Da
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node links at most one smaller node and that node is a root.
 
-    One job: per node, its number of smaller neighbours and the smallest of
-    them; a node is settled when it has none, or one that has none itself.
+    Per node, its number of smaller neighbours and the smallest of them: a node
+    is settled when it has none, or one that has none itself.  The members of a
+    group name the same parent, so parents are made distinct before the join.
     """
     parents = edges.where(F.col("dst") < F.col("src")).groupBy("src").agg(
         F.count(F.lit(1)).alias("_parents"), F.min("dst").alias("_parent")
     )
-    grandparents = parents.select(F.col("src").alias("_parent"), F.lit(True).alias("_has_parent"))
-    unsettled = parents.join(grandparents, "_parent", "left").where(
-        (F.col("_parents") > 1) | F.col("_has_parent").isNotNull()
-    )
-    return unsettled.limit(1).count() == 0
+    several = parents.where(F.col("_parents") > 1).select("src")
+    chained = parents.select(F.col("_parent").alias("src")).distinct().join(parents.select("src"), "src")
+    return several.unionByName(chained).isEmpty()
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, hot_above: int = HOT_KEY_ROWS
+    nodes: DataFrame, edges: DataFrame, hot_above: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """(node, group_id): the smallest node of each node's component.
 
@@ -124,17 +123,10 @@ def connected_components(
     broadcast (see :func:`bidlake.operators.joins.join_splitting_hot_keys`).
     """
     current = edges
-    for _ in range(max_rounds):
-        cached: list[DataFrame] = []
-        current = _small_star(_large_star(current, hot_above, cached), hot_above, cached).checkpoint(
-            eager=True
-        )
-        for frame in cached:
-            frame.unpersist()
+    while True:
+        current = _small_star(_large_star(current, hot_above), hot_above).checkpoint(eager=True)
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.where(F.col("dst") < F.col("src")).select(
         F.col("src").alias("node"), F.col("dst").alias("group_id")
     )
@@ -145,7 +137,7 @@ def connected_components(
 
 def device_identity_graph(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> DataFrame:
     """(device_id, group_id, group_size) for every device id in the log."""
-    nodes, edges = device_edges(log)
+    nodes, edges = device_edges(log, hot_above)
     groups = connected_components(nodes, edges, hot_above=hot_above)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     names = nodes.select(F.col("node").alias("group_id"), F.col("device_id").alias("_group_name"))

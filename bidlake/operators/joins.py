@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +18,14 @@ def broadcast_if_small(
 
     `known_bound` is an upper bound on the rows established without running
     the lookup (for example from file-listing metadata).  Otherwise the lookup
-    is cached and counted, so the count and the join share one computation;
-    a lookup over the bound is released again and left for a shuffled join.
+    is counted first.  Nothing is cached: a cached table would still be used
+    after its files have changed.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if known_bound is not None and known_bound <= max_rows:
         return F.broadcast(lookup), True
-    cached = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached), True
-    cached.unpersist()
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup), True
     return lookup, False
 
 
@@ -44,8 +41,7 @@ def bounded_broadcast(
 
 
 def join_splitting_hot_keys(
-    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int,
-    cached: list[DataFrame] | None = None,
+    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int
 ) -> DataFrame:
     """Inner many-to-one join of `big` with `lookup` that never shuffles a hot key.
 
@@ -57,13 +53,10 @@ def join_splitting_hot_keys(
     broadcast, the whole join is shuffled and adaptive execution splits the
     skewed partitions instead.
 
-    The lookup is cached so that counting its hot keys and joining share one
-    computation; it is appended to `cached` for the caller to release once the
-    result has been materialised.
+    The lookup is checkpointed, so counting its hot keys and joining share one
+    computation.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached is not None:
-        cached.append(lookup)
+    lookup = lookup.checkpoint(eager=True)
     is_hot = F.col(weight) > hot_above
     hot_keys = lookup.where(is_hot).count()
     if hot_keys == 0 or hot_keys > BROADCAST_MAX_ROWS:

@@ -13,115 +13,36 @@ from bidlake.sources.raw_log import field_count, parse_log_lines
 def log_line_quality_report(lines: DataFrame) -> DataFrame:
     """Per delivered file: empty, short, kept and over-long lines, and repeats.
 
-    Line texts are never shuffled.  Lines are counted per (file, 64-bit hash
-    of the text) together with their shape flags; a hash seen once in a file
-    is one distinct line.  Only lines whose hash repeats in their file (the
-    repeated lines, plus rare collisions) are grouped by their exact text to
-    count their distinct values.
+    Lines are grouped once by their exact text, with copies combined in each
+    task; what is reported follows from every distinct text and its count.
     """
+    texts = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
     fields = field_count(F.col("value"))
-    shaped = lines.select(
-        "file_name", "value", F.xxhash64("value").alias("_h"),
-        (F.col("value") == "").alias("_empty"),
-        ((F.col("value") != "") & (fields < FIELD_COUNT)).alias("_short"),
-        (fields >= FIELD_COUNT).alias("_kept"),
-        (fields > FIELD_COUNT).alias("_long"),
+    shapes = {
+        "empty_lines": F.col("value") == "",
+        "short_lines": (F.col("value") != "") & (fields < FIELD_COUNT),
+        "kept_lines": fields >= FIELD_COUNT,
+        "long_lines": fields > FIELD_COUNT,
+    }
+    return texts.groupBy("file_name").agg(
+        F.sum("n").alias("lines"),
+        *[F.sum(F.when(shape, F.col("n")).otherwise(0)).alias(name) for name, shape in shapes.items()],
+        F.sum(F.col("n") - 1).alias("repeated_lines"),
     )
-    per_hash = shaped.groupBy("file_name", "_h").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.count_if(F.col(f)).alias(f) for f in ["_empty", "_short", "_kept", "_long"]],
-    )
-    repeated = bounded_broadcast(per_hash.where(F.col("_copies") > 1).select("file_name", "_h"))
-    candidate_texts = (
-        shaped.join(repeated, ["file_name", "_h"], "left_semi")
-        .groupBy("file_name", "value").agg(F.lit(1).alias("_one"))
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("_candidate_texts"))
-    )
-    per_file = per_hash.groupBy("file_name").agg(
-        F.sum("_copies").alias("lines"),
-        F.sum("_empty").alias("empty_lines"),
-        F.sum("_short").alias("short_lines"),
-        F.sum("_kept").alias("kept_lines"),
-        F.sum("_long").alias("long_lines"),
-        F.count_if(F.col("_copies") == 1).alias("_unique_texts"),
-    )
-    distinct_texts = F.col("_unique_texts") + F.coalesce(F.col("_candidate_texts"), F.lit(0))
-    return per_file.join(candidate_texts, "file_name", "left").select(
-        "file_name",
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["lines", "empty_lines", "short_lines", "kept_lines", "long_lines"]],
-        (F.col("lines") - distinct_texts).cast("bigint").alias("repeated_lines"),
-    )
-
-
-def row_fingerprint(columns: list[str], types: dict[str, str]):
-    """A 64-bit hash of whole rows, equal for equal rows.
-
-    Equal means equal in every column with NULL equal to NULL and NaN equal to
-    NaN (and -0.0 equal to 0.0), the notion of equality of grouping.  NULL
-    positions enter as bit masks, so NULLs in different columns differ.  Rows
-    with equal hashes are only candidates: callers compare them exactly, so a
-    collision can never merge different rows.
-    """
-    def canonical(c: str):
-        if types[c] in ("double", "float"):
-            col = F.col(c)
-            return F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
-        return F.col(c)
-
-    masks = []
-    for start in range(0, len(columns), 62):
-        bits = [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
-                for i, c in enumerate(columns[start:start + 62])]
-        total = bits[0]
-        for b in bits[1:]:
-            total = total + b
-        masks.append(total.cast("bigint"))
-    return F.xxhash64(*masks, *[canonical(c) for c in columns]).alias("_h")
-
-
-def _fingerprints(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows with fingerprints, fingerprints that occur more than once).
-
-    Only fingerprints are shuffled to find the repeated ones; that set is
-    broadcast when small enough, so rows that occur once never move.
-    """
-    printed = log.select(*LOG_COLUMNS, row_fingerprint(LOG_COLUMNS, dict(log.dtypes)))
-    repeated = (
-        printed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    )
-    return printed, bounded_broadcast(repeated)
 
 
 def duplicate_event_rows(log: DataFrame) -> DataFrame:
     """Rows whose 85 values all repeat, once each with their number of copies.
 
     Grouping compares NULL with NULL and NaN with NaN as equal, which is the
-    notion of a re-sent event.  Fingerprints find the candidates first, so the
-    exact grouping on all columns only sees rows that may repeat.
+    notion of a re-sent event.
     """
-    printed, repeated = _fingerprints(log)
-    candidates = printed.join(repeated, "_h", "left_semi")
-    return (
-        candidates.groupBy(*LOG_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    return log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
-    """The log without exact repeated rows; rows differing anywhere all stay.
-
-    Rows with a unique fingerprint cannot have a copy and pass through without
-    a shuffle; only the candidate rows are grouped.
-    """
-    printed, repeated = _fingerprints(log)
-    singles = printed.join(repeated, "_h", "left_anti").select(*LOG_COLUMNS)
-    candidates = printed.join(repeated, "_h", "left_semi").select(*LOG_COLUMNS)
-    return singles.unionByName(candidates.distinct())
-
-
-RESEND_MARK = "-resend"
+    """The log without exact repeated rows; rows differing anywhere all stay."""
+    return log.select(*LOG_COLUMNS).distinct()
 
 
 def original_file_name(file_name: str = "file_name"):
@@ -139,8 +60,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     The delay is the landing-time difference in whole seconds, rounded down.
 
     Only the lines of re-sent files and of their originals are compared, by a
-    join on (original name, line_no); the list of re-sent names is tiny next to
-    the lines, so the restriction is a broadcast semi-join.  `differing_lines`
+    join on (original name, line_no); the list of re-sent names is broadcast
+    when its size allows.  `differing_lines`
     counts positions whose text differs or that exist in only one file, and is
     NULL when the original never arrived.
     """
@@ -156,11 +77,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.col("mtime").alias("original_mtime"),
     )
     names = resends.select("file_name", "original_name")
-    copy = lines.join(F.broadcast(names), "file_name").select(
+    copy = lines.join(bounded_broadcast(names), "file_name").select(
         "original_name", "line_no", F.col("value").alias("copy_value")
     )
     first = lines.join(
-        F.broadcast(names.select(F.col("original_name").alias("file_name")).distinct()), "file_name"
+        bounded_broadcast(names.select(F.col("original_name").alias("file_name")).distinct()), "file_name"
     ).select(F.col("file_name").alias("original_name"), "line_no", F.col("value").alias("first_value"))
     differing = (
         copy.join(first, ["original_name", "line_no"], "full")
@@ -184,30 +105,18 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with re-deliveries removed: one line per (original file, exact text).
 
     A re-sent file folds into its original, and a line repeated inside a file
-    counts once; lines with different text all stay.  Lines whose (original,
-    text) hash occurs once pass through without a shuffle; only the others
-    are grouped by their exact text, keeping the smallest (file_name, line_no).
+    counts once; lines with different text all stay.  Of equal lines the one
+    with the smallest (file_name, line_no) is kept.
     """
-    keyed = lines.withColumn("original_name", original_file_name()).withColumn(
-        "_h", F.xxhash64("original_name", "value")
-    )
-    repeated = bounded_broadcast(
-        keyed.groupBy("original_name", "_h").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).select("original_name", "_h")
-    )
-    singles = keyed.join(repeated, ["original_name", "_h"], "left_anti").select(
-        "original_name", "value", "file_name", "line_no"
-    )
-    grouped = (
-        keyed.join(repeated, ["original_name", "_h"], "left_semi")
+    return (
+        lines.withColumn("original_name", original_file_name())
         .groupBy("original_name", "value")
         .agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
         .select("original_name", "value", "_first.file_name", "_first.line_no")
     )
-    return singles.unionByName(grouped)
 
 
-_EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def event_time_utc(requestdate: str = "requestdate") -> Column:

@@ -1,8 +1,8 @@
 """Report jobs over a data folder.
 
 Each function takes a SparkSession and the folder holding the tables (see
-:mod:`bidlake.plans.tables`) and returns the report as a lazy DataFrame; writing
-or printing it is up to the caller (see :mod:`bidlake.cli`).  Reports named
+:mod:`bidlake.plans.tables`) and returns the report as a DataFrame.  Export jobs
+also write it, to `dst` or a new folder below the shared work folder.  Reports named
 after raw lines parse `log_lines` on the fly; the others read the typed
 `bid_log`.  Row-level jobs that deliver whole log rows return the columns a
 analyst looks at first; their operators return all 85 columns.
@@ -19,10 +19,13 @@ from bidlake.plans.ingest import ingest_until_done, read_ingested_log
 from bidlake.plans.sql import APP_SPEND_SQL, sql_over_views
 from bidlake.plans.storage import fresh_work_path
 from bidlake.schema import EVENT_PREVIEW_COLUMNS
+from bidlake.sinks import writers
 from bidlake.sources.app_dict import DICT_LAST_WINS_SQL, PARSE_APP_DICT_SQL
 from bidlake.sources.app_dict import dict_last_wins as _last_wins
 from bidlake.sources.raw_log import PARSED_LOG_SQL, parse_log_lines, parsed_log_sql
 
+APP_FUNNEL_METRICS = ["raw_requests", "valid_requests", "ad_requests"]
+
 
 # Metric reports over the typed log.
 
@@ -98,8 +101,11 @@ def raw_requests_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.geo_raw_requests(tables.parsed_log(spark, data_dir))
 
 
-def city_count_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.geo_count(tables.parsed_log(spark, data_dir))
+def city_count_text_export(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Write raw lines per place as TAB-separated text to a new folder and return the counts."""
+    counts = geo.geo_count(tables.parsed_log(spark, data_dir))
+    writers.write_tsv(counts, dst or fresh_work_path(spark, "city_counts_text"))
+    return counts
 
 
 def province_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +114,22 @@ def province_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Places.
 
-def city_count_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.geo_count(tables.bid_log(spark, data_dir))
+def city_count_json_export(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Write events per place as JSON lines to a new folder and return the counts."""
+    counts = geo.geo_count(tables.bid_log(spark, data_dir))
+    writers.write_json_partitioned(counts, dst or fresh_work_path(spark, "city_counts_json"))
+    return counts
 
 
-def city_count_db_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.geo_count(tables.bid_log(spark, data_dir))
+def city_count_db_export(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "city_counts",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Events per place; replaces a database table with them when a JDBC address is given."""
+    counts = geo.geo_count(tables.bid_log(spark, data_dir))
+    if url:
+        writers.write_jdbc(counts, url, table, properties)
+    return counts
 
 
 def geo_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +203,18 @@ def geo_app_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.geo_app_summary(tables.bid_log(spark, data_dir), tables.app_dict_entries(spark, data_dir))
 
 
-def app_funnel_dictionary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.app_funnel_dictionary(
+def app_funnel_dictionary_report(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    report = apps.app_funnel_dictionary(
         tables.parsed_log(spark, data_dir), tables.app_dictionary(spark, data_dir)
     )
+    writers.write_report_text(report, dst or fresh_work_path(spark, "app_funnel_dictionary"), "appname", APP_FUNNEL_METRICS)
+    return report
 
 
-def app_funnel_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.app_funnel_store(tables.parsed_log(spark, data_dir), tables.app_store(spark, data_dir))
+def app_funnel_store_report(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    report = apps.app_funnel_store(tables.parsed_log(spark, data_dir), tables.app_store(spark, data_dir))
+    writers.write_report_text(report, dst or fresh_work_path(spark, "app_funnel_store"), "appname", APP_FUNNEL_METRICS)
+    return report
 
 
 def app_request_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,9 +340,9 @@ def ingest_log_to_parquet(spark: SparkSession, data_dir: str, dst: str | None =
 
 
 def incremental_log_ingest(
-    spark: SparkSession, data_dir: str, table_root: str | None = None, files_per_run: int = 50
+    spark: SparkSession, data_dir: str, table_root: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
-    """Ingest every delivered file into the typed log table, in runs of `files_per_run`."""
+    """Ingest every delivered file into the typed log table, in one run or in runs of `files_per_run`."""
     root = table_root or fresh_work_path(spark, "ingested_log")
     ingest_until_done(tables.log_lines(spark, data_dir), root, files_per_run)
     return read_ingested_log(spark, root).select("file_name", "line_no", *EVENT_PREVIEW_COLUMNS)

@@ -45,6 +45,21 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern with wildcards."""
+    fs, hpath = _fs(spark, pattern)
+    return [str(status.getPath()) for status in fs.globStatus(hpath) or []]
+
+
+def named_once(spark: SparkSession, folder: str) -> str:
+    """The random name kept in `folder`, made up at the first call."""
+    names = sorted(list_children(spark, folder))
+    if not names:
+        names = [uuid.uuid4().hex]
+        _touch(spark, f"{folder}/{names[0]}")
+    return names[0]
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, where jobs keep work tables.
 

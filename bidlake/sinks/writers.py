@@ -11,37 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlake.plans.storage import commit_version, latest_snapshot, next_version_path
-
 GEO = ["provincename", "cityname"]
 
 
-def write_json_partitioned(df: DataFrame, dst: str, by: list[str] = GEO) -> str:
-    """Publish the report as JSON lines under key=value folders, replacing the previous one.
+def write_json_partitioned(df: DataFrame, dst: str, by: list[str] = GEO) -> None:
+    """Write JSON lines under key=value folders; fails if `dst` exists.
 
-    Each export is a new complete version `dst/v=<n>/<key>=.../` that becomes
-    current when its commit marker is written; nothing is deleted, so readers
-    of the previous version are never disturbed and always see a whole export.
-    An empty key is stored as Hive's default partition and reads back as NULL.
-    Returns the version folder.
+    Folder names cannot tell an empty key from a missing one, so every line also
+    holds its exact keys in `key`.
     """
-    spark = df.sparkSession
-    path = next_version_path(spark, dst)
-    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).json(path)
-    return commit_version(spark, path)
+    keyed = df.withColumn("key", F.struct(*by))
+    keyed.repartition(*by).write.mode("errorifexists").partitionBy(*by).json(dst)
 
 
 def read_json_partitioned(
     spark: SparkSession, dst: str, value_schema: T.StructType, by: list[str] = GEO
 ) -> DataFrame:
-    """Read the current JSON export back with an explicit schema."""
-    path = latest_snapshot(spark, dst)
-    if path is None:
-        raise FileNotFoundError(f"no complete export under {dst}")
-    schema = T.StructType(
-        [T.StructField(k, T.StringType()) for k in by] + list(value_schema.fields)
-    )
-    return spark.read.schema(schema).json(path)
+    """Read a JSON export back with an explicit schema and its exact keys."""
+    keys = T.StructType([T.StructField(k, T.StringType()) for k in by])
+    schema = T.StructType([T.StructField("key", keys), *value_schema.fields])
+    return spark.read.schema(schema).json(dst).select("key.*", *value_schema.fieldNames())
 
 
 def write_jdbc(

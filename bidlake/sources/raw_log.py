@@ -12,6 +12,9 @@ report that reads two fields computes only those two conversions.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +87,13 @@ def typed_log(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     `keep` lists input columns to carry along (for example file_name, line_no).
     """
-    typed = [_typed_field(i, kind).alias(name) for i, (name, kind) in enumerate(LOG_FIELDS)]
-    return records.select(*(keep or []), *typed)
+    return records.select(*(keep or []), *_typed_fields(SparkContext._gateway))
+
+
+@functools.cache
+def _typed_fields(gateway) -> list[Column]:
+    """The 85 expressions, built once for each JVM as that takes longer than many reports."""
+    return [_typed_field(i, kind).alias(name) for i, (name, kind) in enumerate(LOG_FIELDS)]
 
 
 def parse_log_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -101,11 +109,6 @@ def read_typed_log(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def log_columns(df: DataFrame) -> DataFrame:
-    """The 85 log columns of a wider frame, in layout order."""
-    return df.select(*LOG_COLUMNS)
-
-
 # Equivalent SQL (DuckDB) for the parsed log, used to test the conversion: the
 # same split and number rules written as SQL over the `log_lines` table.
 def _duck_int(text: str) -> str:

@@ -31,8 +31,10 @@ from bidlake.operators.apps import filter_app_identified
 from bidlake.operators.joins import bounded_broadcast
 from bidlake.operators.kpi import GEO, finish_kpi
 from bidlake.operators.quality import event_time_utc
-from bidlake.plans.ingest import LINE_KEY, committed_batches
-from bidlake.plans.storage import qualified_path, write_snapshot
+from bidlake.plans.ingest import LINE_KEY, ingested_files
+from bidlake.plans.storage import (
+    latest_snapshot, matching_paths, named_once, qualified_path, read_snapshot, write_snapshot,
+)
 from bidlake.schema import LOG_COLUMNS, UNKNOWN
 from bidlake.sources.raw_log import PARSED_LOG_SQL, parse_log_lines
 from bidlake.sources.text_lines import number_lines, relative_name, with_block_metadata
@@ -140,14 +142,16 @@ def start_app_funnel(
 ) -> StreamingQuery:
     """Request funnel per app name, blank names filled from a fixed dictionary.
 
-    `dictionary` holds one name per id.  It is checkpointed once when the job
-    starts, so the whole run sees the same names however its source changes,
-    and is joined to each micro-batch's lines (broadcast after a size check),
+    `dictionary` holds one name per id.  It is saved beside the checkpoint at the
+    first start and read from there at every later one, so the stream keeps the
+    same names however the source changes, and is joined to each micro-batch's lines (broadcast after a size check),
     unknown ids giving '未知'.
     """
     parsed = filter_app_identified(_parsed_stream(spark, landing, max_files))
-    fixed = dictionary.select("appid", F.col("appname").alias("_dict_name")).checkpoint(eager=True)
-    lookup = bounded_broadcast(fixed)
+    saved = f"{checkpoint}/dictionary"
+    if latest_snapshot(spark, saved) is None:
+        write_snapshot(dictionary.select("appid", F.col("appname").alias("_dict_name")), saved)
+    lookup = bounded_broadcast(read_snapshot(spark, saved))
     name = F.when(F.col("appname") == "", F.coalesce("_dict_name", F.lit(UNKNOWN))).otherwise(
         F.col("appname")
     )
@@ -157,10 +161,14 @@ def start_app_funnel(
     return _start(funnel, "complete", checkpoint, _publish_each_batch(report_root), available_now)
 
 
-def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str, max_files: int):
+def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str, max_files: int, stream: str):
+    # Files that other streams or batch runs had committed when this one started;
+    # its own files are tracked by its checkpoint.
+    taken = ingested_files(spark, table_root).checkpoint(eager=True)
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        prefix = f"{batch_id:020d}-"
-        if any(b.startswith(prefix) for b in committed_batches(spark, table_root)):
+        prefix = f"{stream}-{batch_id:020d}-"
+        if matching_paths(spark, f"{table_root}/manifest/batch={prefix}*/_SUCCESS"):
             return  # a replay of a micro-batch that was already committed
         # Every attempt writes under its own name, so a replay never touches
         # the folders of an attempt that stopped half-way.
@@ -168,10 +176,11 @@ def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str,
         blocks_at_most = max_files + batch.rdd.getNumPartitions()
         numbered = number_lines(batch, blocks_at_most=blocks_at_most).select(
             relative_name("file_path", landing_uri).alias("file_name"), "line_no", "value"
-        )
+        ).join(taken, "file_name", "left_anti")
         typed = parse_log_lines(numbered, keep=LINE_KEY).select(*LINE_KEY, *LOG_COLUMNS)
         typed.write.mode("errorifexists").parquet(f"{table_root}/data/batch={batch_name}")
         files = batch.select(relative_name("file_path", landing_uri).alias("file_name")).distinct()
+        files = files.join(taken, "file_name", "left_anti")
         files.write.mode("errorifexists").parquet(f"{table_root}/manifest/batch={batch_name}")
     return append
 
@@ -184,10 +193,14 @@ def start_log_ingest(
 
     Lines are numbered within their file, parsed with the fixed 85-field
     layout and appended as one batch folder per micro-batch; read the table
-    with :func:`bidlake.plans.ingest.read_ingested_log`.
+    with :func:`bidlake.plans.ingest.read_ingested_log`.  Several streams can fill
+    one table: batches carry the name that a stream gets with its checkpoint,
+    and files that the table already holds at the start are left out, by their
+    path below the landing folder.
     """
+    name = named_once(spark, f"{checkpoint}/stream-name")
     lines = landed_lines(spark, landing, max_files)
-    sink = _append_typed_batch(spark, qualified_path(spark, landing), table_root, max_files)
+    sink = _append_typed_batch(spark, qualified_path(spark, landing), table_root, max_files, name)
     return _start(lines, "append", checkpoint, sink, available_now)
 
 

@@ -21,17 +21,15 @@ def counts(spark):
     )
 
 
-def test_json_export_replaces_the_previous_export(spark, counts, scratch):
+def test_json_export_tells_empty_from_missing_names(spark, counts, scratch):
     dst = os.path.join(scratch, "json")
-    old = spark.createDataFrame([("OLD", "X", 9)], counts.schema)
-    first = write_json_partitioned(old, dst)
-    current = write_json_partitioned(counts, dst)
-    assert first != current
-    assert not os.path.exists(os.path.join(current, "provincename=OLD"))
-    assert os.path.isdir(os.path.join(current, "provincename=P1", "cityname=C1"))
+    rows = counts.unionByName(spark.createDataFrame([("P2", None, 7)], counts.schema))
+    write_json_partitioned(rows, dst)
+    assert os.path.isdir(os.path.join(dst, "provincename=P1", "cityname=C1"))
     back = read_json_partitioned(spark, dst, T.StructType([T.StructField("pcsum", T.LongType())]))
-    got = sorted((r.provincename, r.cityname or "", r.pcsum) for r in back.collect())
-    assert got == sorted(tuple(r) for r in counts.collect())
+    assert set(map(tuple, back.collect())) == set(map(tuple, rows.collect()))
+    with pytest.raises(Exception):
+        write_json_partitioned(rows, dst)
 
 
 def test_tsv_export_and_refusal_to_overwrite(spark, counts, scratch):

@@ -111,3 +111,29 @@ def test_watermarked_hours_close_and_drop_later_lines(spark, scratch):
         ("2026-05-04 13", "Q", "C3", 1),
     ])
 
+
+
+def test_two_ingest_streams_fill_one_table(spark, scratch):
+    out, names, written = os.path.join(scratch, "out"), sorted(FILES), []
+    for number, part in enumerate((names[:2], names[2:])):
+        landing = os.path.join(scratch, f"landing{number}")
+        written += _land(landing, part)
+        _run(lambda l, c, o: jobs.start_log_ingest(spark, l, c, o, max_files=1, available_now=True),
+             landing, os.path.join(scratch, f"ck{number}"), out)
+    # A new checkpoint over files that the table already holds adds nothing.
+    _run(lambda l, c, o: jobs.start_log_ingest(spark, l, c, o, max_files=1, available_now=True),
+         os.path.join(scratch, "landing0"), os.path.join(scratch, "ck2"), out)
+    table = read_ingested_log(spark, out)
+    expected = parse_log_lines(_lines_df(spark, written), keep=["file_name", "line_no"]).select(*table.columns)
+    assert table.count() == 7 and table.exceptAll(expected).count() == 0
+
+
+def test_app_funnel_stream_keeps_its_dictionary_over_a_restart(spark, scratch):
+    names = iter(["OLD", "NEW"])
+
+    def start(landing, checkpoint, out):
+        dictionary = dict_last_wins(parse_app_dict(make_dict_lines(spark, [f"a0:{next(names)}", "a1:One"])))
+        return jobs.start_app_funnel(spark, landing, checkpoint, out, dictionary, max_files=1, available_now=True)
+
+    _, out = _two_phases(spark, scratch, start)
+    assert {r.appname for r in read_snapshot(spark, out).collect()} == {"OLD", "One"}
