@@ -42,23 +42,22 @@ _SPECIAL_WORD_ANY_CASE = r"\A[\x00-\x20]*[+-]?(?i:nan|inf|infinity)[\x00-\x20]*\
 _SPECIAL_WORD_EXACT = r"\A[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*\z"
 
 
-def lenient_int(text: Column) -> Column:
-    """Parse an int field; anything that is not a plain 32-bit integer gives 0.
+def parse_int(text: Column) -> Column:
+    """The value of an int field, or NULL when it is not a plain 32-bit integer.
 
     ASCII digits take one pattern test and a cast; only text made of other
     decimal digits is translated to ASCII first (supplementary-plane digits
     are left untranslated and so rejected, as the JVM parser does).
     """
     translated = F.translate(text, UNICODE_DIGITS, ASCII_DIGITS)
-    parsed = (
+    return (
         F.when(text.rlike(_ASCII_INT_PATTERN), text.try_cast("int"))
         .when(text.rlike(_ANY_DIGITS_INT_PATTERN), translated.try_cast("int"))
     )
-    return F.coalesce(parsed, F.lit(0))
 
 
-def lenient_double(text: Column) -> Column:
-    """Parse a double field; anything that is not a Java floating literal gives 0.0.
+def parse_double(text: Column) -> Column:
+    """The value of a double field, or NULL when it is not a Java floating literal.
 
     The cast does the work; the spelling of NaN and Infinity is only checked
     when the cast produced one of them.
@@ -66,4 +65,14 @@ def lenient_double(text: Column) -> Column:
     value = text.try_cast("double")
     special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
     misspelt = text.rlike(_SPECIAL_WORD_ANY_CASE) & ~text.rlike(_SPECIAL_WORD_EXACT)
-    return F.when(special & misspelt, F.lit(0.0)).otherwise(F.coalesce(value, F.lit(0.0)))
+    return F.when(special & misspelt, F.lit(None)).otherwise(value)
+
+
+def lenient_int(text: Column) -> Column:
+    """Parse an int field; anything that is not a plain 32-bit integer gives 0."""
+    return F.coalesce(parse_int(text), F.lit(0))
+
+
+def lenient_double(text: Column) -> Column:
+    """Parse a double field; anything that is not a Java floating literal gives 0.0."""
+    return F.coalesce(parse_double(text), F.lit(0.0))

@@ -24,9 +24,14 @@ def _non_empty(c: str) -> Column:
     return F.nullif(F.col(c), F.lit(""))
 
 
+def known_user() -> Column:
+    """The event's user key, or NULL when it carries no device id."""
+    return F.coalesce(*[_non_empty(c) for c in USER_KEY_COLUMNS])
+
+
 def user_key() -> Column:
     """The event's user key, or '未知' when it carries no device id."""
-    return F.coalesce(*[_non_empty(c) for c in USER_KEY_COLUMNS], F.lit(UNKNOWN))
+    return F.coalesce(known_user(), F.lit(UNKNOWN))
 
 
 def user_key_source() -> Column:

@@ -35,6 +35,10 @@ from bidlake.schema import DEVICE_ID_COLUMNS
 # broadcast instead of shuffle, so a hub id never lands whole in one task.
 HOT_KEY_ROWS = 5_000_000
 
+# A device has at most five ids, so an id beside more than this many others is
+# a placeholder that many devices send.
+MAX_PERSONAL_NEIGHBOURS = 10
+
 
 def row_device_ids(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per event: `_ids`, its distinct non-empty device ids, and `_root`, the smallest."""
@@ -45,6 +49,13 @@ def row_device_ids(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return log.select(*(keep or []), ids.alias("_ids")).withColumn("_root", F.array_min("_ids"))
 
 
+def _numbered(ids: DataFrame) -> DataFrame:
+    """The ids with a `node` number in id order, checkpointed so that every reader sees the same."""
+    return ids.orderBy("device_id").select(
+        F.monotonically_increasing_id().alias("node"), *ids.columns
+    ).checkpoint(eager=True)
+
+
 def device_edges(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) over numbered ids.
 
@@ -54,12 +65,7 @@ def device_edges(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> tuple[DataFra
     round and the final mapping see the same numbers.
     """
     rows = row_device_ids(log).where(F.size("_ids") > 1)
-    ids = row_device_ids(log).select(F.explode("_ids").alias("device_id")).distinct()
-    nodes = (
-        ids.orderBy("device_id")
-        .select(F.monotonically_increasing_id().alias("node"), "device_id")
-        .checkpoint(eager=True)
-    )
+    nodes = _numbered(row_device_ids(log).select(F.explode("_ids").alias("device_id")).distinct())
     star = rows.select(F.explode("_ids").alias("_id"), "_root").where(F.col("_id") != F.col("_root")).distinct()
     by_id = nodes.select(F.col("device_id").alias("_id"), F.col("node").alias("src"))
     # A placeholder id may be the smallest id of very many events.
@@ -138,6 +144,11 @@ def connected_components(
 def device_identity_graph(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> DataFrame:
     """(device_id, group_id, group_size) for every device id in the log."""
     nodes, edges = device_edges(log, hot_above)
+    return _named_groups(nodes, edges, hot_above)
+
+
+def _named_groups(nodes: DataFrame, edges: DataFrame, hot_above: int) -> DataFrame:
+    """(device_id, group_id, group_size) of numbered nodes, groups named by their smallest id."""
     groups = connected_components(nodes, edges, hot_above=hot_above)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     names = nodes.select(F.col("node").alias("group_id"), F.col("device_id").alias("_group_name"))
@@ -148,6 +159,43 @@ def device_identity_graph(log: DataFrame, hot_above: int = HOT_KEY_ROWS) -> Data
     )
 
 
+def person_identity_groups(
+    log: DataFrame, max_neighbours: int = MAX_PERSONAL_NEIGHBOURS, hot_above: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Identity groups that placeholder ids do not hold together.
+
+    An id seen beside more than `max_neighbours` other ids belongs to many
+    devices.  Such ids are reported as shared, without a group, and the groups
+    are the components that the links between all other ids form.
+
+    An event has at most five ids, so its pairs are few.  A link is kept when
+    it is found from both of its ends after the shared ids have gone, which
+    needs one join with the neighbour counts and no list per id.
+    """
+    ids = row_device_ids(log).select("_ids").distinct()
+    one = ids.select(F.explode("_ids").alias("device_id"), "_ids")
+    pairs = one.select("device_id", F.explode("_ids").alias("other")).distinct()
+    counted = pairs.groupBy("device_id").agg((F.count(F.lit(1)) - 1).alias("neighbours"))
+    nodes = _numbered(counted.withColumn("shared", F.col("neighbours") > max_neighbours))
+
+    ends = nodes.select("device_id", "shared", F.col("neighbours").alias("_w"))
+    links = join_splitting_hot_keys(
+        pairs.where(F.col("device_id") != F.col("other")), ends, "device_id", "_w", hot_above
+    ).where(~F.col("shared"))
+    kept = (
+        links.groupBy(F.least("device_id", "other").alias("a"), F.greatest("device_id", "other").alias("b"))
+        .agg(F.count(F.lit(1)).alias("found")).where(F.col("found") == 2)
+    )
+    personal = nodes.where(~F.col("shared"))
+    edges = kept.join(personal.select(F.col("device_id").alias("a"), F.col("node").alias("src")), "a").join(
+        personal.select(F.col("device_id").alias("b"), F.col("node").alias("dst")), "b"
+    )
+    groups = _named_groups(personal.select("node", "device_id"), _symmetric(edges.select("src", "dst")), hot_above)
+    return nodes.join(groups, "device_id", "left").select(
+        "device_id", "neighbours", "shared", "group_id", "group_size"
+    )
+
+
 def unified_user_tags(log: DataFrame, groups: DataFrame) -> DataFrame:
     """Four-family tag counts per identity group.
 

@@ -119,12 +119,12 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
 _EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
-def event_time_utc(requestdate: str = "requestdate") -> Column:
+def event_time_utc(requestdate: str | Column = "requestdate") -> Column:
     """The request time 'yyyy-MM-dd HH:mm:ss' read as UTC; NULL when malformed.
 
     The time zone is explicit, so the result does not depend on the session.
     """
-    text = F.col(requestdate)
+    text = F.col(requestdate) if isinstance(requestdate, str) else requestdate
 
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")

@@ -8,11 +8,15 @@ sketches merge across days or batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.functions import metrics as M
 from bidlake.functions import tags as TG
+from bidlake.functions.tags import known_user
+from bidlake.functions.times import event_day, iso_week
+from bidlake.operators.joins import bounded_broadcast
+from bidlake.plans.storage import read_all_snapshots, write_snapshot
 from bidlake.schema import UNKNOWN
 
 GEO = ["provincename", "cityname"]
@@ -88,6 +92,34 @@ def reach_from_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def add_daily_sketches(events: DataFrame, store: str, by: list[str] = GEO) -> str:
+    """Store one user sketch per event day and group of `events`; returns the new version's path.
+
+    Each call adds a version and leaves the earlier ones as they are.  `events`
+    holds whole days: a day that is stored again is read from its newest version.
+    """
+    sketches = events.groupBy(event_day().alias("day"), *by).agg(
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_agg(known_user(), HLL_LG_CONFIG_K).alias("sketch")
+    )
+    return write_snapshot(sketches, store)
+
+
+def weekly_reach(spark: SparkSession, store: str, by: list[str] = GEO) -> DataFrame:
+    """Events and estimated known users per ISO week and group, from the stored sketches alone.
+
+    Events without a valid day count in the week NULL.
+    """
+    stored = read_all_snapshots(spark, store)
+    newest = stored.groupBy(F.col("day").alias("_day")).agg(F.max("v").alias("_v"))
+    current = stored.join(
+        bounded_broadcast(newest), F.col("day").eqNullSafe(F.col("_day")) & (F.col("v") == F.col("_v"))
+    )
+    return current.groupBy(iso_week(F.col("day")).alias("week"), *by).agg(
+        F.sum("events").alias("events"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("users_est"),
+    )
+
+
 def heavy_app_ids(log: DataFrame, share: float = 0.01) -> DataFrame:
     """App ids carrying more than `share` of all events, with their counts.
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlake.operators import apps, geo, identity, kpi, profiles, quality, reach
+from bidlake.operators import apps, audience, geo, identity, kpi, profiles, quality, reach
 from bidlake.plans import tables
 from bidlake.plans.ingest import ingest_log_to_parquet as convert_to_parquet
 from bidlake.plans.ingest import ingest_until_done, read_ingested_log
 from bidlake.plans.sql import APP_SPEND_SQL, sql_over_views
 from bidlake.plans.storage import fresh_work_path
+from bidlake.plans.validation import load_validated
 from bidlake.schema import EVENT_PREVIEW_COLUMNS
 from bidlake.sinks import writers
 from bidlake.sources.app_dict import DICT_LAST_WINS_SQL, PARSE_APP_DICT_SQL
@@ -282,6 +283,25 @@ def city_user_reach_from_daily_sketches(spark: SparkSession, data_dir: str) -> D
     return reach.reach_from_sketches(sketches, geo_keys)
 
 
+def weekly_city_user_reach(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Known users per ISO week and place, archive included, merged from sketches stored per day."""
+    store = store or fresh_work_path(spark, "daily_user_sketches")
+    reach.add_daily_sketches(tables.all_events(spark, data_dir), store)
+    return reach.weekly_reach(spark, store)
+
+
+def user_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.user_retention(tables.all_events(spark, data_dir))
+
+
+def session_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.session_funnel(tables.bid_log(spark, data_dir))
+
+
+def ad_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.ad_frequency(tables.bid_log(spark, data_dir))
+
+
 def approx_top_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.heavy_app_ids(tables.bid_log(spark, data_dir), 0.01)
 
@@ -298,6 +318,10 @@ def device_identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.device_identity_graph(tables.bid_log(spark, data_dir))
 
 
+def person_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.person_identity_groups(tables.bid_log(spark, data_dir))
+
+
 def unified_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.bid_log(spark, data_dir)
     return identity.unified_user_tags(log, identity.device_identity_graph(log))
@@ -339,6 +363,12 @@ def ingest_log_to_parquet(spark: SparkSession, data_dir: str, dst: str | None =
     return spark.read.parquet(target).select(*EVENT_PREVIEW_COLUMNS)
 
 
+def validated_log_load(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Load each undamaged event once, set damaged lines aside, and return every line's outcome."""
+    outcomes = load_validated(tables.log_lines(spark, data_dir), dst or fresh_work_path(spark, "validated_log"))
+    return outcomes.select("file_name", "line_no", "outcome", "bad_fields")
+
+
 def incremental_log_ingest(
     spark: SparkSession, data_dir: str, table_root: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:

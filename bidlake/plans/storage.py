@@ -133,6 +133,13 @@ def read_snapshot(spark: SparkSession, root: str, part: str = "data") -> DataFra
     return spark.read.parquet(f"{path}/{part}") if path else None
 
 
+def read_all_snapshots(spark: SparkSession, root: str, part: str = "data") -> DataFrame:
+    """A part of every complete version, with the version number in column `v`."""
+    root = root.rstrip("/")
+    complete = [v for v in _versions(spark, root) if path_exists(spark, f"{root}/v={v}/{COMMIT_MARKER}")]
+    return spark.read.option("basePath", root).parquet(*[f"{root}/v={v}/{part}" for v in complete])
+
+
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write `df` as the single part of the next version under `root`."""
     return write_snapshot_parts(df.sparkSession, root, {"data": df})

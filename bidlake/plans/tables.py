@@ -4,6 +4,7 @@
 * log_lines      - raw lines as delivered: file_name, file_mtime, line_no, value
 * app_dict_lines - raw app dictionary lines: line_no, value
 * app_store      - the app name store: appid, appname
+* log_archive    - time, place and device ids of the events before bid_log
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ def bid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_log(spark, table_path(data_dir, "bid_log"))
 
 
+def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time, place and device ids of every event, archived or in the typed log."""
+    archive = spark.read.parquet(table_path(data_dir, "log_archive")).drop("row_id")
+    return bid_log(spark, data_dir).select(*archive.columns).unionByName(archive)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_lines(spark, table_path(data_dir, "log_lines"))
 

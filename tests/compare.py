@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["bid_log", "log_lines", "app_dict_lines", "app_store"]
+TABLES = ["bid_log", "log_lines", "app_dict_lines", "app_store", "log_archive"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck_rows, multiset_diff, spark_rows
-from bidlake.operators import apps, geo, kpi, profiles, quality, reach
+from bidlake.operators import apps, audience, geo, kpi, profiles, quality, reach
 from bidlake.plans import reports as R
 from bidlake.sources import app_dict, raw_log
 
@@ -67,6 +67,9 @@ CASES = {
     "resent_files": (R.resent_files, quality.RESENT_FILES_SQL),
     "deduplicated_city_kpi_report": (R.deduplicated_city_kpi_report, R.DEDUPLICATED_CITY_KPI_REPORT_SQL),
     "app_name_drift": (R.app_name_drift, apps.APP_NAME_DRIFT_SQL),
+    "user_retention_report": (R.user_retention_report, audience.USER_RETENTION_SQL),
+    "session_funnel_report": (R.session_funnel_report, audience.SESSION_FUNNEL_SQL),
+    "ad_frequency_report": (R.ad_frequency_report, audience.AD_FREQUENCY_SQL),
 }
 
 
