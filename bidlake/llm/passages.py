@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from bidlake.llm.linking import grouped, links_in_buckets
 from bidlake.llm.text import SPACED, WORD_BASE, mixed_bits, ngrams, range_hashes, winnowed, words
+from bidlake.operators.joins import join_splitting_hot_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,6 +36,8 @@ LEAST_WORDS = 25
 BANDS, BAND_VALUES = 6, 3
 BLOCK_ROWS = 1_024
 BROADCAST_BUCKETS = 1_000_000
+# The copies of a passage found more often than this are not gathered in one task.
+HOT_COPIES = 100_000
 
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, BANDS * BAND_VALUES, np.uint64) | np.uint64(1)
 
@@ -177,16 +180,25 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     copied, all others what is to be cut.  Null texts, texts below 25 words and
     repeats within one document give no rows; nor do rows without a doc_id.
     """
-    runs = _runs(documents)
-    common = runs.groupBy("run").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    common = common.where("kept_in < last").select("run", "kept_in")
-    exact = runs.join(common, "run").select("doc_id", "start", "stop", "kept_in")
+    runs = _runs(documents).checkpoint(eager=True)
+    common = runs.groupBy("run").agg(
+        F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")
+    )
+    common = common.where("kept_in < last").drop("last")
+    exact = join_splitting_hot_keys(runs, common, "run", "copies", HOT_COPIES)
 
     paragraphs = _paragraphs(documents).checkpoint(eager=True)
-    clusters = _clusters(paragraphs, documents)
-    in_cluster = paragraphs.select("doc_id", "start", "stop", "node").join(clusters, "node")
-    kept = in_cluster.groupBy("group_id").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    similar = in_cluster.join(kept.where("kept_in < last"), "group_id").select("doc_id", "start", "stop", "kept_in")
+    # Equal paragraphs are counted first, so a cluster has one row for each different text.
+    texts = paragraphs.groupBy("node").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")
+    ).join(_clusters(paragraphs, documents), "node").checkpoint(eager=True)
+    kept = texts.groupBy("group_id").agg(
+        F.min("first").alias("kept_in"), F.max("last").alias("until"), F.count(F.lit(1)).alias("texts")
+    )
+    kept = kept.where("kept_in < until").drop("until")
+    owners = join_splitting_hot_keys(texts, kept, "group_id", "texts", HOT_COPIES).select("node", "kept_in", "copies")
+    similar = join_splitting_hot_keys(paragraphs, owners, "node", "copies", HOT_COPIES)
+    exact, similar = (found.select("doc_id", "start", "stop", "kept_in") for found in (exact, similar))
     return exact.unionByName(similar)
 
 
@@ -225,11 +237,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     def trimmed(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_without(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    cuts = repeats_by_document(documents).where(F.size("cut") > 0).select(F.col("doc_id").alias("_id"), F.col("cut").alias("_cut"))
-    rows = documents.join(cuts, F.col("doc_id") == F.col("_id"), "left")
-    changed = F.when(F.col("_cut").isNotNull(), trimmed("text", "_cut")).otherwise(F.col("text"))
-    rows = rows.withColumn("text", changed)
-    if "n_chars" in documents.columns:
-        count = F.when(F.col("_cut").isNotNull(), F.length("text").cast(documents.schema["n_chars"].dataType))
-        rows = rows.withColumn("n_chars", count.otherwise(F.col("n_chars")))
-    return rows.select(documents.columns)
+    cuts = repeats_by_document(documents).where(F.size("cut") > 0).select("doc_id", "cut")
+    # Whole rows travel as one column, so no name of theirs can clash.
+    columns = documents.columns
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    rows = rows.join(cuts, F.col("row.doc_id") == F.col("doc_id"), "left")
+    rows = rows.withColumn("left", F.when(F.col("cut").isNotNull(), trimmed("row.text", "cut")))
+    changed = {"text": F.col("left")}
+    if "n_chars" in columns:
+        changed["n_chars"] = F.length("left").cast(documents.schema["n_chars"].dataType)
+    return rows.select(*[
+        F.when(F.col("cut").isNotNull(), changed[c]).otherwise(F.col(f"row.`{c}`")).alias(c) if c in changed
+        else F.col(f"row.`{c}`").alias(c)
+        for c in columns
+    ])

@@ -155,4 +155,4 @@ def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     """
     found = near_duplicates(documents, shingle_words, max_bits)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
