@@ -133,7 +133,6 @@ COUNT_METRICS = [
     "ad_impressions", "ad_clicks", "media_impressions", "media_clicks",
 ]
 SUM_METRICS = ["ad_spend", "ad_cost"]
-METRIC_COLUMNS = COUNT_METRICS + SUM_METRICS
 
 
 def request_validity() -> list[Column]:
@@ -178,11 +177,3 @@ METRICS_SQL = f"""
   sum(CASE WHEN {_WIN} THEN winprice ELSE 0.0 END) / 1000.0 AS ad_spend,
   sum(CASE WHEN {_WIN} THEN adpayment ELSE 0.0 END) / 1000.0 AS ad_cost
 """
-
-METRIC_GROUPS_SQL = {
-    "request_funnel": ["raw_requests", "valid_requests", "ad_requests"],
-    "bidding": ["bids", "wins"],
-    "ad_delivery": ["ad_impressions", "ad_clicks"],
-    "media_delivery": ["media_impressions", "media_clicks"],
-    "spend": ["ad_spend", "ad_cost"],
-}
