@@ -7,9 +7,10 @@ fingerprints differ in at most 3 bits are linked, and linked texts form groups.
 Candidates come from the pigeonring principle.  The bits lie on a ring of m
 segments.  If two fingerprints differ in at most d bits in all, there is a
 segment from which every run of l segments differs in at most l * d / m bits.
-With 7 segments and d = 3 such a run starts with two equal segments, so equal
-pairs of neighbouring segments (18 or 19 bits) are the buckets; longer runs are
-checked against their budgets before the full distance.
+With 7 segments and d = 3 the first two segments of such a run are equal and the
+next two differ in at most one bit, so one of these is equal as well.  Three equal
+segments (27 or 28 bits) therefore make a bucket; longer runs are checked against
+their budgets before the full distance.
 
 Equal fingerprints are one node, so thousands of copies cost one comparison.
 """
@@ -68,9 +69,20 @@ def _segment_masks(segments: int) -> list[int]:
     return [((1 << (b - a)) - 1) << a for a, b in zip(bounds, bounds[1:])]
 
 
-def _equal_run(segments: int, max_bits: int) -> int:
-    """How many segments from the start of a chain have a budget below one bit."""
-    return max(l for l in range(1, segments + 1) if l * max_bits < segments)
+def _bucket_masks(segments: int, max_bits: int) -> list[tuple[int, int]]:
+    """(first segment, bits) of every bucket key: bits that are equal in some chain.
+
+    A chain starts with segments that have no budget.  The ones after them share a
+    budget of one bit, so leaving out each of these in turn finds the equal rest.
+    """
+    masks, lengths = _segment_masks(segments), range(1, segments + 1)
+    equal = max(l for l in lengths if l * max_bits < segments)
+    one_apart = max(l for l in lengths if l * max_bits < 2 * segments)
+    keys = []
+    for start in range(segments):
+        chain = [masks[(start + i) % segments] for i in range(one_apart)]
+        keys += [(start, sum(chain) - left_out) for left_out in chain[equal:] or [0]]
+    return keys
 
 
 def _in_chain(differing: np.ndarray, start: np.ndarray, masks: np.ndarray, max_bits: int) -> np.ndarray:
@@ -128,19 +140,18 @@ def near_duplicates(
     own = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     own = own.checkpoint(eager=True)
     distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint(eager=True)
-    masks, run = _segment_masks(segments), _equal_run(segments, max_bits)
     signed = lambda value: value - (1 << 64) if value >> 63 else value
-    starts = []
-    for i in range(segments):
-        mask = 0
-        for j in range(run):
-            mask |= masks[(i + j) % segments]
-        key = F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(signed(mask))))
-        starts.append(F.struct(F.lit(i).alias("segment"), key.alias("bucket")))
-    members = distinct.select("node", "fingerprint", F.explode(F.array(*starts)).alias("s")).select(
+    keys = [
+        F.struct(
+            F.lit(start).alias("segment"),
+            F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(signed(bits)))).alias("bucket"),
+        )
+        for i, (start, bits) in enumerate(_bucket_masks(segments, max_bits))
+    ]
+    members = distinct.select("node", "fingerprint", F.explode(F.array(*keys)).alias("s")).select(
         "node", "fingerprint", "s.segment", "s.bucket"
     )
-    links = links_in_buckets(members, _comparison(masks, max_bits), block_rows)
+    links = links_in_buckets(members, _comparison(_segment_masks(segments), max_bits), block_rows)
     groups = grouped(links)
     named = distinct.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("group_id", "node").alias("component_id")
