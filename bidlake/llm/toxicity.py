@@ -30,7 +30,10 @@ MAX_TERMS = 4_096
 # Most labelled texts that the machine is fitted to.
 SAMPLE_ROWS = 20_000
 FACTORS = 4
-STEPS = 150
+# Each step learns from so many texts.
+STEPS = 400
+STEP_TEXTS = 500
+RATE = 0.05
 BROADCAST_LABELS = 5_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -80,40 +83,63 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+@dataclass
+class _Part:
+    """Some texts, with one line per (text, term); `order` and `at_term` regroup the lines by term."""
+
+    labels: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+    order: np.ndarray
+    used: np.ndarray
+    at_term: np.ndarray
+
+    @classmethod
+    def of(cls, examples: list[tuple[int, np.ndarray]]) -> _Part:
+        terms = np.concatenate([t for _, t in examples])
+        order = np.argsort(terms, kind="stable").astype(np.int32)
+        used, at_term = np.unique(terms[order], return_index=True)
+        return cls(np.array([y for y, _ in examples], float), terms, np.array([len(t) for _, t in examples]),
+                   order, used, at_term)
+
+    def slopes(self, bias: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """Slopes of the summed log loss: of the bias, and of the weights of the used terms."""
+        at_text, own = np.cumsum(self.lengths) - self.lengths, weights[self.terms]
+        sums = np.add.reduceat(own, at_text)
+        squares = np.add.reduceat((own[:, 1:] ** 2).sum(axis=1), at_text)
+        error = _sigmoid(bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)) - self.labels
+        sums[:, 0] = 1
+        own[:, 0] = 0
+        slope = (np.repeat(sums, self.lengths, axis=0) - own) * np.repeat(error, self.lengths)[:, None]
+        return error.sum(), np.add.reduceat(slope[self.order], self.at_term)
+
+
 def fit(examples: list[tuple[int, np.ndarray]], position: np.ndarray, size: int) -> FactorizationMachine:
-    """Minimise the regularised log loss over (label, terms) examples with Adam."""
+    """Minimise the regularised log loss over (label, terms) examples, in random order, with Adam."""
     rate = np.clip(np.mean([y for y, _ in examples]) if examples else 0.0, 1e-3, 1 - 1e-3)
     bias, weights = float(np.log(rate / (1 - rate))), np.zeros((size, FACTORS + 1))
     told = [(y, t) for y, t in examples if len(t)]
     if not told:
         return FactorizationMachine(position, bias, weights[:, 0], weights[:, 1:])
-    # One line per (text, term), by text; `order` and `at_term` regroup them by term.
-    labels = np.array([y for y, _ in told], float)
-    terms = np.concatenate([t for _, t in told])
-    lengths = np.array([len(t) for _, t in told])
-    at_text, text_of = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(told)), lengths)
-    order = np.argsort(terms, kind="stable")
-    used, at_term = np.unique(terms[order], return_index=True)
+    parts = [_Part.of(told[at : at + STEP_TEXTS]) for at in range(0, len(told), STEP_TEXTS)]
+    used = np.unique(np.concatenate([p.used for p in parts]))
     # Texts without a telling term only hold the bias down.
     untold, untold_toxic = len(examples) - len(told), sum(y for y, t in examples if not len(t))
     weights[used, 1:] = np.random.default_rng(7).normal(0, 0.05, (len(used), FACTORS))
     moments, bias_moments = np.zeros((2, *weights.shape)), np.zeros(2)
+    texts = len(examples) / len(parts)
     for step in range(1, STEPS + 1):
-        own = weights[terms]
-        sums = np.add.reduceat(own, at_text)
-        squares = np.add.reduceat((own[:, 1:] ** 2).sum(axis=1), at_text)
-        error = _sigmoid(bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)) - labels
-        slope = np.concatenate((np.ones((len(terms), 1)), sums[text_of, 1:] - own[:, 1:]), axis=1)
-        slope *= error[text_of, None]
+        part, rate = parts[step % len(parts)], RATE * (1 - (step - 1) / STEPS)
+        error, slope = part.slopes(bias, weights)
         gradient = 1e-4 * weights
-        gradient[used] += np.add.reduceat(slope[order], at_term) / len(examples)
-        bias_gradient = (error.sum() + untold * _sigmoid(bias) - untold_toxic) / len(examples)
-        weights -= _adam(moments, gradient, step)
-        bias -= float(_adam(bias_moments, bias_gradient, step))
+        gradient[part.used] += slope / texts
+        error += (untold * _sigmoid(bias) - untold_toxic) / len(parts)
+        weights -= _adam(moments, gradient, step, rate)
+        bias -= float(_adam(bias_moments, error / texts, step, rate))
     return FactorizationMachine(position, bias, weights[:, 0], weights[:, 1:])
 
 
-def _adam(moments: np.ndarray, gradient, step: int, rate: float = 0.05):
+def _adam(moments: np.ndarray, gradient, step: int, rate: float):
     """The next step down, from running means of the gradient and its square."""
     moments[0] = 0.9 * moments[0] + 0.1 * gradient
     moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
@@ -172,15 +198,17 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     position = np.full(BUCKETS, -1, np.int64)
     position[kept] = np.arange(len(kept))
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
         kept = _Terms(position)
-        return pd.Series([kept.of(t) for t in texts], dtype=object)
+        return pd.Series([np.sort(kept.of(t)).astype(np.int32).tobytes() for t in texts], dtype=object)
 
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", terms("text").alias("terms"))
-    examples = sorted(((r[0], r[1], r[2]) for r in rows.collect()), key=lambda r: r[0])
-    return fit([(label, np.array(own, np.int64)) for _, label, own in examples], position, len(kept))
+    # Rows that share a doc_id count as one example, which keeps the sample bounded.
+    rows = rows.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    examples = [(r["toxic"], np.frombuffer(r["terms"], np.int32)) for r in rows.toLocalIterator()]
+    return fit(examples, position, len(kept))
 
 
 def toxicity(text: Column, machine: FactorizationMachine) -> Column:
