@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 BLOCKS = 10_000
 LEAST_BLOCK_DOCUMENTS = 10
 # Documents numbered by one task at a time.
-GROUP_ROWS = 100_000
+GROUP_ROWS = 10_000
 # Weights are whole shares of this total.
 _SHARES = 1_000_000
 
