@@ -9,9 +9,9 @@ band are compared exactly; those with a similarity of at least 0.8 are linked, a
 linked paragraphs form clusters.
 
 Passages that are the same but fill no line of their own: winnowing picks anchor
-words by content, at least one in every 25 words, and the 25 words from an anchor
-are looked up in all other documents.  Every repeated passage of 50 words holds
-such a run.
+words by content, at least one in every 13 places, and the 25 words from an anchor
+are looked up in all other documents.  Every repeated passage of 50 words holds at
+least two such runs.  Up to 12 words at either end of a passage may stay.
 
 Of each cluster or run the document with the smallest doc_id keeps its copy.
 Words are the lower-cased (A-Z) runs between white space.
@@ -33,6 +33,7 @@ from bidlake.operators.joins import join_splitting_hot_keys
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 25
+ANCHOR_PLACES = 13
 BANDS, BAND_VALUES = 6, 3
 BLOCK_ROWS = 1_024
 BROADCAST_BUCKETS = 1_000_000
@@ -65,7 +66,7 @@ def _runs(documents: DataFrame) -> DataFrame:
                 hashes, starts, ends = words(text, SPACED)
                 if len(hashes) < LEAST_WORDS:
                     continue
-                anchors = winnowed(ngrams(hashes, SHINGLE_WORDS), LEAST_WORDS - SHINGLE_WORDS + 1)
+                anchors = winnowed(ngrams(hashes, SHINGLE_WORDS), ANCHOR_PLACES)
                 anchors = anchors[anchors <= len(hashes) - LEAST_WORDS]
                 own = ngrams(hashes, LEAST_WORDS)[anchors].view(np.int64)
                 parts.append((doc_id, starts[anchors], ends[anchors + LEAST_WORDS - 1], own))
