@@ -6,7 +6,7 @@ Paragraphs that are nearly the same: each line of at least 25 words gets a MinHa
 signature over its 5-word shingles, cut into 6 bands of 3 values.  That finds a pair
 with a Jaccard similarity of 0.8 with a chance of 98.6 %.  Paragraphs that collide in a
 band are compared exactly; those with a similarity of at least 0.8 are linked, and
-linked paragraphs form clusters.
+linked paragraphs form clusters.  Equal paragraphs are one cluster from the start.
 
 Passages that are the same but fill no line of their own: winnowing picks anchor
 words by content, at least one in every 13 places, and the 25 words from an anchor
@@ -192,7 +192,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     # Equal paragraphs are counted first, so a cluster has one row for each different text.
     texts = paragraphs.groupBy("node").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")
-    ).join(_clusters(paragraphs, documents), "node").checkpoint(eager=True)
+    ).join(_clusters(paragraphs, documents), "node", "left")
+    # A text that resembles no other is a cluster of its own copies.
+    texts = texts.where("group_id IS NOT NULL OR first < last").withColumn("group_id", F.coalesce("group_id", "node"))
+    texts = texts.checkpoint(eager=True)
     kept = texts.groupBy("group_id").agg(
         F.min("first").alias("kept_in"), F.max("last").alias("until"), F.count(F.lit(1)).alias("texts")
     )

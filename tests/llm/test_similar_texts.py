@@ -90,3 +90,11 @@ def test_repeated_passages_are_cut_once_and_clean_texts_stay(documents):
     assert [cleaned[i].text for i in (0, 2, 3, 4, 5, 6, 8)] == [texts[i] for i in (0, 2, 3, 4, 5, 6, 8)]
     assert "edited" not in cleaned[7].text and cleaned[7].n_chars == len(cleaned[7].text)
     assert len(cleaned[1].text.split()) < 44 + 30
+
+
+def test_lines_copied_word_for_word_are_cut_whole(documents):
+    lines = [prose(25) for _ in range(8)] + [prose(45)]
+    texts = ["\n".join(f"{prose(6)}\n{line}" for line in lines), *(f"{prose(9)}\n{line}\n{prose(4)}" for line in lines)]
+    cleaned = {r.doc_id: r.text for r in passages.without_repeats(documents(texts)).collect()}
+    assert cleaned[0] == texts[0]
+    assert [len(cleaned[i].split()) for i in range(1, 10)] == [13] * 9
