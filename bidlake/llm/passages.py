@@ -2,11 +2,13 @@
 
 Two searches find them.
 
-Paragraphs that are nearly the same: each line of at least 25 words gets a MinHash
+Paragraphs that are nearly the same: each one of at least 25 words gets a MinHash
 signature over its 5-word shingles, cut into 6 bands of 3 values.  That finds a pair
 with a Jaccard similarity of 0.8 with a chance of 98.6 %.  Paragraphs that collide in a
 band are compared exactly; those with a similarity of at least 0.8 are linked, and
 linked paragraphs form clusters.  Equal paragraphs are one cluster from the start.
+A line of at least 25 words is a paragraph.  So are consecutive lines that are short
+enough to be wrapped text, up to an empty or a longer line.
 
 Passages that are the same but fill no line of their own: winnowing picks anchor
 words by content, at least one in every 13 places, and the 25 words from an anchor
@@ -34,6 +36,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 25
 ANCHOR_PLACES = 13
+# Lines of up to so many bytes count as wrapped, however many words they hold.
+WRAPPED_BYTES = 120
 BANDS, BAND_VALUES = 6, 3
 BLOCK_ROWS = 1_024
 BROADCAST_BUCKETS = 1_000_000
@@ -75,15 +79,22 @@ def _runs(documents: DataFrame) -> DataFrame:
     return _texts(documents).mapInPandas(find, "doc_id long, start int, stop int, run long")
 
 
-def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first byte, end byte, shingle hashes, bounds) of all lines with enough words.
+def _blocks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first byte, end byte, shingle hashes, bounds) of all paragraphs with enough words.
 
-    Line i has the shingles from bounds[i] to bounds[i + 1].
+    Paragraph i has the shingles from bounds[i] to bounds[i + 1].
     """
     hashes, starts, ends = words(text, SPACED)
-    breaks = np.flatnonzero(np.frombuffer(text.encode("utf-8"), np.uint8) == 10)
+    raw = np.frombuffer(text.encode("utf-8"), np.uint8)
+    breaks = np.flatnonzero(raw == 10)
     first = np.concatenate(([0], np.searchsorted(starts, breaks)))
     last = np.append(first[1:], len(starts))
+    size, width = last - first, np.diff(breaks, prepend=-1, append=len(raw)) - 1
+    wrapped = (size > 0) & ((size < LEAST_WORDS) | (width <= WRAPPED_BYTES))
+    edges = np.flatnonzero(np.diff(wrapped, prepend=False, append=False))
+    top, bottom = edges[::2], edges[1::2] - 1
+    joined = top < bottom
+    first, last = np.append(first, first[top[joined]]), np.append(last, last[bottom[joined]])
     long = last - first >= LEAST_WORDS
     first, last = first[long], last[long]
     counts = last - first - SHINGLE_WORDS + 1
@@ -94,12 +105,12 @@ def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _content(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash of all shingles of a line, in order: equal paragraphs share it."""
+    """One hash of all shingles of a paragraph, in order: equal paragraphs share it."""
     return range_hashes(shingles, bounds[:-1], bounds[1:], WORD_BASE).view(np.int64)
 
 
 def _bands(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """(band, line): one hash of the MinHash values of every band and line."""
+    """(band, paragraph): one hash of the MinHash values of every band and paragraph."""
     least = np.minimum.reduceat(shingles * _FACTORS[:, None], bounds[:-1], axis=1).reshape(BANDS, BAND_VALUES, -1)
     key = np.arange(BANDS, dtype=np.uint64)[:, None]
     for value in range(BAND_VALUES):
@@ -115,7 +126,7 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                start, stop, shingles, bounds = _lines(text)
+                start, stop, shingles, bounds = _blocks(text)
                 if len(start):
                     parts.append((doc_id, start, stop, _content(shingles, bounds), *_bands(shingles, bounds)))
             yield _frame(parts, columns)
@@ -131,7 +142,7 @@ def _shingles(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = {}
             for text in batch["text"]:
-                _, _, shingles, bounds = _lines(text)
+                _, _, shingles, bounds = _blocks(text)
                 short = shingles.astype(np.uint32).view(np.int32)
                 if len(short):
                     rows.update(zip(_content(shingles, bounds).tolist(), np.split(short, bounds[1:-1])))

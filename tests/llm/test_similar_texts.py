@@ -98,3 +98,12 @@ def test_lines_copied_word_for_word_are_cut_whole(documents):
     cleaned = {r.doc_id: r.text for r in passages.without_repeats(documents(texts)).collect()}
     assert cleaned[0] == texts[0]
     assert [len(cleaned[i].split()) for i in range(1, 10)] == [13] * 9
+
+
+def test_wrapped_paragraph_with_one_edit_is_cut_whole(documents):
+    paragraph = prose(60).split()
+    edited = [*paragraph[:30], "edited", *paragraph[31:]]
+    wrap = lambda words: "\n".join(" ".join(words[i : i + 12]) for i in range(0, len(words), 12))
+    texts = [f"{prose(9)}\n\n{wrap(paragraph)}\n\n{prose(40)}", f"{prose(30)}\n \n{wrap(edited)}\n\n{prose(7)}"]
+    cleaned = {r.doc_id: r.text for r in passages.without_repeats(documents(texts)).collect()}
+    assert cleaned[0] == texts[0] and len(cleaned[1].split()) == 37
