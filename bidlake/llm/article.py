@@ -6,8 +6,10 @@ element with the largest sum holds the article.  Its parts may be spread over
 neighbours, so on the way up to the body every neighbour that is at least as
 dense as the thinnest element on that way belongs to the article too.
 
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are recognised by element, role or class name and never count.
+Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
+recognised by element, role or class name.  They thin out what is around them, but
+are never part of the article.  A form or a class name may also wrap the whole page;
+such an element is no furniture.
 """
 
 from __future__ import annotations
@@ -21,21 +23,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-IGNORED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg "
-    "canvas dialog audio video".split()
+UNSEEN = frozenset(
+    "head title script style noscript template button select textarea iframe object svg canvas dialog audio video".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-IGNORED_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu menubar form".split())
-# Words that mark a class or id as page furniture, alone or beside - and _.
+FURNITURE_TAGS = frozenset("nav footer aside".split())
+FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu menubar".split())
+COMMENTS = re.compile(r"comments?|disqus", re.IGNORECASE)
+# A class or id is page furniture if it consists of such words and of qualifiers.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscri\w+|sidebar"
-    r"|comments?|disqus|related|share|sharing|social|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|popup"
-    r"|modal|login|signup|pagination|skip-link)(?:$|[\s_-])", re.IGNORECASE,
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscri\w+|sidebar|comments?|disqus"
+    r"|related|share|sharing|social|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|popup|modal|login|signup"
+    r"|pagination|skip", re.IGNORECASE,
 )
+QUALIFIERS = frozenset(
+    "area article articles bar block blog bottom box btn button buttons column container desktop entry fixed form global "
+    "group header icons inner item items left link links list main media mobile module outer overlay page panel post "
+    "posts primary reader right secondary section site slot sticky stories story text title toggle top unit user widget "
+    "widgets wrap wrapper".split()
+)
+# What holds more of a page's text than this is a wrapper.
+WRAPPER_SHARE = 0.75
 # An opening tag ends an open element of these kinds, up to the nearest container.
 _ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -45,19 +56,37 @@ _CONTAINERS = frozenset("body article section main div table ul ol dl blockquote
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "ignored", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = (
+        "tag", "parent", "children", "unseen", "mark", "ignored", "chars", "tags", "link_chars", "link_tags", "density",
+    )
 
-    def __init__(self, tag: str, parent: _Element | None, ignored: bool) -> None:
-        self.tag, self.parent, self.ignored = tag, parent, ignored
+    def __init__(self, tag: str, parent: _Element | None, unseen: bool = False, mark: int = 0) -> None:
+        self.tag, self.parent, self.unseen, self.mark = tag, parent, unseen, mark
+        self.ignored = unseen
         self.children: list[_Element | str] = []
 
 
+# Marks of elements: page furniture, unless it turns out to wrap the article, or in any case.
+LIKELY, SURE = 1, 2
+
+
+def _name_mark(names: str) -> int:
+    """The mark that a class or id attribute gives."""
+    mark = 0
+    for name in names.split():
+        parts = [p for p in re.split(r"[-_]+", name) if p and not p.isdigit()]
+        found = [p for p in parts if FURNITURE.fullmatch(p)]
+        if found and all(p in found or p.lower() in QUALIFIERS for p in parts):
+            mark = max(mark, SURE if any(COMMENTS.fullmatch(p) for p in found) else LIKELY)
+    return mark
+
+
 class _Page(HTMLParser):
     """Builds the element tree of one page, mending missing end tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Element("body", None, False)
+        self.root = self.at = _Element("body", None)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -68,7 +97,9 @@ class _Page(HTMLParser):
             return
         if tag not in INLINE:
             self._end(("p",) + _ENDS.get(tag, ()), _CONTAINERS)
-        self.at = _Element(tag, self.at, self.at.ignored or self._is_furniture(tag, dict(attrs)))
+        named = dict(attrs)
+        unseen = self.at.unseen or tag in UNSEEN or "hidden" in named
+        self.at = _Element(tag, self.at, unseen, 0 if unseen else self._mark(tag, named))
         self.at.parent.children.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
@@ -88,27 +119,58 @@ class _Page(HTMLParser):
                 return
             node = node.parent
 
-    def _is_furniture(self, tag: str, attrs: dict) -> bool:
-        if tag in IGNORED or "hidden" in attrs or (attrs.get("role") or "").lower() in IGNORED_ROLES:
-            return True
+    def _mark(self, tag: str, attrs: dict) -> int:
+        if tag in FURNITURE_TAGS or (attrs.get("role") or "").lower() in FURNITURE_ROLES:
+            return SURE
         if tag == "header":
             node = self.at
             while node is not None and node.tag not in ("article", "main"):
                 node = node.parent
-            return node is None
-        return any(FURNITURE.search(attrs.get(name) or "") for name in ("class", "id"))
+            if node is None:
+                return SURE
+        named = max(_name_mark(attrs.get(name) or "") for name in ("class", "id"))
+        return max(named, LIKELY if tag == "form" or (attrs.get("role") or "").lower() == "form" else 0)
 
 
 def _in_order(root: _Element) -> list[_Element]:
-    """Every element that counts, parents first."""
+    """Every element that can be seen, parents first."""
     found, waiting = [], [root]
     while waiting:
         node = waiting.pop()
         found.append(node)
-        waiting += [c for c in node.children if isinstance(c, _Element) and not c.ignored]
+        waiting += [c for c in node.children if isinstance(c, _Element) and not c.unseen]
     return found
 
 
+def _marked_around(node: _Element) -> list[_Element]:
+    found = []
+    while node.parent is not None:
+        node = node.parent
+        if node.mark:
+            found.append(node)
+    return found
+
+
+def _ignore_furniture(nodes: list[_Element]) -> None:
+    """Ignore marked elements and all inside them, except those that wrap the article."""
+    around = [(n, _marked_around(n)) for n in nodes if n.tag in ("article", "main") and not n.mark]
+    for node, marked in around:
+        if node.tag == "main":
+            for wrapper in marked:
+                wrapper.mark = 0
+    if not any(all(not m.mark for m in marked) for _, marked in around):
+        free = nodes[0].chars - sum(n.chars for n in nodes if n.mark and not _marked_around(n))
+        for node, marked in around:
+            if node.chars > free and all(m.mark != SURE for m in marked):
+                for wrapper in marked:
+                    wrapper.mark = 0
+        for node in nodes:
+            if node.mark == LIKELY and node.chars > WRAPPER_SHARE * nodes[0].chars:
+                node.mark = 0
+    for node in nodes:
+        node.ignored = node.mark > 0 or (node.parent is not None and node.parent.ignored)
+
+
 def _measure(nodes: list[_Element]) -> None:
     """Composite text density of every element, from the leaves up."""
     for node in reversed(nodes):
@@ -116,7 +178,7 @@ def _measure(nodes: list[_Element]) -> None:
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child.strip())
-            elif not child.ignored:
+            elif not child.unseen:
                 node.chars += child.chars
                 node.tags += child.tags + 1
                 node.link_chars += child.link_chars
@@ -136,7 +198,7 @@ def _measure(nodes: list[_Element]) -> None:
 def _article_parts(nodes: list[_Element]) -> set[int]:
     """The densest subtree and its equally dense neighbours on the way to the body."""
     total = lambda n: sum(c.density for c in n.children if isinstance(c, _Element) and not c.ignored)
-    best = max(nodes, key=total)
+    best = max((n for n in nodes if not n.ignored), key=total)
     way = [best]
     while way[-1].parent is not None:
         way.append(way[-1].parent)
@@ -190,6 +252,7 @@ def main_text(html: str | None) -> str:
     page.close()
     nodes = _in_order(page.root)
     _measure(nodes)
+    _ignore_furniture(nodes)
     return "\n\n".join(_blocks(page.root, _article_parts(nodes)))
 
 

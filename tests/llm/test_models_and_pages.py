@@ -92,6 +92,17 @@ def test_article_without_page_furniture():
     assert [article.main_text(p) for p in (None, "", "<p>", "plain text")] == ["", "", "", "plain text"]
 
 
+def test_article_inside_wrappers_named_like_furniture():
+    body = f"<h1>Headline</h1><p>{'word ' * 90}</p><p>{'word ' * 80}</p>"
+    rest = "<nav><a href=a>Home</a></nav><div class=sidebar><p>Read this as well</p></div><div id=comments><p>Nice</p></div>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "social-science", "sidebar"):
+        for inner in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>"):
+            for page in (f"<div class='{name}'>{inner}{rest}</div>", f"<form id=f><div id={name}>{inner}</div>{rest}</form>"):
+                text = article.main_text(page)
+                assert text.count("word") == 170 and "Headline" in text
+                assert not any(w in text for w in ("Home", "Read this", "Nice"))
+
+
 def test_chat_format_reads_back_and_expands_attachments(spark):
     part = lambda kind, text=None, ref=None, units=None: (kind, text, ref, units)
     # Made-up turns full of markers, to test that they survive.
