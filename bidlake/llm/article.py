@@ -2,9 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered the more
 of them stand in links.  The densities of an element's children are summed; the
-element with the largest sum holds the article.  Its parts may be spread over
-neighbours, so on the way up to the body every neighbour that is at least as
-dense as the thinnest element on that way belongs to the article too.
+element with the largest sum holds the article.  An <article> around it belongs to
+it as a whole.  Its parts may also be spread over neighbours, so on the way up to the
+body every neighbour that is at least as dense as the thinnest element on that way
+belongs to the article too.  A page without links has no such measure: all its text counts.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
 recognised by element, role or class name.  They thin out what is around them, but
@@ -202,8 +203,8 @@ def _article_parts(nodes: list[_Element]) -> set[int]:
     way = [best]
     while way[-1].parent is not None:
         way.append(way[-1].parent)
-    least = min(n.density for n in way)
-    chosen = {id(best)}
+    least = min(n.density for n in way) if way[-1].link_tags else 0.0
+    chosen = {id(best)} | {id(n) for n in way if n.tag == "article"}
     for inner, outer in zip(way, way[1:]):
         chosen |= {
             id(c) for c in outer.children

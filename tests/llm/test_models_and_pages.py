@@ -92,6 +92,18 @@ def test_article_without_page_furniture():
     assert [article.main_text(p) for p in (None, "", "<p>", "plain text")] == ["", "", "", "plain text"]
 
 
+def test_article_keeps_thin_parts_beside_dense_ones():
+    part = lambda n, size: "".join(f"<p>{'word ' * (size // 5)}</p>" for _ in range(n))
+    nav = "<nav><ul>" + "<li><a href=a>Section</a>" * 9 + "</ul></nav>"
+    headline = "A headline of about forty characters"
+    for menu in ("", nav):
+        for tag in ("article", "div"):
+            text = article.main_text(f"{menu}<{tag}><h1>{headline}</h1><div>{part(4, 500)}</div></{tag}>")
+            assert text.startswith(headline) and text.count("word") == 400
+            text = article.main_text(f"{menu}<{tag}><section>{part(3, 500)}</section><section>{part(5, 100)}</section></{tag}>")
+            assert text.count("word") == 400 and "Section" not in text
+
+
 def test_article_inside_wrappers_named_like_furniture():
     body = f"<h1>Headline</h1><p>{'word ' * 90}</p><p>{'word ' * 80}</p>"
     rest = "<nav><a href=a>Home</a></nav><div class=sidebar><p>Read this as well</p></div><div id=comments><p>Nice</p></div>"
