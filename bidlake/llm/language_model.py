@@ -4,13 +4,16 @@ Every word is predicted from the two words on each side of it.  The sum of the
 logarithms of these conditional probabilities is the score of a document: fluent
 text scores high per word, shuffled or foreign text low.
 
-Words are tokens: the most frequent ones of the corpus have one each, all others
-share a fixed number of tokens by hash.  The network has one hidden layer that adds
-up a vector per neighbour and place, and a softmax over all tokens.
+Words are tokens: each word that the corpus holds at least 20 times has its own, so the
+vocabulary grows with the corpus.  Rarer words, of which little can be learned, share a
+fixed number of tokens by hash.  The network has one hidden layer that adds up a
+vector per neighbour and place.  The tokens are the leaves of a Huffman tree, and the
+network predicts each turn on the way to a leaf.  The chances of all tokens add up to
+1, at a cost per word that grows with the logarithm of the vocabulary.
 
 The vocabulary is counted over all documents, and every word of the corpus is
 learned once.  Training runs in rounds: each task improves the shared network on its
-own part of the documents, then the networks are averaged by the words they saw.
+own part of the documents, then every vector is averaged by how often tasks used it.
 """
 
 from __future__ import annotations
@@ -25,91 +28,126 @@ from pyspark.sql import functions as F
 
 from bidlake.llm.text import SPACED, words
 
-FREQUENT, SHARED = 64, 16
-TOKENS = FREQUENT + SHARED
-# The token that stands beyond either end of a text.
-EDGE = TOKENS
-PLACES = (-2, -1, 1, 2)
+LEAST_COUNT, SHARED = 20, 16
+PLACES = np.array([-2, -1, 1, 2])
 HIDDEN = 16
 ROUNDS = 2
 BATCH = 4_096
-RATE = 0.5
+RATE = 0.1
+# Vectors that are averaged together.
+BLOCK = 256
+
+
+def _huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(parent, side, weight) of all nodes: the leaves in the order of counts, then the inner ones, the root last."""
+    n = len(counts)
+    leaves = np.argsort(counts, kind="stable").tolist()
+    weight = counts.tolist() + [0] * (n - 1)
+    parent, side = np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, np.float32)
+    leaf, inner = 0, n
+    for new in range(n, 2 * n - 1):
+        for turn in (0, 1):
+            if leaf < n and (inner >= new or weight[leaves[leaf]] <= weight[inner]):
+                node, leaf = leaves[leaf], leaf + 1
+            else:
+                node, inner = inner, inner + 1
+            parent[node], side[node] = new, turn
+            weight[new] += weight[node]
+    return parent, side, np.array(weight, float)
 
 
 @dataclass
 class Network:
-    """near: (place, token, hidden) vectors; out: (hidden, token); bias: (token)."""
+    """vectors: one for each place and token, one for each inner node, and the offset of the hidden layer.
 
-    near: np.ndarray
-    offset: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
+    The last value of a node's vector is its bias.
+    """
+
+    tokens: int
+    parent: np.ndarray
+    side: np.ndarray
+    vectors: np.ndarray
 
     @classmethod
     def fresh(cls, counts: np.ndarray) -> Network:
-        random = np.random.default_rng(19)
-        normal = lambda *shape: random.normal(0, 0.2, shape).astype(np.float32)
-        share = (counts + 1) / (counts.sum() + TOKENS)
-        return cls(normal(len(PLACES), TOKENS + 1, HIDDEN), np.full(HIDDEN, 0.5, np.float32),
-                   normal(HIDDEN, TOKENS), np.log(share).astype(np.float32))
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in (self.near, self.offset, self.out, self.bias)])
-
-    def filled(self, values: np.ndarray) -> Network:
-        parts, at = [], 0
-        for part in (self.near, self.offset, self.out, self.bias):
-            parts.append(values[at : at + part.size].reshape(part.shape).astype(np.float32))
-            at += part.size
-        return Network(*parts)
-
-    def predict(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer (a row per place) and token probabilities (a column per place).
-
-        Each place of `at` is seen from both sides only.
-        """
-        hidden = self.offset + sum(
-            self.near[i].take(tokens[at + place], axis=0) for i, place in enumerate(PLACES)
-        )
+        n = len(counts)
+        parent, side, weight = _huffman(counts + 1)
+        near = len(PLACES) * (n + 1)
+        vectors = np.random.default_rng(19).normal(0, 0.2, (near + n, HIDDEN + 1)).astype(np.float32)
+        vectors[near:-1, :-1] = 0
+        right = np.zeros(2 * n - 1)
+        turned = np.flatnonzero(side)
+        right[parent[turned]] = weight[turned]
+        vectors[near:-1, -1] = np.log(right[n:] / (weight[n:] - right[n:]))
+        vectors[-1] = 0.5
+        return cls(n, parent, side, vectors)
+
+    def _hidden(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(vectors used, hidden layer) for each place of `at`, which is seen from both sides only."""
+        used = tokens[at[:, None] + PLACES] + np.arange(len(PLACES)) * (self.tokens + 1)
+        hidden = self.vectors[-1] + sum(self.vectors.take(used[:, i], axis=0) for i in range(len(PLACES)))
         np.maximum(hidden, 0, out=hidden)
-        chance = self.out.T @ hidden.T
-        chance += self.bias[:, None]
-        chance -= chance.max(axis=0)
-        np.exp(chance, out=chance)
-        chance /= chance.sum(axis=0)
-        return hidden, chance
-
-    def learn(self, tokens: np.ndarray, at: np.ndarray) -> None:
-        """One step down the mean log loss of predicting the tokens at these places."""
-        hidden, error = self.predict(tokens, at)
-        error[tokens[at], np.arange(len(at))] -= 1
-        error *= np.float32(RATE / len(at))
-        back = np.ascontiguousarray((self.out @ error).T)
+        hidden[:, -1] = 1
+        return used, hidden
+
+    def _turns(self, wanted: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """(rows, node vectors' numbers, node vectors, sides, sums) of each level from the leaves to the root."""
+        first, root = len(PLACES) * (self.tokens + 1) - self.tokens, len(self.parent) - 1
+        rows, node = np.arange(len(wanted)), wanted
+        while len(rows):
+            up = self.parent[node]
+            own = self.vectors.take(up + first, axis=0)
+            yield rows, up + first, own, self.side[node], np.einsum("ij,ij->i", own, hidden[rows])
+            below = up != root
+            rows, node = rows[below], up[below]
+
+    def log_chances(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of the token at each place."""
+        logs = np.zeros(len(at))
+        for rows, _, _, side, total in self._turns(tokens[at], self._hidden(tokens, at)[1]):
+            logs[rows] -= np.logaddexp(0, np.where(side > 0, -total, total))
+        return logs
+
+    def learn(self, tokens: np.ndarray, at: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
+        """One step down the log loss of predicting the tokens at these places.
+
+        squares: the summed squared slopes of every vector, which shorten its steps;
+        uses: how often each vector was used.
+        """
+        beside, hidden = self._hidden(tokens, at)
+        back, nodes, slopes = np.zeros_like(hidden), [], []
+        for rows, node, own, side, total in self._turns(tokens[at], hidden):
+            error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - side)[:, None]
+            back[rows] += error * own
+            nodes.append(node)
+            slopes.append(error * hidden[rows])
         back *= hidden > 0
-        self.out -= (error @ hidden).T
-        self.bias -= error.sum(axis=1)
-        self.offset -= back.sum(axis=0)
-        for i, place in enumerate(PLACES):
-            beside = tokens[at + place]
-            counts = np.bincount(beside, minlength=TOKENS + 1)
-            seen = np.flatnonzero(counts)
-            by_token = back.take(np.argsort(beside, kind="stable"), axis=0)
-            self.near[i][seen] -= np.add.reduceat(by_token, (np.cumsum(counts) - counts)[seen])
+        back[:, -1] = 0
+        offset = np.full(len(at), len(self.vectors) - 1)
+        numbers = np.concatenate([*nodes, *beside.T, offset])
+        slopes = np.concatenate([*slopes, *[back] * (len(PLACES) + 1)])
+        order = np.argsort(numbers, kind="stable")
+        used, starts, counts = np.unique(numbers[order], return_index=True, return_counts=True)
+        slope = np.add.reduceat(slopes.take(order, axis=0), starts)
+        squares[used] += (slope**2).mean(axis=1)
+        uses[used] += counts
+        self.vectors[used] -= RATE * slope / np.sqrt(squares[used])[:, None]
 
 
 def _tokens(texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(tokens, lengths) of texts laid end to end, with two edge tokens around each.
 
-    vocabulary: (2, n) sorted word hashes and their tokens.
+    vocabulary: sorted word hashes; the token of a word is its position.
     """
-    edge, parts, lengths = np.full(2, EDGE, np.int16), [np.full(2, EDGE, np.int16)], []
-    known = vocabulary[0]
+    n = len(vocabulary)
+    edge = np.full(2, n + SHARED, np.int32)
+    parts, lengths = [edge], []
     for text in texts:
         hashes = words(text, SPACED)[0]
-        own = (FREQUENT + hashes % np.uint64(SHARED)).astype(np.int16)
-        if len(known):
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            own = np.where(known[place] == hashes, vocabulary[1][place].astype(np.int16), own)
+        own = (n + hashes % np.uint64(SHARED)).astype(np.int32)
+        if n:
+            place = np.minimum(np.searchsorted(vocabulary, hashes), n - 1).astype(np.int32)
+            own = np.where(vocabulary[place] == hashes, place, own)
         parts += [own, edge]
         lengths.append(len(own))
     return np.concatenate(parts), np.array(lengths, np.int64)
@@ -125,14 +163,11 @@ def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pd.DataFrame({"word": hashes.view(np.int64), "n": n})
 
     counts = texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    hashes = np.array([r["word"] for r in frequent], np.int64).view(np.uint64)
+    frequent = counts.where(F.col("n") >= LEAST_COUNT).toArrow()  # the vocabulary, which every task holds as well
+    hashes, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(hashes)
-    totals = np.zeros(TOKENS)
-    totals[: len(frequent)] = [r["n"] for r in frequent]
-    rest = (counts.agg(F.sum("n")).first()[0] or 0) - totals.sum()
-    totals[FREQUENT:] = rest / SHARED
-    return np.stack((hashes[order], order.astype(np.uint64))), totals
+    rest = (counts.agg(F.sum("n")).first()[0] or 0) - n.sum()
+    return hashes[order], np.append(n[order], np.full(SHARED, rest // SHARED)).astype(np.int64)
 
 
 @dataclass
@@ -143,16 +178,28 @@ class LanguageModel:
     def log_scores(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """(number of words, summed log-probability) per text."""
         tokens, lengths = _tokens(texts, self.vocabulary)
-        places = np.flatnonzero(tokens != EDGE)
+        places = np.flatnonzero(tokens != self.network.tokens)
         logs = np.zeros(len(places) + 1)
         for at in range(0, len(places), BATCH):
             own = places[at : at + BATCH]
-            chance = self.network.predict(tokens, own)[1]
-            logs[at + 1 : at + 1 + len(own)] = np.log(np.maximum(chance[tokens[own], np.arange(len(own))], 1e-30))
+            logs[at + 1 : at + 1 + len(own)] = self.network.log_chances(tokens, own)
         sums, ends = np.cumsum(logs), np.cumsum(lengths)
         return lengths, sums[ends] - sums[ends - lengths]
 
 
+def _average(group: pd.DataFrame) -> pd.DataFrame:
+    """One block of vectors from those of all tasks."""
+    sums, uses = np.zeros((BLOCK, HIDDEN + 1)), np.zeros(BLOCK)
+    for numbers, weights, values in zip(group["numbers"], group["uses"], group["vectors"]):
+        numbers, weights = np.frombuffer(numbers, np.int32) % BLOCK, np.frombuffer(weights, np.int64)
+        sums[numbers] += np.frombuffer(values, np.float32).reshape(-1, HIDDEN + 1) * weights[:, None]
+        uses[numbers] += weights
+    used = np.flatnonzero(uses)
+    values = (sums[used] / uses[used, None]).astype(np.float32)
+    numbers = (group["block"].iloc[0] * BLOCK + used).astype(np.int32)
+    return pd.DataFrame({"numbers": [numbers.tobytes()], "vectors": [values.tobytes()]})
+
+
 def train(documents: DataFrame) -> LanguageModel:
     """Learn from every document with a text.  Without any words all tokens are equally likely."""
     texts = documents.select("text").where(F.col("text").isNotNull())
@@ -161,25 +208,29 @@ def train(documents: DataFrame) -> LanguageModel:
     for turn in range(ROUNDS):
 
         def improve(batches: Iterator[pd.DataFrame], start: Network = network) -> Iterator[pd.DataFrame]:
-            own, seen = start.filled(start.flat().copy()), 0
+            own = Network(start.tokens, start.parent, start.side, start.vectors.copy())
+            squares, uses = np.full(len(own.vectors), 0.01, np.float32), np.zeros(len(own.vectors), np.int64)
             random = np.random.default_rng(23)
             for batch in batches:
                 tokens, _ = _tokens(batch["text"], vocabulary)
-                places = random.permutation(np.flatnonzero(tokens != EDGE))
+                places = random.permutation(np.flatnonzero(tokens != own.tokens))
                 for at in range(0, len(places), BATCH):
-                    own.learn(tokens, places[at : at + BATCH])
-                seen += len(places)
-            if seen:
-                values = own.flat().astype(float)
-                yield pd.DataFrame({"place": np.arange(len(values)), "value": values * seen, "seen": seen})
+                    own.learn(tokens, places[at : at + BATCH], squares, uses)
+            used = np.flatnonzero(uses).astype(np.int32)
+            blocks, starts = np.unique(used // BLOCK, return_index=True)
+            for block, numbers in zip(blocks, np.split(used, starts[1:])):
+                yield pd.DataFrame({
+                    "block": [block], "numbers": [numbers.tobytes()], "uses": [uses[numbers].tobytes()],
+                    "vectors": [own.vectors[numbers].tobytes()],
+                })
 
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
-        sums = part.mapInPandas(improve, "place int, value double, seen long").groupBy("place").agg(
-            (F.sum("value") / F.sum("seen")).alias("value")
-        )
-        learned = sums.toPandas().sort_values("place")["value"].to_numpy()  # one row for each parameter
-        if len(learned):
-            network = network.filled(learned)
+        learned = part.mapInPandas(improve, "block int, numbers binary, uses binary, vectors binary")
+        learned = learned.groupBy("block").applyInPandas(_average, "numbers binary, vectors binary").toArrow()
+        vectors = network.vectors.copy()
+        for numbers, values in zip(learned["numbers"], learned["vectors"]):
+            vectors[np.frombuffer(numbers.as_py(), np.int32)] = np.frombuffer(values.as_py(), np.float32).reshape(-1, HIDDEN + 1)
+        network = Network(network.tokens, network.parent, network.side, vectors)
     return LanguageModel(vocabulary, network)
 
 

@@ -63,6 +63,14 @@ def test_language_model_prefers_order_it_has_seen(documents):
     assert language_model.train(docs.limit(0)).log_scores(["a b"])[0].tolist() == [2]
 
 
+def test_language_model_gives_every_word_its_own_chance(documents):
+    random = np.random.default_rng(6)
+    known = [f"word{i}" for i in range(300)]
+    model = language_model.train(documents([" ".join(random.choice(known, 400)) for _ in range(40)]))
+    chances = np.exp(model.log_scores(known)[1])
+    assert 0.9 < chances.sum() < 1.001 and chances.min() > 0
+
+
 def test_longest_address_rule_wins(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, action string"
