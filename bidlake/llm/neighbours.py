@@ -154,16 +154,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
             visited += _probes(part, cosine, filled.reshape(TABLES, per_table), least)
         return pd.Series([v.astype(np.int32) for v in visited], dtype=object)
 
+    # The queries are dealt into blocks as well, and every two blocks of a bucket meet in a group of their own.
+    query_blocks = max(1, -(-asked.count() // BLOCK_ROWS))
     in_blocks = F.element_at(F.lit(blocks.tolist()), F.col("bucket") + 1).cast("int")
     candidates = indexed.select(
         F.lit(False).alias("asks"), "vec_id", "unit", "bucket",
         F.pmod(F.xxhash64("vec_id"), in_blocks).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
     )
     visits = asked.select("vec_id", "unit", F.explode(probes("unit")).alias("bucket")).select(
         F.lit(True).alias("asks"), "vec_id", "unit", "bucket",
         F.explode(F.sequence(F.lit(0), in_blocks - 1)).alias("block"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("query_block"),
     )
-    found = candidates.unionByName(visits).groupBy("bucket", "block").applyInPandas(
+    found = candidates.unionByName(visits).groupBy("bucket", "block", "query_block").applyInPandas(
         lambda group: _nearest(group, k), "query_id long, vec_id long, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

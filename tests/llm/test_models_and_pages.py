@@ -31,6 +31,22 @@ def test_nearest_vectors_reach_the_exact_result(spark):
     assert neighbours.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_no_group_holds_all_queries_of_a_bucket(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(random.normal(size=(600, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    search = lambda: sorted(map(tuple, neighbours.nearest_vectors(table, table.where("vec_id < 300")).select("query_id", "rank", "vec_id").collect()))
+    whole, nearest = search(), neighbours._nearest
+
+    def small(group, k):
+        assert group["asks"].sum() <= 150 and (~group["asks"]).sum() <= 150
+        return nearest(group, k)
+
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "_nearest", small)
+    assert search() == whole and len(whole) == 1500
+
+
 def test_toxicity_is_learned_and_generalises(spark, documents):
     random = np.random.default_rng(4)
     plain = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
