@@ -13,8 +13,8 @@ Each round is a few aggregations and joins with no per-node lists, so a hub id
 many-to-one joins on a node or group send keys with more than HOT_KEY_ROWS
 rows through a broadcast join, so a hub's rows are never shuffled into one
 task; adaptive skew handling covers the rest.
-Every round's edges are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute one round only.
+Every round's edges are stored as a table in the shared work folder, so a lost
+executor repeats one round only and the next round is planned by their real size.
 
 Ids are first numbered with 64-bit integers in id order (a range-partitioned
 sort), so the rounds aggregate and join on longs with hash-based operators,
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from bidlake.operators.apps import filter_app_identified
 from bidlake.operators.joins import join_splitting_hot_keys
 from bidlake.operators.profiles import event_tags
+from bidlake.plans.storage import WorkTables
 from bidlake.schema import DEVICE_ID_COLUMNS
 
 # Nodes with more edges than this (or groups with more members) are joined by
@@ -81,23 +82,23 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(edges: DataFrame, hot_above: int) -> DataFrame:
+def _large_star(edges: DataFrame, hot_above: int, n_edges: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood id."""
     larger = edges.where(F.col("dst") > F.col("src"))
     mins = edges.groupBy("src").agg(
         F.least(F.min("dst"), F.col("src")).alias("m"), F.count_if(F.col("dst") > F.col("src")).alias("_w")
     )
-    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above).select(
+    out = join_splitting_hot_keys(larger, mins, "src", "_w", hot_above, n_edges).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     return _symmetric(out)
 
 
-def _small_star(edges: DataFrame, hot_above: int) -> DataFrame:
+def _small_star(edges: DataFrame, hot_above: int, n_edges: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("dst") < F.col("src"))
     mins = smaller.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_w"))
-    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above).select(
+    out = join_splitting_hot_keys(smaller, mins, "src", "_w", hot_above, n_edges).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     own = mins.select("src", F.col("m").alias("dst"))
@@ -128,9 +129,14 @@ def connected_components(
     both directions.  Nodes with more than `hot_above` edges are joined by
     broadcast (see :func:`bidlake.operators.joins.join_splitting_hot_keys`).
     """
-    current = edges
+    work = WorkTables(edges.sparkSession, "components")
+    current = work.store(edges)
     while True:
-        current = _small_star(_large_star(current, hot_above), hot_above).checkpoint(eager=True)
+        # Neither step makes more edges than it gets, so their number bounds both joins.
+        n_edges = current.count()
+        stars = work.store(_small_star(_large_star(current, hot_above, n_edges), hot_above, n_edges))
+        work.remove(current)
+        current = stars
         if _is_star_forest(current):
             break
     parent = current.where(F.col("dst") < F.col("src")).select(

@@ -41,7 +41,7 @@ def bounded_broadcast(
 
 
 def join_splitting_hot_keys(
-    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int
+    big: DataFrame, lookup: DataFrame, key: str, weight: str, hot_above: int, rows_at_most: int | None = None
 ) -> DataFrame:
     """Inner many-to-one join of `big` with `lookup` that never shuffles a hot key.
 
@@ -54,8 +54,11 @@ def join_splitting_hot_keys(
     skewed partitions instead.
 
     The lookup is checkpointed, so counting its hot keys and joining share one
-    computation.
+    computation.  Neither is needed where `rows_at_most`, a bound on the rows of
+    `big`, shows that no key can be hot.
     """
+    if rows_at_most is not None and rows_at_most <= hot_above:
+        return big.join(lookup.drop(weight), key)
     lookup = lookup.checkpoint(eager=True)
     is_hot = F.col(weight) > hot_above
     hot_keys = lookup.where(is_hot).count()

@@ -81,6 +81,32 @@ def fresh_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class WorkTables:
+    """Intermediate tables of one job, in a new folder of the shared work folder.
+
+    A stored table survives lost executors and cuts the plan behind it.  Unlike a
+    checkpoint it also carries its real size, so that plans built on it round after
+    round keep sensible estimates, and it can be removed as soon as nothing reads it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._root, self._made = spark, fresh_work_path(spark, purpose), {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write `df` and return the table read back."""
+        path = f"{self._root}/{len(self._made)}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._made[id(table)] = (table, path)
+        return table
+
+    def remove(self, table: DataFrame) -> None:
+        """Delete a table that this object stored; nothing may read it any more."""
+        _, path = self._made[id(table)]
+        fs, hpath = _fs(self._spark, path)
+        fs.delete(hpath, True)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_children(spark, root):

@@ -6,6 +6,7 @@ import random
 
 from builders import make_log
 from bidlake.operators.identity import device_identity_graph, unified_user_tags
+from bidlake.plans.storage import WorkTables
 from bidlake.schema import DEVICE_ID_COLUMNS
 
 
@@ -142,3 +143,19 @@ def test_hub_holding_a_third_of_rows_with_skew_splitting_forced(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_long_chain_is_planned_by_real_sizes(spark, monkeypatch):
+    """Spark's size estimate of the edges follows their number, however many rounds came before."""
+    estimates = []
+    store = WorkTables.store
+
+    def noted(self, df):
+        table = store(self, df)
+        plan = table._jdf.queryExecution().optimizedPlan()
+        estimates.append(int(plan.stats().sizeInBytes()))
+        return table
+
+    monkeypatch.setattr(WorkTables, "store", noted)
+    check(spark, [{"imei": f"{k * 7919 % 4000:05d}", "mac": f"{(k + 1) * 7919 % 4000:05d}"} for k in range(3999)])
+    assert len(estimates) > 4 and max(estimates) < 10_000_000
