@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.llm import (
-    article, contamination, language_model, mixing, neighbours, passages, simhash, toxicity, url_rules,
+    alignment, article, contamination, language_model, mixing, neighbours, passages, simhash, toxicity, url_rules,
 )
 
 # (host, path, action) of the standing address rules.
@@ -89,3 +91,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log-probability under a network learned from the whole corpus."""
     documents = _table(spark, data_dir, "documents")
     return language_model.scored(documents, language_model.train(documents))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two public vocabularies line up."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(
+        _table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", digest=True
+    )
+    return found.withColumnRenamed("groups", "groups_sha256")
