@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import json
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -64,18 +65,20 @@ class ByteLevelTokenizer:
         merged = [ranks[bytes(letters[c] for part in pair for c in part)] for pair in pairs]
         if merged != sorted(merged):
             raise ValueError("token numbers must follow the order of the merges")
+        if any(bytes([b]) not in ranks for b in range(256)):
+            raise ValueError("the vocabulary must hold every single byte, so that it can write any text")
         self._model, self._slow = model, None
         self._fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if not _LONG_BLANK.search(text):
-            return self._fast.encode_ordinary(text)
+            return self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
         if self._slow is None:
             from tokenizers import Tokenizer
 
             self._slow = Tokenizer.from_buffer(self._model)
             self._slow.encode_special_tokens = True
-        return self._slow.encode(text, add_special_tokens=False).ids
+        return np.array(self._slow.encode(text, add_special_tokens=False).ids)
 
 
 class PieceTokenizer:
@@ -105,16 +108,22 @@ def _tokenizers(byte_level: bytes, pieces: bytes):
     return both, sizes, names
 
 
+def _gallop(values: list, value: int, low: int) -> int:
+    """The first place from `low` on that holds at least `value`; values[low] holds less, the last one more."""
+    step = 1
+    while low + step < len(values) and values[low + step] < value:
+        low, step = low + step, step * 2
+    return bisect_left(values, value, low + 1, min(low + step, len(values)))
+
+
 def galloping_ranks(short: list[int], long: list[int]) -> list[int]:
     """For every value of `short`, how many of `long` are smaller.  Both ascend."""
-    ranks, low, n = [], 0, len(long)
-    for value in short:
-        high, step = low, 1
-        while high < n and long[high] < value:
-            low, high, step = high + 1, high + step, step * 2
-        low = bisect_left(long, value, low, min(high, n))
-        ranks.append(low)
-    return ranks
+    long, low = [*long, math.inf, math.inf], 0
+    # Most ends lie at the last place found or the one after it.
+    return [
+        (low := low if long[low] >= value else low + 1 if long[low + 1] >= value else _gallop(long, value, low + 1))
+        for value in short
+    ]
 
 
 def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -151,11 +160,10 @@ _COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string, pair
 
 def _aligned(text: str | None, byte_level: bytes, pieces: bytes) -> tuple:
     tokenizers, sizes, names = _tokenizers(byte_level, pieces)
-    wanted = b" " + (text or "").encode("utf-8")
-    ids = [t.encode(x) for t, x in zip(tokenizers, (" " + text, text))] if text else [[], []]
-    if any(b"".join([t.token_bytes[i] for i in own]) != wanted for t, own in zip(tokenizers, ids)):
+    other = tokenizers[1].encode(text) if text else []
+    if not text or b"".join([tokenizers[1].token_bytes[i] for i in other]) != b" " + text.encode("utf-8"):
         return 0, 0, 0, 0, "", [], []
-    ids = [np.array(own) for own in ids]
+    ids = [tokenizers[0].encode(" " + text), np.array(other)]
     common_a, common_b, a, b = overlaps(*(np.cumsum(s[own]) for s, own in zip(sizes, ids)))
     linked, times = np.unique(ids[0][a] << 32 | ids[1][b], return_counts=True)
     groups = _written(ids, [common_a, common_b], names)
@@ -175,7 +183,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str, digest: boo
     the groups instead, which keeps the stored tables small.
 
     Control tokens are never used: their names inside a text are ordinary text.  A text
-    that is null or empty, or that one of the tokenizers can't give back byte by byte,
+    that is null or empty, or that the SentencePiece model can't give back byte by byte,
     has no tokens: zeros and ''.  Repeated rows are documents of their own.
     """
     with open(byte_level, "rb") as a, open(pieces, "rb") as b:

@@ -87,7 +87,7 @@ def test_pairs_are_joined_by_shuffle_when_there_are_too_many_to_send(documents,
 
 def test_long_white_space(models):
     text = " " * 20_000 + "x" + "\n" * 12_000
-    assert models[2].encode(text) == models[0].encode(text, add_special_tokens=False).ids
+    assert models[2].encode(text).tolist() == models[0].encode(text, add_special_tokens=False).ids
 
 
 def test_empty_table_and_extra_columns(spark, documents):
