@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlake.operators import apps, audience, geo, identity, kpi, profiles, quality, reach
+from bidlake.operators import apps, attribution, audience, geo, identity, kpi, places, profiles, quality, reach
 from bidlake.plans import tables
 from bidlake.plans.ingest import ingest_log_to_parquet as convert_to_parquet
 from bidlake.plans.ingest import ingest_until_done, read_ingested_log
+from bidlake.plans.shifted_lines import repair_shifted_lines as recover_shifted_lines
 from bidlake.plans.sql import APP_SPEND_SQL, sql_over_views
 from bidlake.plans.storage import fresh_work_path
 from bidlake.plans.validation import load_validated
@@ -302,6 +303,15 @@ def ad_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.ad_frequency(tables.bid_log(spark, data_dir))
 
 
+def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.click_attribution(tables.bid_log(spark, data_dir))
+
+
+def repair_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    repaired = places.repair_place_names(tables.bid_log(spark, data_dir))
+    return repaired.select("sessionid", "requestdate", "appid", "longitude", "lat", "provincename", "cityname")
+
+
 def approx_top_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.heavy_app_ids(tables.bid_log(spark, data_dir), 0.01)
 
@@ -369,6 +379,16 @@ def validated_log_load(spark: SparkSession, data_dir: str, dst: str | None = Non
     return outcomes.select("file_name", "line_no", "outcome", "bad_fields")
 
 
+def repair_shifted_lines(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Write every full line with its values in the right columns, and return the written table."""
+    target = dst or fresh_work_path(spark, "recovered_log")
+    recover_shifted_lines(tables.log_lines(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select(
+        "file_name", "line_no", "joined", "surplus", "damage", "appname", "client", "requestmode", "processnode",
+        "iswin", "winprice", "keywords", "channelid", "mediatype",
+    )
+
+
 def incremental_log_ingest(
     spark: SparkSession, data_dir: str, table_root: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:

@@ -92,3 +92,14 @@ def test_validated_load(spark, scratch):
     assert [len(part) for part in first] == [3, 4]
     load_validated(lines.unionByName(again), scratch)
     assert stored() == first
+
+
+def test_copies_that_arrive_in_a_later_load_are_repeats(spark, scratch):
+    line = lambda name: log_line({"requestdate": "2026-05-04 10:00:00", "sessionid": name})
+    lines = make_lines(spark, [line("a"), line("b"), line("a")], "a.log.bz2")
+    again = make_lines(spark, [line("a"), line("b"), line("new")], "a-resend.log.bz2")
+    outcomes = lambda loaded: [r.outcome for r in loaded.orderBy("file_name", "line_no").collect()]
+    assert outcomes(load_validated(lines, scratch)) == ["loaded", "loaded", "repeat"]
+    assert outcomes(load_validated(again, scratch)) == ["repeat", "repeat", "loaded"]
+    assert outcomes(load_validated(lines, scratch)) == ["loaded", "loaded", "repeat"]
+    assert sorted(r.sessionid for r in spark.read.parquet(f"{scratch}/events").collect()) == ["a", "b", "new"]
