@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -58,7 +59,7 @@ _CONTAINERS = frozenset("body article section main div table ul ol dl blockquote
 
 class _Element:
     __slots__ = (
-        "tag", "parent", "children", "unseen", "mark", "ignored", "chars", "tags", "link_chars", "link_tags", "density",
+        "tag", "parent", "children", "unseen", "mark", "ignored", "chars", "tags", "link_chars", "link_tags", "density", "above",
     )
 
     def __init__(self, tag: str, parent: _Element | None, unseen: bool = False, mark: int = 0) -> None:
@@ -88,6 +89,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("body", None)
+        # How many elements of each kind are open, in all and since each open container began.
+        self.open, self.nearby = Counter(), [Counter()]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -97,38 +100,38 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         if tag not in INLINE:
-            self._end(("p",) + _ENDS.get(tag, ()), _CONTAINERS)
+            self._end(("p",) + _ENDS.get(tag, ()), self.nearby[-1])
         named = dict(attrs)
         unseen = self.at.unseen or tag in UNSEEN or "hidden" in named
         self.at = _Element(tag, self.at, unseen, 0 if unseen else self._mark(tag, named))
         self.at.parent.children.append(self.at)
+        if tag in _CONTAINERS:
+            self.nearby.append(Counter())
+        self.open[tag] += 1
+        self.nearby[-1][tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._end((tag,), frozenset())
+        self._end((tag,), self.open)
 
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
-    def _end(self, tags: tuple[str, ...], within: frozenset) -> None:
-        """Leave the nearest open element of these kinds, if it is inside no nearer container."""
-        node = self.at
-        while node.parent is not None:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            if node.tag in within:
-                return
-            node = node.parent
+    def _end(self, tags: tuple[str, ...], counts: Counter) -> None:
+        """Leave the nearest open element of these kinds, if `counts` has any, and all inside it."""
+        left = not any(counts[tag] for tag in tags)
+        while not left:
+            left = self.at.tag in tags
+            self.open[self.at.tag] -= 1
+            self.nearby[-1][self.at.tag] -= 1
+            if self.at.tag in _CONTAINERS:
+                self.nearby.pop()
+            self.at = self.at.parent
 
     def _mark(self, tag: str, attrs: dict) -> int:
         if tag in FURNITURE_TAGS or (attrs.get("role") or "").lower() in FURNITURE_ROLES:
             return SURE
-        if tag == "header":
-            node = self.at
-            while node is not None and node.tag not in ("article", "main"):
-                node = node.parent
-            if node is None:
-                return SURE
+        if tag == "header" and not self.open["article"] and not self.open["main"]:
+            return SURE
         named = max(_name_mark(attrs.get(name) or "") for name in ("class", "id"))
         return max(named, LIKELY if tag == "form" or (attrs.get("role") or "").lower() == "form" else 0)
 
@@ -145,22 +148,24 @@ def _in_order(root: _Element) -> list[_Element]:
 
 def _marked_around(node: _Element) -> list[_Element]:
     found = []
-    while node.parent is not None:
-        node = node.parent
-        if node.mark:
-            found.append(node)
+    while node.above is not None:
+        node = node.above
+        found.append(node)
     return found
 
 
 def _ignore_furniture(nodes: list[_Element]) -> None:
     """Ignore marked elements and all inside them, except those that wrap the article."""
+    for node in nodes:
+        outer = node.parent
+        node.above = outer if outer is None or outer.mark else outer.above
     around = [(n, _marked_around(n)) for n in nodes if n.tag in ("article", "main") and not n.mark]
     for node, marked in around:
         if node.tag == "main":
             for wrapper in marked:
                 wrapper.mark = 0
     if not any(all(not m.mark for m in marked) for _, marked in around):
-        free = nodes[0].chars - sum(n.chars for n in nodes if n.mark and not _marked_around(n))
+        free = nodes[0].chars - sum(n.chars for n in nodes if n.mark and n.above is None)
         for node, marked in around:
             if node.chars > free and all(m.mark != SURE for m in marked):
                 for wrapper in marked:

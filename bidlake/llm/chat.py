@@ -1,7 +1,8 @@
 """Format conversations for training, with attachments and a loss mask.
 
 A message is a list of typed parts.  A visitor turns each part into text: a text
-part into itself, with control strings escaped; an image, audio or document part
+part into itself, with control strings escaped, also those that neighbouring text parts
+form only together; an image, audio or document part
 into a placeholder such as `<|image|>`, noting the attachment and how many tokens
 the placeholder stands for once it is expanded.
 
@@ -56,6 +57,7 @@ class PartVisitor:
         self.length = 0
         self.loss_spans: list[dict] = []
         self.attachments: list[dict] = []
+        self.texts: list[str] = []
 
     def write(self, text: str) -> None:
         self.pieces.append(text)
@@ -64,15 +66,18 @@ class PartVisitor:
     def visit(self, turn: int, part: dict, learned: bool) -> None:
         kind = part["kind"] or "text"
         if kind == "text":
-            self.visit_text(part, learned)
+            self.texts.append(part["text"] or "")
         elif kind in ATTACHMENTS:
+            self.end_text(learned)
             self.visit_attachment(turn, part)
         else:
             raise ValueError(f"unknown content part: {kind}")
 
-    def visit_text(self, part: dict, learned: bool) -> None:
+    def end_text(self, learned: bool) -> None:
+        """Write the text parts since the last attachment, escaped as one text."""
         start = self.length
-        self.write(escape(part["text"]))
+        self.write(escape("".join(self.texts)))
+        self.texts.clear()
         if learned and self.length > start:
             self.loss_spans.append({"start": start, "stop": self.length})
 
@@ -95,6 +100,7 @@ def format_turns(turns) -> tuple[str, list[dict], list[dict]]:
         visitor.write(TURN + escape(turn["role"]) + SAYS)
         for part in turn["parts"] if turn["parts"] is not None else ():
             visitor.visit(number, part, turn["role"] == "assistant")
+        visitor.end_text(turn["role"] == "assistant")
         visitor.write(END)
     return "".join(visitor.pieces), visitor.loss_spans, visitor.attachments
 

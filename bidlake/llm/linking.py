@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.operators.identity import connected_components
+from bidlake.plans.storage import WorkTables
 
 # Rows that one task aims to hold at a time.
 TASK_ROWS = 100_000
@@ -48,11 +49,12 @@ def links_in_buckets(
     reads.  `compare(rows, bounds)` gets rows sorted by bucket and the bounds of
     the buckets, and yields arrays of linked row positions.
     """
-    members = members.checkpoint(eager=True)
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint(eager=True)
+    work = WorkTables(members.sparkSession, "links")
+    stored = work.store(members)
+    sizes = work.store(stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     total = sizes.agg(F.sum("n"), F.max("n")).first()
     tasks = max(1, -(-(total[0] or 0) // TASK_ROWS))
-    rows = members.join(sizes, "bucket")
+    rows = stored.join(sizes, "bucket")
     if (total[1] or 0) > block_rows:
         blocks = F.ceil(F.col("n") / block_rows).cast("int")
         own = F.pmod(F.xxhash64("node"), blocks).cast("int")
@@ -74,7 +76,10 @@ def links_in_buckets(
         linked = labels != np.arange(len(nodes))
         return pd.DataFrame({"src": nodes[linked], "dst": nodes[labels[linked]]})
 
-    return rows.groupBy("task").applyInPandas(link, "src long, dst long").distinct().checkpoint(eager=True)
+    links = work.store(rows.groupBy("task").applyInPandas(link, "src long, dst long").distinct())
+    work.remove(stored)
+    work.remove(sizes)
+    return links
 
 
 def grouped(links: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from bidlake.llm.linking import grouped, links_in_buckets
 from bidlake.llm.text import SPACED, WORD_BASE, mixed_bits, ngrams, range_hashes, winnowed, words
 from bidlake.operators.joins import join_splitting_hot_keys
+from bidlake.plans.storage import WorkTables
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -166,55 +167,74 @@ def _similar(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[np.ndarra
         yield a + left, a + right
 
 
-def _clusters(paragraphs: DataFrame, documents: DataFrame) -> DataFrame:
+def _clusters(paragraphs: DataFrame, documents: DataFrame, work: WorkTables) -> DataFrame:
     """(node, group_id) for paragraphs that are similar to a different one."""
     keys = paragraphs.select("node", F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = shared.select("bucket").checkpoint(eager=True)
-    if shared.count() <= BROADCAST_BUCKETS:
-        shared = F.broadcast(shared)
-    members = keys.join(shared, "bucket").distinct().checkpoint(eager=True)
+    shared = work.store(shared.select("bucket"))
+    small = shared.count() <= BROADCAST_BUCKETS
+    members = work.store(keys.join(F.broadcast(shared) if small else shared, "bucket").distinct())
     # Similar paragraphs meet in most bands: of buckets with the same members one is enough.
     alike = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum")
     )
     chosen = alike.groupBy("n", "sum").agg(F.min("bucket").alias("bucket")).select("bucket")
-    members = members.join(chosen, "bucket").checkpoint(eager=True)
-    texts = _shingles(documents).join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    return grouped(links_in_buckets(members.join(texts, "node"), _similar, BLOCK_ROWS))
-
-
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, stop, kept_in): text that another document has as well.
-
-    start and stop are bytes of the UTF-8 text; spans may overlap.  kept_in is the
-    document that keeps its copy, so rows with kept_in = doc_id show what was
-    copied, all others what is to be cut.  Null texts, texts below 25 words and
-    repeats within one document give no rows; nor do rows without a doc_id.
-    """
-    runs = _runs(documents).checkpoint(eager=True)
+    compared = work.store(members.join(chosen, "bucket"))
+    work.remove(members)
+    work.remove(shared)
+    texts = _shingles(documents).join(compared.select("node").distinct(), "node").dropDuplicates(["node"])
+    links = links_in_buckets(compared.join(texts, "node"), _similar, BLOCK_ROWS)
+    work.remove(compared)
+    return grouped(links)
+
+
+def _repeated_runs(documents: DataFrame, work: WorkTables) -> DataFrame:
+    """(doc_id, start, stop, kept_in): runs of words that fill no line of their own."""
+    runs = work.store(_runs(documents))
     common = runs.groupBy("run").agg(
         F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")
     )
     common = common.where("kept_in < last").drop("last")
-    exact = join_splitting_hot_keys(runs, common, "run", "copies", HOT_COPIES)
+    found = join_splitting_hot_keys(runs, common, "run", "copies", HOT_COPIES)
+    found = work.store(found.select("doc_id", "start", "stop", "kept_in"))
+    work.remove(runs)
+    return found
+
 
-    paragraphs = _paragraphs(documents).checkpoint(eager=True)
+def _similar_paragraphs(documents: DataFrame, work: WorkTables) -> DataFrame:
+    """(doc_id, start, stop, kept_in): paragraphs that are equal or nearly so."""
+    paragraphs = work.store(_paragraphs(documents))
     # Equal paragraphs are counted first, so a cluster has one row for each different text.
     texts = paragraphs.groupBy("node").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")
-    ).join(_clusters(paragraphs, documents), "node", "left")
+    ).join(_clusters(paragraphs, documents, work), "node", "left")
     # A text that resembles no other is a cluster of its own copies.
     texts = texts.where("group_id IS NOT NULL OR first < last").withColumn("group_id", F.coalesce("group_id", "node"))
-    texts = texts.checkpoint(eager=True)
+    texts = work.store(texts)
     kept = texts.groupBy("group_id").agg(
         F.min("first").alias("kept_in"), F.max("last").alias("until"), F.count(F.lit(1)).alias("texts")
     )
     kept = kept.where("kept_in < until").drop("until")
     owners = join_splitting_hot_keys(texts, kept, "group_id", "texts", HOT_COPIES).select("node", "kept_in", "copies")
-    similar = join_splitting_hot_keys(paragraphs, owners, "node", "copies", HOT_COPIES)
-    exact, similar = (found.select("doc_id", "start", "stop", "kept_in") for found in (exact, similar))
-    return exact.unionByName(similar)
+    found = join_splitting_hot_keys(paragraphs, owners, "node", "copies", HOT_COPIES)
+    found = work.store(found.select("doc_id", "start", "stop", "kept_in"))
+    work.remove(paragraphs)
+    work.remove(texts)
+    return found
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """(doc_id, start, stop, kept_in): text that another document has as well.
+
+    start and stop are bytes of the UTF-8 text; spans may overlap.  kept_in is the
+    document that keeps its copy, so rows with kept_in = doc_id show what was
+    copied, all others what is to be cut.  Null texts, texts below 25 words and
+    repeats within one document give no rows; nor do rows without a doc_id.
+
+    The searches run one after the other, and each stores only what it finds.
+    """
+    work = WorkTables(documents.sparkSession, "passages")
+    return _repeated_runs(documents, work).unionByName(_similar_paragraphs(documents, work))
 
 
 def repeats_by_document(documents: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.llm.linking import grouped, links_in_buckets
+from bidlake.plans.storage import WorkTables
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -134,7 +135,8 @@ def near_duplicates(
 
     component_id is the smallest doc_id reachable over links of at most
     `max_bits` differing bits; a document without links is its own component.
-    Null and wordless texts have fingerprint 0 and link like any other.
+    Null and wordless texts have fingerprint 0 and link like any other.  A row without a
+    doc_id has the component of the documents with its fingerprint, or NULL if there is none.
     `segments` must exceed `max_bits`.
     """
     own = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
@@ -148,7 +150,7 @@ def near_duplicates(
         )
         for i, (start, bits) in enumerate(_bucket_masks(segments, max_bits))
     ]
-    members = distinct.select("node", "fingerprint", F.explode(F.array(*keys)).alias("s")).select(
+    members = distinct.where("node IS NOT NULL").select("node", "fingerprint", F.explode(F.array(*keys)).alias("s")).select(
         "node", "fingerprint", "s.segment", "s.bucket"
     )
     links = links_in_buckets(members, _comparison(_segment_masks(segments), max_bits), block_rows)
@@ -162,8 +164,24 @@ def near_duplicates(
 def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near-duplicates of an earlier one, with all their columns.
 
-    The document with the smallest doc_id of each group stays.
+    The document with the smallest doc_id of each group stays.  Rows that share a doc_id
+    are one document, which goes if one of its texts repeats an earlier document; else
+    the row with the smallest text stays.  Rows without a doc_id come last: they go if
+    any document has their fingerprint, and of those with the same one a single row stays.
     """
     found = near_duplicates(documents, shingle_words, max_bits)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    ids = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("goes"), F.count(F.lit(1)).alias("rows")
+    ).where("goes OR rows > 1")
+    ids = WorkTables(documents.sparkSession, "groups").store(ids.select(F.col("doc_id").alias("id"), "goes"))
+    own = documents["doc_id"]
+    single = documents.where(own.isNotNull()).join(ids, own == ids["id"], "left_anti")
+
+    # Whole rows travel as one column, so no name of theirs can clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    smallest = F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
+    repeated = documents.join(ids.where("NOT goes"), own == ids["id"], "left_semi").select(row).groupBy("row.doc_id").agg(smallest)
+    known = found.where("doc_id IS NOT NULL").select("fingerprint").distinct()
+    nameless = documents.where(own.isNull()).select(row).withColumn("fingerprint", fingerprint(F.col("row.text"), shingle_words))
+    nameless = nameless.join(known, "fingerprint", "left_anti").groupBy("fingerprint").agg(smallest)
+    return single.unionByName(repeated.select("row.*")).unionByName(nameless.select("row.*"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from bidlake.llm import article, chat, language_model, mixing, neighbours, toxicity, url_rules
@@ -154,6 +156,30 @@ def test_chat_format_reads_back_and_expands_attachments(spark):
     assert "see <|image|><|audio|>" in found[2].formatted and found[2].n_turns == 2
 
 
+def test_control_strings_split_over_text_parts_read_back(spark):
+    rnd = np.random.default_rng(31)
+    # Made-up turns: markers cut at random places, as an attacker might send them.
+    turns = []
+    for number in range(200):
+        text = "".join(rnd.choice([*chat.CONTROL, "\\", "<", "ok ", "|>"], 5))
+        cuts = [0, *sorted(rnd.integers(0, len(text) + 1, 3).tolist()), len(text)]
+        parts = [("text", text[a:b], None, None) for a, b in zip(cuts, cuts[1:])]
+        turns.append({"role": "assistant", "parts": [dict(zip(("kind", "text", "ref", "units"), p)) for p in parts], "text": text})
+    formatted, spans, _ = chat.format_turns(turns)
+    assert chat.read_back(formatted) == [("assistant", t["text"]) for t in turns]
+    assert [chat.unescape(formatted[s["start"] : s["stop"]]) for s in spans] == [t["text"] for t in turns]
+
+
+def test_time_of_a_malformed_page_grows_with_its_length():
+    def seconds(pieces: int) -> float:
+        start = time.process_time()
+        assert len(article.main_text("<p>word" + "<i>x</b>" * pieces)) == pieces + 4
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(80_000) < 8 * 4 * max(seconds(10_000), 0.05)
+
+
 def test_mix_keeps_every_prefix_within_one_block(documents):
     docs = documents([None] * 900, ["a"] * 600 + ["b"] * 200 + [None] * 100)
     rows = mixing.mixed(docs, {"a": 0.5, "b": 0.4, "c": 0.1}, blocks=90, group_rows=50).orderBy("mix_position").collect()

@@ -107,3 +107,17 @@ def test_wrapped_paragraph_with_one_edit_is_cut_whole(documents):
     texts = [f"{prose(9)}\n\n{wrap(paragraph)}\n\n{prose(40)}", f"{prose(30)}\n \n{wrap(edited)}\n\n{prose(7)}"]
     cleaned = {r.doc_id: r.text for r in passages.without_repeats(documents(texts)).collect()}
     assert cleaned[0] == texts[0] and len(cleaned[1].split()) == 37
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = "one two three four five", "six seven eight nine ten"
+    rows = [
+        (1, text), (1, text), (2, text), (None, text), (3, other), (3, "a different text of this id"), (None, "of nobody"),
+        (None, "of nobody"), (4, None), (5, ""), (None, None), (6, other),
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "doc_id AS id", "7 AS row")
+    kept = simhash.one_per_group(table)
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == [
+        (0, "of nobody"), (1, text), (3, "a different text of this id"), (4, None),
+    ]
