@@ -31,6 +31,7 @@ STREAMS = {
     "log-ingest": jobs.start_log_ingest,
     "city-kpi": jobs.start_city_kpi,
     "hourly-requests": jobs.start_hourly_requests,
+    "request-impressions": jobs.start_request_impressions,
     "hourly-requests-watermark": jobs.start_hourly_requests_watermark,
     "app-funnel": jobs.start_app_funnel,
 }

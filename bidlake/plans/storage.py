@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -166,6 +167,14 @@ def read_all_snapshots(spark: SparkSession, root: str, part: str = "data") -> Da
     return spark.read.option("basePath", root).parquet(*[f"{root}/v={v}/{part}" for v in complete])
 
 
+def read_latest_rows(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
+    """One row per key from a store whose versions hold changed rows only: the newest one."""
+    rows = read_all_snapshots(spark, root)
+    values = [c for c in rows.columns if c not in (*key, "v")]
+    newest = F.max_by(F.struct(*values), "v").alias("newest")
+    return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
+
+
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write `df` as the single part of the next version under `root`."""
     return write_snapshot_parts(df.sparkSession, root, {"data": df})

@@ -11,6 +11,8 @@ Sinks publish complete results only:
 
 * metric reports are published after each micro-batch as a new snapshot
   version of the complete report (see :mod:`bidlake.plans.storage`);
+* results that grow with time are published as the rows that changed, one snapshot
+  version per micro-batch, and a reader takes the newest row of each key;
 * the typed log table gets one batch folder per micro-batch plus a manifest
   entry written after it (the layout of :mod:`bidlake.plans.ingest`), and a
   replayed micro-batch whose manifest exists is skipped;
@@ -33,13 +35,18 @@ from bidlake.operators.kpi import GEO, finish_kpi
 from bidlake.operators.quality import event_time_utc
 from bidlake.plans.ingest import LINE_KEY, ingested_files
 from bidlake.plans.storage import (
-    latest_snapshot, matching_paths, named_once, qualified_path, read_snapshot, write_snapshot,
+    latest_snapshot, matching_paths, named_once, qualified_path, read_all_snapshots, read_latest_rows, read_snapshot,
+    write_snapshot,
 )
 from bidlake.schema import LOG_COLUMNS, UNKNOWN
 from bidlake.sources.raw_log import PARSED_LOG_SQL, parse_log_lines
 from bidlake.sources.text_lines import number_lines, relative_name, with_block_metadata
 
 
+# A line is timely if its file lands within this time after its event.
+LANDS_WITHIN = "48 HOURS"
+
+
 def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
     """Streaming raw lines with file_path (absolute), block_start, file_mtime and value."""
     text = (
@@ -97,14 +104,70 @@ def start_hourly_requests(
 ) -> StreamingQuery:
     """Raw requests per event hour and city; a late line still counts in its own hour.
 
-    No hour is ever closed, so state keeps one row per hour and city.
+    No hour is ever closed, so state keeps one row per hour and city.  Each micro-batch
+    publishes only the hours that changed; read them with :func:`hourly_requests`.
     """
     counts = (
         _raw_requests(_parsed_stream(spark, landing, max_files))
         .groupBy(hour_of().alias("hour"), *GEO)
         .agg(F.count(F.lit(1)).alias("raw_requests"))
     )
-    return _start(counts, "complete", checkpoint, _publish_each_batch(report_root), available_now)
+    return _start(counts, "update", checkpoint, _publish_each_batch(report_root), available_now)
+
+
+def hourly_requests(spark: SparkSession, report_root: str) -> DataFrame:
+    """The published counts of :func:`start_hourly_requests`."""
+    return read_latest_rows(spark, report_root, ["hour", *GEO])
+
+
+def _timely_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
+    """Typed rows with `event_time`, of lines whose file landed up to LANDS_WITHIN after it.
+
+    Files are read in the order they land, so a later line is never older than the
+    latest event seen so far less LANDS_WITHIN.  With that as the watermark, no timely
+    line comes too late and all state is bounded.
+    """
+    lines = landed_lines(spark, landing, max_files).select("file_mtime", "value")
+    rows = parse_log_lines(lines, keep=["file_mtime"]).withColumn("event_time", event_time_utc())
+    delay = F.col("file_mtime") - F.col("event_time")
+    return rows.where(delay.between(F.expr("INTERVAL 0 HOURS"), F.expr(f"INTERVAL {LANDS_WITHIN}"))).withWatermark(
+        "event_time", LANDS_WITHIN.lower()
+    )
+
+
+def start_request_impressions(
+    spark: SparkSession, landing: str, checkpoint: str, report_root: str,
+    max_files: int = 1, available_now: bool = False,
+) -> StreamingQuery:
+    """Match each ad request with the impression that follows in its session within an hour.
+
+    Two streams over the same files are joined: a request and an impression meet when
+    both are in state, whichever lands first, and are forgotten once no timely line can
+    match them.  Every request is also published on its own, so one without an
+    impression has a row too.  Read the result with :func:`request_impressions`.
+    """
+    key = ["sessionid", "request_time"]
+    rows = _timely_stream(spark, landing, max_files).where(F.col("sessionid") != "")
+    requests = _raw_requests(rows).select("sessionid", "event_time", F.col("requestdate").alias("request_time"))
+    shown = _timely_stream(spark, landing, max_files).where(M.effective() & (F.col("requestmode") == 2)).select(
+        F.col("sessionid").alias("shown_in"), F.col("event_time").alias("shown_at"), F.col("requestdate").alias("impression_time")
+    )
+    # Repeated lines are left out before they can multiply in the join.
+    requests = requests.dropDuplicatesWithinWatermark(key)
+    shown = shown.dropDuplicatesWithinWatermark(["shown_in", "impression_time"])
+    within = F.col("shown_at").between(F.col("event_time"), F.col("event_time") + F.expr("INTERVAL 1 HOUR"))
+    matched = requests.join(shown, (F.col("sessionid") == F.col("shown_in")) & within)
+    found = matched.select(*key, "impression_time").unionByName(
+        requests.select(*key, F.lit(None).cast("string").alias("impression_time"))
+    )
+    earliest = lambda batch: batch.groupBy(*key).agg(F.min("impression_time").alias("impression_time"))
+    return _start(found, "append", checkpoint, _publish_each_batch(report_root, earliest), available_now)
+
+
+def request_impressions(spark: SparkSession, report_root: str) -> DataFrame:
+    """(sessionid, request_time, impression_time): the published matches, the earliest one per request."""
+    rows = read_all_snapshots(spark, report_root)
+    return rows.groupBy("sessionid", "request_time").agg(F.min("impression_time").alias("impression_time"))
 
 
 def start_hourly_requests_watermark(
@@ -211,3 +274,16 @@ SELECT substr(requestdate, 1, 13) AS hour, provincename, cityname, count(*) AS r
 FROM ({PARSED_LOG_SQL}) WHERE requestmode = 1 AND processnode >= 1
 GROUP BY 1, 2, 3
 """
+
+STREAM_REQUEST_IMPRESSIONS_SQL = f"""
+WITH timely AS (
+  SELECT *, CAST(requestdate AS TIMESTAMP) AS t FROM ({PARSED_LOG_SQL})
+  WHERE regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_cast(requestdate AS TIMESTAMP) IS NOT NULL AND sessionid <> ''
+    AND epoch_us(file_mtime) - epoch_us(try_cast(requestdate AS TIMESTAMP)) BETWEEN 0 AND 48 * 3600000000)
+SELECT r.sessionid, r.requestdate AS request_time, min(i.requestdate) AS impression_time
+FROM (SELECT DISTINCT sessionid, requestdate, t FROM timely WHERE requestmode = 1 AND processnode >= 1) r
+LEFT JOIN (SELECT * FROM timely WHERE iseffective = 1 AND requestmode = 2) i
+  ON i.sessionid = r.sessionid AND i.t BETWEEN r.t AND r.t + INTERVAL 1 HOUR
+GROUP BY 1, 2
+"""

@@ -93,7 +93,7 @@ def test_app_funnel_stream_equals_batch_report(spark, scratch):
 def test_hourly_stream_counts_late_lines_in_their_hour(spark, scratch):
     _, out = _two_phases(spark, scratch, lambda l, c, o: jobs.start_hourly_requests(
         spark, l, c, o, max_files=1, available_now=True))
-    got = sorted(tuple(r) for r in read_snapshot(spark, out).collect())
+    got = sorted(tuple(r) for r in jobs.hourly_requests(spark, out).collect())
     assert got == sorted([
         ("2026-05-04 10", "P", "C1", 2), ("2026-05-04 10", "P", "C2", 1), ("2026-05-04 14", "P", "C1", 1),
         ("bad date", "P", "C1", 1), ("2026-05-04 13", "Q", "C3", 1), ("2026-05-04 16", "P", "C1", 1),
@@ -137,3 +137,25 @@ def test_app_funnel_stream_keeps_its_dictionary_over_a_restart(spark, scratch):
 
     _, out = _two_phases(spark, scratch, start)
     assert {r.appname for r in read_snapshot(spark, out).collect()} == {"OLD", "One"}
+
+
+def test_requests_meet_impressions_whichever_lands_first(spark, scratch):
+    event = lambda session, time, mode: log_line({
+        "sessionid": session, "requestdate": f"2026-05-04 {time}", "requestmode": mode, "processnode": 1, "iseffective": 1})
+    files = [
+        (12, [event("a", "10:30:00", 2), event("b", "10:00:00", 1), event("b", "10:00:00", 1), event("c", "11:00:00", 1)]),
+        (13, [event("a", "10:00:00", 1), event("b", "11:00:01", 2), event("a", "10:20:00", 2), event("", "10:00:00", 1)]),
+        (60, [event("b", "10:00:00", 2), event("c", "12:00:00", 2), event("d", "11:59:59", 1), event("d", "12:00:00", 1)]),
+    ]
+    landing, checkpoint, out = (os.path.join(scratch, p) for p in ("landing", "ck", "out"))
+    os.makedirs(landing)
+    for hour, lines in files:
+        path = os.path.join(landing, f"{hour}.log.bz2")
+        with bz2.open(path, "wt", encoding="utf-8") as text:
+            text.write("\n".join(lines) + "\n")
+        at = 1_777_852_800 + hour * 3600  # hours after 2026-05-04 00:00 UTC
+        os.utime(path, (at, at))
+        _run(lambda l, c, o: jobs.start_request_impressions(spark, l, c, o, available_now=True), landing, checkpoint, out)
+    got = sorted((r[0], r[1][11:], r[2] and r[2][11:]) for r in jobs.request_impressions(spark, out).collect())
+    # The last file lands 60 hours after midnight, too late for events before noon.
+    assert got == [("a", "10:00:00", "10:20:00"), ("b", "10:00:00", None), ("c", "11:00:00", "12:00:00"), ("d", "12:00:00", None)]
