@@ -6,8 +6,12 @@ buckets.  A factorization machine scores a text by a weight for each bucket plus
 an interaction for each two buckets, the product of their factors, so an insult
 next to the mention of a group can weigh more than both alone.
 
-Buckets are chosen by a test of independence between term and label over all
-labelled texts; the machine is then fitted to a bounded sample of them.
+The machine sees every bucket that depends on the label, by a test of independence over
+all labelled texts.  Some terms tell only beside others: a group is mentioned as often
+in clean texts as in toxic ones, but not next to an insult.  So the test is made again
+among the texts that hold a warning, a term much more usual in toxic texts, and what
+depends on the label there is seen as well.  The machine is then fitted to a bounded
+sample of the labelled texts.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ BUCKETS = 1 << 18
 STEM_LETTERS = (4, 5, 6)
 # Least G statistic (one degree of freedom) of a bucket that the machine sees.
 LEAST_EVIDENCE = 15.0
-MAX_TERMS = 4_096
+# A telling term is a warning if toxic texts hold it so many times as often as clean ones.
+WARNING = 2.0
 # Most labelled texts that the machine is fitted to.
 SAMPLE_ROWS = 20_000
 FACTORS = 4
@@ -146,16 +151,22 @@ def _adam(moments: np.ndarray, gradient, step: int, rate: float):
     return rate * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
 
 
-def _telling_buckets(labelled: DataFrame) -> list[int]:
-    """Buckets whose presence depends on the label, strongest first, over all labelled texts."""
+def _evidence(labelled: DataFrame, warnings: np.ndarray | None = None) -> DataFrame:
+    """(bucket, evidence, lean) of the buckets whose presence depends on the label.
+
+    evidence is the G statistic, lean how many times as often toxic texts hold the bucket.
+    With `warnings` (a flag per bucket) only texts that hold one of those are counted.
+    """
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, rows = np.zeros((2, BUCKETS), np.int64), np.zeros(2, np.int64)
         terms = _Terms(np.arange(BUCKETS))
         for part in parts:
             for label, text in zip(part["toxic"], part["text"]):
-                seen[label, terms.of(text)] += 1
-                rows[label] += 1
+                own = terms.of(text)
+                if warnings is None or warnings[own].any():
+                    seen[label, own] += 1
+                    rows[label] += 1
         used = np.flatnonzero(seen.any(axis=0))
         yield pd.DataFrame({
             "bucket": np.append(used, -1), "clean": np.append(seen[0, used], rows[0]),
@@ -166,9 +177,9 @@ def _telling_buckets(labelled: DataFrame) -> list[int]:
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     ).checkpoint(eager=True)
     total = counts.where("bucket = -1").first()
-    if not total or not total["clean"] or not total["toxic"]:
-        return []
-    rows = total["clean"] + total["toxic"]
+    all_clean, all_toxic = (total["clean"], total["toxic"]) if total else (0, 0)
+    # Without texts of both labels nothing depends on them.
+    rows = F.lit(max(all_clean + all_toxic, 1))
 
     def part(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -176,12 +187,21 @@ def _telling_buckets(labelled: DataFrame) -> list[int]:
     present = F.col("clean") + F.col("toxic")
     evidence = 2 * sum(
         part(seen, present * of / rows) + part(of - seen, (rows - present) * of / rows)
-        for seen, of in ((F.col("clean"), F.lit(total["clean"])), (F.col("toxic"), F.lit(total["toxic"])))
+        for seen, of in ((F.col("clean"), F.lit(all_clean)), (F.col("toxic"), F.lit(all_toxic)))
     )
-    telling = counts.where("bucket >= 0").select("bucket", evidence.alias("evidence")).where(
+    lean = (F.col("toxic") / max(all_toxic, 1)) / ((F.col("clean") + 0.5) / max(all_clean, 1))
+    return counts.where("bucket >= 0").select("bucket", evidence.alias("evidence"), lean.alias("lean")).where(
         F.col("evidence") >= LEAST_EVIDENCE
     )
-    return [r[0] for r in telling.orderBy(F.desc("evidence"), "bucket").limit(MAX_TERMS).collect()]
+
+
+def _telling_buckets(labelled: DataFrame) -> np.ndarray:
+    """Buckets that depend on the label, alone or beside a warning."""
+    alone = _evidence(labelled).toPandas()  # at most BUCKETS rows
+    warnings = np.zeros(BUCKETS, bool)
+    warnings[alone["bucket"][alone["lean"] >= WARNING]] = True
+    beside = _evidence(labelled, warnings).toPandas() if warnings.any() else alone
+    return np.union1d(alone["bucket"], beside["bucket"]).astype(np.int64)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:

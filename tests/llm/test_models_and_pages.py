@@ -70,6 +70,28 @@ def test_toxicity_is_learned_and_generalises(spark, documents):
     assert untaught.score(np.zeros(0, np.int64)) < 0.5
 
 
+# Made-up words stand for insults, groups and harmless company in the two tests below.
+def test_toxicity_that_no_sum_of_weights_can_tell(documents, spark):
+    random = np.random.default_rng(8)
+    kinds = [("insult", "folk", 1), ("insult", "game", 0), ("curse", "game", 1), ("curse", "folk", 0), ("", "", 0), ("", "", 0)]
+    texts = [" ".join([kinds[i % 6][0], *random.choice(["red", "blue", "tea", "sky"], 3), kinds[i % 6][1]]) for i in range(1200)]
+    known = spark.createDataFrame([(i, kinds[i % 6][2]) for i in range(900)], "doc_id long, toxic int")
+    docs = documents(texts)
+    machine = toxicity.train(docs, known)
+    scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.toxicity(docs["text"], machine)).collect()}
+    assert sum((scores[i] >= 0.5) == bool(kinds[i % 6][2]) for i in range(900, 1200)) >= 297
+    machine.factors[:] = 0  # what is left only adds up weights
+    assert sum((machine.score(toxicity._Terms(machine.position).of(texts[i])) >= 0.5) == bool(kinds[i % 6][2]) for i in range(900, 1200)) < 270
+
+
+def test_terms_that_tell_only_beside_a_warning_are_seen(documents, spark):
+    # "folk" is in half of the toxic and half of the clean texts, but beside "insult" only in toxic ones.
+    texts = ["insult folk"] * 50 + ["curse"] * 50 + ["insult"] * 40 + ["folk tea"] * 200 + ["tea"] * 160
+    known = spark.createDataFrame([(i, int(i < 100)) for i in range(500)], "doc_id long, toxic int")
+    position = toxicity.train(documents(texts), known).position
+    assert (position[toxicity._buckets("folk")] >= 0).all()
+
+
 def test_language_model_prefers_order_it_has_seen(documents):
     cycle = "a b c d e f g h".split()
     docs = documents([" ".join(cycle[(i + j) % 8] for j in range(200)) for i in range(300)] + [None, ""])
