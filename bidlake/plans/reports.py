@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlake.operators import apps, attribution, audience, geo, identity, kpi, places, profiles, quality, reach
+from bidlake.operators import apps, attribution, audience, geo, identity, kpi, places, profiles, quality, reach, traffic
 from bidlake.plans import tables
 from bidlake.plans.ingest import ingest_log_to_parquet as convert_to_parquet
 from bidlake.plans.ingest import ingest_until_done, read_ingested_log
@@ -307,6 +307,10 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.click_attribution(tables.bid_log(spark, data_dir))
 
 
+def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.traffic_anomalies(tables.bid_log(spark, data_dir))
+
+
 def repair_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = places.repair_place_names(tables.bid_log(spark, data_dir))
     return repaired.select("sessionid", "requestdate", "appid", "longitude", "lat", "provincename", "cityname")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck_rows, multiset_diff, spark_rows
-from bidlake.operators import apps, attribution, audience, geo, kpi, profiles, quality, reach
+from bidlake.operators import apps, attribution, audience, geo, kpi, profiles, quality, reach, traffic
 from bidlake.plans import reports as R
 from bidlake.sources import app_dict, raw_log
 
@@ -69,6 +69,7 @@ CASES = {
     "app_name_drift": (R.app_name_drift, apps.APP_NAME_DRIFT_SQL),
     "user_retention_report": (R.user_retention_report, audience.USER_RETENTION_SQL),
     "session_funnel_report": (R.session_funnel_report, audience.SESSION_FUNNEL_SQL),
+    "traffic_anomalies": (R.traffic_anomalies, traffic.TRAFFIC_ANOMALIES_SQL),
     "click_attribution": (R.click_attribution, attribution.CLICK_ATTRIBUTION_SQL),
     "ad_frequency_report": (R.ad_frequency_report, audience.AD_FREQUENCY_SQL),
 }
