@@ -209,5 +209,6 @@ def test_mix_keeps_every_prefix_within_one_block(documents):
     seen = {"a": 0, "b": 0, None: 0}
     for n, row in enumerate(rows[:500], 1):
         seen[row.source] += 1
-        assert all(abs(seen[s] - w * n) < 20 for s, w in (("a", 0.5), ("b", 0.4), (None, 0.1)))
+        if n % 10 == 0:  # a block ends
+            assert all(abs(seen[s] - w * n) < 10 for s, w in (("a", 0.5), ("b", 0.4), (None, 0.1)))
     assert mixing.mixed(docs.limit(0)).count() == 0
