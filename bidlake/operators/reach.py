@@ -25,6 +25,10 @@ GEO = ["provincename", "cityname"]
 # inside a 5% bound; small audiences stay exact in the sketch's list mode.
 HLL_LG_CONFIG_K = 14
 
+# Theta sketches can be intersected: 2^13 entries give about 1.1% standard error, measured
+# against the users of both sides together, and sets of up to that size are exact.
+THETA_LG_ENTRIES = 13
+
 
 def _known_user():
     key = TG.user_key()
@@ -133,6 +137,34 @@ def heavy_app_ids(log: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def app_audience_overlap(log: DataFrame, one_in: int = 1000) -> DataFrame:
+    """(app_a, app_b, users_a_est, users_b_est, shared_est) of every two large apps, app_a < app_b.
+
+    A large app has an id and at least one in `one_in` of all rows, so there are at most that
+    many.  Users without a device id are nobody's.  The log is reduced to one sketch of
+    users per large app; pairs meet as sketches, never as users.
+    """
+    counts = log.groupBy("appid").count()
+    total = counts.agg(F.sum("count")).scalar()
+    large = counts.where((F.col("appid") != "") & (F.col("count") * one_in >= total)).select("appid")
+    sketches = log.select("appid", known_user().alias("_user")).join(F.broadcast(large), "appid", "left_semi").groupBy(
+        "appid"
+    ).agg(F.theta_sketch_agg("_user", THETA_LG_ENTRIES).alias("_users")).checkpoint(eager=True)
+    ids = sketches.agg(F.collect_list("appid").alias("_ids"))
+    partners = F.explode(F.filter("_ids", lambda other: other > F.col("app_a"))).alias("app_b")
+    pairs = sketches.select(F.col("appid").alias("app_a"), F.col("_users").alias("_a"), ids.scalar().alias("_ids")).select(
+        "app_a", "_a", partners
+    ).join(F.broadcast(sketches.select(F.col("appid").alias("app_b"), F.col("_users").alias("_b"))), "app_b")
+
+    def users(sketch):
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return pairs.select(
+        "app_a", "app_b", users("_a").alias("users_a_est"), users("_b").alias("users_b_est"),
+        users(F.theta_intersection("_a", "_b")).alias("shared_est"),
+    )
+
+
 def winprice_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of won prices (in currency units) per province.
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlake.operators import apps, attribution, audience, geo, identity, kpi, places, profiles, quality, reach, traffic
+from bidlake.operators import (
+    apps, attribution, audience, bidding, capacity, geo, identity, kpi, places, profiles, quality, reach, traffic,
+)
 from bidlake.plans import tables
 from bidlake.plans.ingest import ingest_log_to_parquet as convert_to_parquet
 from bidlake.plans.ingest import ingest_until_done, read_ingested_log
@@ -311,6 +313,18 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_anomalies(tables.bid_log(spark, data_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.peak_concurrent_sessions(tables.bid_log(spark, data_dir))
+
+
+def win_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bidding.win_rate_curve(tables.bid_log(spark, data_dir))
+
+
+def app_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.app_audience_overlap(tables.bid_log(spark, data_dir))
+
+
 def repair_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = places.repair_place_names(tables.bid_log(spark, data_dir))
     return repaired.select("sessionid", "requestdate", "appid", "longitude", "lat", "provincename", "cityname")

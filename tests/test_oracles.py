@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck_rows, multiset_diff, spark_rows
-from bidlake.operators import apps, attribution, audience, geo, kpi, profiles, quality, reach, traffic
+from bidlake.operators import apps, attribution, audience, bidding, capacity, geo, kpi, profiles, quality, reach, traffic
 from bidlake.plans import reports as R
 from bidlake.sources import app_dict, raw_log
 
@@ -71,6 +71,8 @@ CASES = {
     "session_funnel_report": (R.session_funnel_report, audience.SESSION_FUNNEL_SQL),
     "traffic_anomalies": (R.traffic_anomalies, traffic.TRAFFIC_ANOMALIES_SQL),
     "click_attribution": (R.click_attribution, attribution.CLICK_ATTRIBUTION_SQL),
+    "peak_concurrent_sessions": (R.peak_concurrent_sessions, capacity.PEAK_CONCURRENT_SESSIONS_SQL),
+    "win_rate_curve": (R.win_rate_curve, bidding.WIN_RATE_CURVE_SQL),
     "ad_frequency_report": (R.ad_frequency_report, audience.AD_FREQUENCY_SQL),
 }
 
