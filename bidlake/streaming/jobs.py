@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidlake.functions import metrics as M
+from bidlake.functions.tags import known_user
 from bidlake.operators.apps import filter_app_identified
 from bidlake.operators.joins import bounded_broadcast
 from bidlake.operators.kpi import GEO, finish_kpi
@@ -45,6 +46,9 @@ from bidlake.sources.text_lines import number_lines, relative_name, with_block_m
 
 # A line is timely if its file lands within this time after its event.
 LANDS_WITHIN = "48 HOURS"
+# A visit goes on while its events are up to 30 minutes apart.  Times are whole seconds,
+# so the half second only settles that exactly 30 minutes still belong to it.
+IDLE_AFTER = "1800 seconds 500 milliseconds"
 
 
 def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
@@ -121,17 +125,18 @@ def hourly_requests(spark: SparkSession, report_root: str) -> DataFrame:
 
 
 def _timely_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
-    """Typed rows with `event_time`, of lines whose file landed up to LANDS_WITHIN after it.
+    """Typed rows with `event_time` and `line`, of lines whose file landed up to LANDS_WITHIN after it.
 
     Files are read in the order they land, so a later line is never older than the
-    latest event seen so far less LANDS_WITHIN.  With that as the watermark, no timely
-    line comes too late and all state is bounded.
+    latest event seen so far less LANDS_WITHIN.  With a second more than that as the
+    watermark, no timely line comes too late and all state is bounded.  `line` is a
+    digest of the whole text, equal for repeated lines.
     """
-    lines = landed_lines(spark, landing, max_files).select("file_mtime", "value")
-    rows = parse_log_lines(lines, keep=["file_mtime"]).withColumn("event_time", event_time_utc())
+    lines = landed_lines(spark, landing, max_files).select("file_mtime", "value", F.sha2("value", 256).alias("line"))
+    rows = parse_log_lines(lines, keep=["file_mtime", "line"]).withColumn("event_time", event_time_utc())
     delay = F.col("file_mtime") - F.col("event_time")
     return rows.where(delay.between(F.expr("INTERVAL 0 HOURS"), F.expr(f"INTERVAL {LANDS_WITHIN}"))).withWatermark(
-        "event_time", LANDS_WITHIN.lower()
+        "event_time", f"{LANDS_WITHIN} 1 SECOND".lower()
     )
 
 
@@ -170,6 +175,46 @@ def request_impressions(spark: SparkSession, report_root: str) -> DataFrame:
     return rows.groupBy("sessionid", "request_time").agg(F.min("impression_time").alias("impression_time"))
 
 
+def start_user_visits(
+    spark: SparkSession, landing: str, checkpoint: str, output: str,
+    max_files: int = 1, available_now: bool = False,
+) -> StreamingQuery:
+    """Group each user's events into visits that end after IDLE_AFTER without one.
+
+    Open visits are state: a late line may lengthen one or join two.  A visit that no
+    timely line can change any more is appended to the output and forgotten.  Lines
+    without a device id are left out, and repeated lines count once.  Read the result
+    with :func:`user_visits`.
+    """
+    rows = _timely_stream(spark, landing, max_files).withColumn("user_key", known_user()).where(F.col("user_key").isNotNull())
+    visits = (
+        rows.dropDuplicates(["event_time", "line"])
+        .groupBy("user_key", F.session_window("event_time", IDLE_AFTER))
+        .agg(F.min("requestdate").alias("visit_start"), F.max("requestdate").alias("visit_end"), F.count(F.lit(1)).alias("events"))
+        .select("user_key", "visit_start", "visit_end", "events")
+    )
+    writer = (
+        visits.writeStream.outputMode("append").format("parquet")
+        .option("checkpointLocation", checkpoint).option("path", output)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def user_visits(spark: SparkSession, checkpoint: str, output: str) -> DataFrame:
+    """(user_key, visit_start, visit_end, events): the visits of :func:`start_user_visits`, finished and open.
+
+    Open visits are read from the stream's saved state, as of its last micro-batch.  While
+    one is being finished, a visit that it closes may be seen both open and closed.
+    """
+    closed = spark.read.schema("user_key string, visit_start string, visit_end string, events bigint").parquet(output)
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    visits = operators.where(F.col("operatorName").startswith("sessionWindow")).first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", visits).load(checkpoint)
+    still_open = state.select("value.user_key", "value.min", "value.max", "value.count")
+    return closed.union(still_open)
+
+
 def start_hourly_requests_watermark(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
     allowed_lateness: str = "2 hours", max_files: int = 1, available_now: bool = False,
@@ -287,3 +332,20 @@ LEFT JOIN (SELECT * FROM timely WHERE iseffective = 1 AND requestmode = 2) i
   ON i.sessionid = r.sessionid AND i.t BETWEEN r.t AND r.t + INTERVAL 1 HOUR
 GROUP BY 1, 2
 """
+
+STREAM_USER_VISITS_SQL = f"""
+WITH timely AS (
+  SELECT DISTINCT value, requestdate, CAST(requestdate AS TIMESTAMP) AS t,
+    coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(androidid, ''), nullif(openudid, '')) AS user_key
+  FROM ({PARSED_LOG_SQL}) JOIN (SELECT file_name, line_no, value FROM log_lines) USING (file_name, line_no)
+  WHERE regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_cast(requestdate AS TIMESTAMP) IS NOT NULL
+    AND epoch_us(file_mtime) - epoch_us(try_cast(requestdate AS TIMESTAMP)) BETWEEN 0 AND 48 * 3600000000),
+gaps AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_key ORDER BY t) > INTERVAL 1800 SECONDS, false) AS is_new
+  FROM timely WHERE user_key IS NOT NULL),
+numbered AS (
+  SELECT *, count_if(is_new) OVER (PARTITION BY user_key ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM gaps)
+SELECT user_key, min(requestdate) AS visit_start, max(requestdate) AS visit_end, count(*) AS events
+FROM numbered GROUP BY user_key, visit
+"""

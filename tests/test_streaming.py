@@ -159,3 +159,40 @@ def test_requests_meet_impressions_whichever_lands_first(spark, scratch):
     got = sorted((r[0], r[1][11:], r[2] and r[2][11:]) for r in jobs.request_impressions(spark, out).collect())
     # The last file lands 60 hours after midnight, too late for events before noon.
     assert got == [("a", "10:00:00", "10:20:00"), ("b", "10:00:00", None), ("c", "11:00:00", "12:00:00"), ("d", "12:00:00", None)]
+
+
+def test_late_lines_lengthen_and_join_visits(spark, scratch):
+    event = lambda user, time, **more: log_line({"imei": user, "requestdate": f"2026-05-04 {time}"} | more)
+    files = [
+        (12, [event("a", "10:00:00"), event("a", "11:00:00"), event("b", "10:00:00"), event("", "10:00:00")]),
+        # Exactly half an hour joins two visits, a second more does not; repeated lines count once.
+        (13, [event("a", "10:30:00"), event("b", "10:30:01"), event("b", "10:30:01"), event("b", "10:00:00"), event("", "12:00:00", mac="c")]),
+        (58, [event("c", "12:30:00"), event("a", "10:05:00"), event("b", "09:59:59"), event("d", "57:00:00")]),
+        (60, [log_line({"imei": "d", "requestdate": "2026-05-06 12:00:00"}), event("a", "10:40:00")]),
+        # A line may land exactly 48 hours after its event, but no later.
+        (60, [event("c", "12:00:00", appid="x"), event("c", "11:59:59")]),
+        (84, [log_line({"imei": "d", "requestdate": "2026-05-07 12:00:00"})]),
+    ]
+    landing, checkpoint, out = (os.path.join(scratch, p) for p in ("landing", "ck", "out"))
+    os.makedirs(landing)
+    seen = []
+    for number, (hour, lines) in enumerate(files):
+        path = os.path.join(landing, f"{number}.log.bz2")
+        with bz2.open(path, "wt", encoding="utf-8") as text:
+            text.write("\n".join(lines) + "\n")
+        at = 1_777_852_800 + hour * 3600  # hours after 2026-05-04 00:00 UTC
+        os.utime(path, (at, at))
+        _run(lambda l, c, o: jobs.start_user_visits(spark, l, c, o, available_now=True), landing, checkpoint, out)
+        seen.append(sorted((r[0], r[1][8:], r[2][8:], r[3]) for r in jobs.user_visits(spark, checkpoint, out).collect()))
+    assert seen[0] == [("a", "04 10:00:00", "04 10:00:00", 1), ("a", "04 11:00:00", "04 11:00:00", 1), ("b", "04 10:00:00", "04 10:00:00", 1)]
+    assert seen[1] == [
+        ("a", "04 10:00:00", "04 11:00:00", 3), ("b", "04 10:00:00", "04 10:00:00", 1), ("b", "04 10:30:01", "04 10:30:01", 1),
+        ("c", "04 12:00:00", "04 12:00:00", 1),
+    ]
+    assert seen[-1] == [
+        ("a", "04 10:00:00", "04 11:00:00", 4), ("b", "04 10:00:00", "04 10:00:00", 1), ("b", "04 10:30:01", "04 10:30:01", 1),
+        ("c", "04 12:00:00", "04 12:30:00", 3), ("d", "06 12:00:00", "06 12:00:00", 1), ("d", "07 12:00:00", "07 12:00:00", 1),
+    ]
+    # Visits that nothing can change are forgotten.
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    assert {r[0] for r in state.select("value.user_key").collect()} == {"d"}
