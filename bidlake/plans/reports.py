@@ -18,6 +18,7 @@ from bidlake.operators import (
 from bidlake.plans import tables
 from bidlake.plans.ingest import ingest_log_to_parquet as convert_to_parquet
 from bidlake.plans.ingest import ingest_until_done, read_ingested_log
+from bidlake.plans.layout import files_to_read, write_clustered_log
 from bidlake.plans.shifted_lines import repair_shifted_lines as recover_shifted_lines
 from bidlake.plans.sql import APP_SPEND_SQL, sql_over_views
 from bidlake.plans.storage import fresh_work_path
@@ -391,6 +392,13 @@ def ingest_log_to_parquet(spark: SparkSession, data_dir: str, dst: str | None =
     return spark.read.parquet(target).select(*EVENT_PREVIEW_COLUMNS)
 
 
+def clustered_log_layout(spark: SparkSession, data_dir: str, dst: str | None = None, files: int = 64) -> DataFrame:
+    """Write the log clustered by day, city and app, and return how many files each of their values needs."""
+    target = dst or fresh_work_path(spark, "clustered_log")
+    write_clustered_log(tables.bid_log(spark, data_dir), target, files)
+    return files_to_read(spark, target)
+
+
 def validated_log_load(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
     """Load each undamaged event once, set damaged lines aside, and return every line's outcome."""
     outcomes = load_validated(tables.log_lines(spark, data_dir), dst or fresh_work_path(spark, "validated_log"))
