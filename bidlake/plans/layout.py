@@ -22,7 +22,7 @@ def _with_place(log: DataFrame, within: list[str], value: str, place: str) -> Da
     shares = valued.groupBy(*within, "_value").count().select(
         *[F.col(c).alias(f"_{c}") for c in within], F.col("_value").alias("_of"),
         (F.col("count") / total).alias("_share"), ((F.sum("count").over(in_order) - F.col("count")) / total).alias("_below"),
-    )
+    ).checkpoint(eager=True)  # counted once, however often the next cuts need it
     same = F.col("_value").eqNullSafe(F.col("_of"))
     for c in within:
         same = same & (F.col(c) == F.col(f"_{c}"))
