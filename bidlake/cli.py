@@ -119,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("kind", choices=sorted(STREAMS)), p.add_argument("landing")
     p.add_argument("checkpoint"), p.add_argument("output")
     p.add_argument("--dictionary", help="app dictionary (for app-funnel)")
-    p.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
+    p.add_argument("--max-files", type=int, help="files per micro-batch (else by size; hourly-requests-watermark: 100)")
     p.add_argument("--once", action="store_true", help="take what has landed, then stop")
 
     p = sub.add_parser("report", help="print a report over a data folder")
@@ -164,6 +164,8 @@ def main(argv: list[str] | None = None) -> int:
             if not args.dictionary:
                 raise SystemExit("app-funnel needs --dictionary")
             extra["dictionary"] = dict_last_wins(_entries(spark, args.dictionary, text=True))
+        elif args.kind == "hourly-requests-watermark" and not args.max_files:
+            args.max_files = 100
         query = STREAMS[args.kind](
             spark, args.landing, args.checkpoint, args.output,
             max_files=args.max_files, available_now=args.once, **extra,

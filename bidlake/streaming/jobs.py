@@ -2,11 +2,15 @@
 
 Source: a landing folder that receives delivered log files (plain or
 compressed text, any sub-folder layout).  Files are taken oldest first by
-modification time, `max_files` per micro-batch; the file name of a line is its
+modification time; the file name of a line is its
 path below the landing folder.  Every job keeps its progress (and aggregation
 state) in its checkpoint folder, so a stopped job resumes where it left off
 without losing or repeating a file.
 
+Every micro-batch has fixed costs: each part of the state is loaded and saved again.
+So unless `max_files` is given, a micro-batch takes files up to a size and not up to
+a number, and the state has as many parts as the cluster can work on, not more.
+
 Sinks publish complete results only:
 
 * metric reports are published after each micro-batch as a new snapshot
@@ -26,7 +30,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidlake.functions import metrics as M
 from bidlake.functions.tags import known_user
@@ -51,18 +55,24 @@ LANDS_WITHIN = "48 HOURS"
 IDLE_AFTER = "1800 seconds 500 milliseconds"
 
 
-def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    """Streaming raw lines with file_path (absolute), block_start, file_mtime and value."""
-    text = (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
-        .load(landing)
-    )
-    return with_block_metadata(text)
+# The landed files that one micro-batch takes, in bytes as they are stored.
+BATCH_BYTES = 64 << 20
+
+
+def landed_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Streaming raw lines with file_path (absolute), block_start, file_mtime and value.
+
+    A micro-batch takes `max_files` files or, without that, files of BATCH_BYTES in all.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if max_files is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return with_block_metadata(reader.load(landing))
 
 
-def _parsed_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
+def _parsed_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     """Typed rows of the landed lines (reports need no file names or positions)."""
     return parse_log_lines(landed_lines(spark, landing, max_files).select("value"))
 
@@ -73,15 +83,30 @@ def _publish_each_batch(report_root: str, finish=None):
     return publish
 
 
+def _begin(df: DataFrame, writer: DataStreamWriter, available_now: bool, state_parts: int | None = None) -> StreamingQuery:
+    """Start a stream whose state has `state_parts` parts, or two for each core, but never more than shuffles have.
+
+    A stream keeps the settings that its session has at the start, and the number of
+    parts for as long as its checkpoint, so the session gets its own setting back.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    conf, parts = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(parts)
+    try:
+        conf.set(parts, min(int(before), state_parts or 2 * df.sparkSession.sparkContext.defaultParallelism))
+        return writer.start()
+    finally:
+        conf.set(parts, before)
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _begin(df, writer, available_now)
 
 
 def start_city_kpi(
     spark: SparkSession, landing: str, checkpoint: str, report_root: str,
-    max_files: int = 1, available_now: bool = False,
+    max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Keep the eleven per-city metrics over every landed line.
 
@@ -104,7 +129,7 @@ def _raw_requests(parsed: DataFrame) -> DataFrame:
 
 def start_hourly_requests(
     spark: SparkSession, landing: str, checkpoint: str, report_root: str,
-    max_files: int = 1, available_now: bool = False,
+    max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Raw requests per event hour and city; a late line still counts in its own hour.
 
@@ -124,7 +149,7 @@ def hourly_requests(spark: SparkSession, report_root: str) -> DataFrame:
     return read_latest_rows(spark, report_root, ["hour", *GEO])
 
 
-def _timely_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
+def _timely_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     """Typed rows with `event_time` and `line`, of lines whose file landed up to LANDS_WITHIN after it.
 
     Files are read in the order they land, so a later line is never older than the
@@ -142,11 +167,11 @@ def _timely_stream(spark: SparkSession, landing: str, max_files: int) -> DataFra
 
 def start_request_impressions(
     spark: SparkSession, landing: str, checkpoint: str, report_root: str,
-    max_files: int = 1, available_now: bool = False,
+    max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Match each ad request with the impression that follows in its session within an hour.
 
-    Two streams over the same files are joined: a request and an impression meet when
+    The stream is joined with itself: a request and an impression meet when
     both are in state, whichever lands first, and are forgotten once no timely line can
     match them.  Every request is also published on its own, so one without an
     impression has a row too.  Read the result with :func:`request_impressions`.
@@ -154,14 +179,14 @@ def start_request_impressions(
     key = ["sessionid", "request_time"]
     rows = _timely_stream(spark, landing, max_files).where(F.col("sessionid") != "")
     requests = _raw_requests(rows).select("sessionid", "event_time", F.col("requestdate").alias("request_time"))
-    shown = _timely_stream(spark, landing, max_files).where(M.effective() & (F.col("requestmode") == 2)).select(
+    shown = rows.where(M.effective() & (F.col("requestmode") == 2)).select(
         F.col("sessionid").alias("shown_in"), F.col("event_time").alias("shown_at"), F.col("requestdate").alias("impression_time")
     )
     # Repeated lines are left out before they can multiply in the join.
-    requests = requests.dropDuplicatesWithinWatermark(key)
+    distinct = requests.dropDuplicatesWithinWatermark(key)
     shown = shown.dropDuplicatesWithinWatermark(["shown_in", "impression_time"])
     within = F.col("shown_at").between(F.col("event_time"), F.col("event_time") + F.expr("INTERVAL 1 HOUR"))
-    matched = requests.join(shown, (F.col("sessionid") == F.col("shown_in")) & within)
+    matched = distinct.join(shown, (F.col("sessionid") == F.col("shown_in")) & within)
     found = matched.select(*key, "impression_time").unionByName(
         requests.select(*key, F.lit(None).cast("string").alias("impression_time"))
     )
@@ -177,7 +202,7 @@ def request_impressions(spark: SparkSession, report_root: str) -> DataFrame:
 
 def start_user_visits(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
-    max_files: int = 1, available_now: bool = False,
+    max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Group each user's events into visits that end after IDLE_AFTER without one.
 
@@ -197,8 +222,7 @@ def start_user_visits(
         visits.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint).option("path", output)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _begin(visits, writer, available_now)
 
 
 def user_visits(spark: SparkSession, checkpoint: str, output: str) -> DataFrame:
@@ -225,6 +249,9 @@ def start_hourly_requests_watermark(
     latest event time seen minus the allowed lateness) passes an hour's end,
     the hour is appended to the output and its state dropped; lines that
     arrive for a closed hour are ignored.  State therefore stays bounded.
+
+    The watermark moves between micro-batches, so larger ones let more late lines count:
+    files are taken by number here.
     """
     parsed = _raw_requests(_parsed_stream(spark, landing, max_files)).withColumn(
         "event_time", event_time_utc()
@@ -240,13 +267,12 @@ def start_hourly_requests_watermark(
         counts.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint).option("path", output)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _begin(counts, writer, available_now)
 
 
 def start_app_funnel(
     spark: SparkSession, landing: str, checkpoint: str, report_root: str, dictionary: DataFrame,
-    max_files: int = 1, available_now: bool = False,
+    max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Request funnel per app name, blank names filled from a fixed dictionary.
 
@@ -269,7 +295,7 @@ def start_app_funnel(
     return _start(funnel, "complete", checkpoint, _publish_each_batch(report_root), available_now)
 
 
-def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str, max_files: int, stream: str):
+def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str, max_files: int | None, stream: str):
     # Files that other streams or batch runs had committed when this one started;
     # its own files are tracked by its checkpoint.
     taken = ingested_files(spark, table_root).checkpoint(eager=True)
@@ -281,7 +307,7 @@ def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str,
         # Every attempt writes under its own name, so a replay never touches
         # the folders of an attempt that stopped half-way.
         batch_name = prefix + uuid.uuid4().hex[:8]
-        blocks_at_most = max_files + batch.rdd.getNumPartitions()
+        blocks_at_most = max_files and max_files + batch.rdd.getNumPartitions()
         numbered = number_lines(batch, blocks_at_most=blocks_at_most).select(
             relative_name("file_path", landing_uri).alias("file_name"), "line_no", "value"
         ).join(taken, "file_name", "left_anti")
@@ -295,7 +321,7 @@ def _append_typed_batch(spark: SparkSession, landing_uri: str, table_root: str,
 
 def start_log_ingest(
     spark: SparkSession, landing: str, checkpoint: str, table_root: str,
-    max_files: int = 1, available_now: bool = False,
+    max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Convert landed files into the typed log table, each line exactly once.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import bz2
 import os
 
-
+import pytest
 
 from builders import log_line, make_dict_lines, make_lines
 from compare import multiset_diff
@@ -112,6 +112,20 @@ def test_watermarked_hours_close_and_drop_later_lines(spark, scratch):
     ])
 
 
+JOBS = {
+    "log_ingest": jobs.start_log_ingest,
+    "request_impressions": jobs.start_request_impressions,
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_many_small_files_take_one_micro_batch(spark, scratch, job):
+    landing, checkpoint, out = (os.path.join(scratch, p) for p in ("landing", "ck", "out"))
+    _land(landing, list(FILES))
+    _run(lambda l, c, o: JOBS[job](spark, l, c, o, available_now=True), landing, checkpoint, out)
+    # One record of the source for each micro-batch that read files.
+    assert [n for n in os.listdir(f"{checkpoint}/sources/0") if not n.startswith(".")] == ["0"]
+
 
 def test_two_ingest_streams_fill_one_table(spark, scratch):
     out, names, written = os.path.join(scratch, "out"), sorted(FILES), []
