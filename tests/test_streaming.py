@@ -115,6 +115,7 @@ def test_watermarked_hours_close_and_drop_later_lines(spark, scratch):
 JOBS = {
     "log_ingest": jobs.start_log_ingest,
     "request_impressions": jobs.start_request_impressions,
+    "user_visits": jobs.start_user_visits,
 }
 
 
