@@ -116,6 +116,8 @@ JOBS = {
     "log_ingest": jobs.start_log_ingest,
     "request_impressions": jobs.start_request_impressions,
     "user_visits": jobs.start_user_visits,
+    "app_funnel": lambda spark, *folders, **how: jobs.start_app_funnel(
+        spark, *folders, dict_last_wins(parse_app_dict(make_dict_lines(spark, ["a0:Zero"]))), **how),
 }
 
 
