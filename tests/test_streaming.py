@@ -118,6 +118,7 @@ JOBS = {
     "user_visits": jobs.start_user_visits,
     "app_funnel": lambda spark, *folders, **how: jobs.start_app_funnel(
         spark, *folders, dict_last_wins(parse_app_dict(make_dict_lines(spark, ["a0:Zero"]))), **how),
+    "hourly_requests": jobs.start_hourly_requests,
 }
 
 
