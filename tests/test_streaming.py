@@ -119,6 +119,7 @@ JOBS = {
     "app_funnel": lambda spark, *folders, **how: jobs.start_app_funnel(
         spark, *folders, dict_last_wins(parse_app_dict(make_dict_lines(spark, ["a0:Zero"]))), **how),
     "hourly_requests": jobs.start_hourly_requests,
+    "city_kpi": jobs.start_city_kpi,
 }
 
 
