@@ -53,6 +53,8 @@ LANDS_WITHIN = "48 HOURS"
 # A visit goes on while its events are up to 30 minutes apart.  Times are whole seconds,
 # so the half second only settles that exactly 30 minutes still belong to it.
 IDLE_AFTER = "1800 seconds 500 milliseconds"
+# Counts of the few hours that are still open are one small row per hour and city.
+OPEN_HOURS_PARTS = 4
 
 
 # The landed files that one micro-batch takes, in bytes as they are stored.
@@ -267,7 +269,7 @@ def start_hourly_requests_watermark(
         counts.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint).option("path", output)
     )
-    return _begin(counts, writer, available_now)
+    return _begin(counts, writer, available_now, OPEN_HOURS_PARTS)
 
 
 def start_app_funnel(

@@ -110,6 +110,9 @@ def test_watermarked_hours_close_and_drop_later_lines(spark, scratch):
         ("2026-05-04 10", "P", "C1", 1), ("2026-05-04 10", "P", "C2", 1),
         ("2026-05-04 13", "Q", "C3", 1),
     ])
+    # Few rows are open at a time, so few parts hold them; the session keeps its own setting.
+    assert len([n for n in os.listdir(os.path.join(scratch, "ck/state/0")) if n.isdigit()]) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 JOBS = {
