@@ -65,7 +65,13 @@ def landed_lines(spark: SparkSession, landing: str, max_files: int | None = None
     """Streaming raw lines with file_path (absolute), block_start, file_mtime and value.
 
     A micro-batch takes `max_files` files or, without that, files of BATCH_BYTES in all.
+
+    Its files are looked up by two tasks for each core at most.  By default each file has
+    its own task, which sends kilobytes to the driver.  A running stream looks this
+    setting up in the session that it reads with, so the session keeps it.
     """
+    lookups = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(lookups, min(int(spark.conf.get(lookups)), 2 * spark.sparkContext.defaultParallelism))
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files is None:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)

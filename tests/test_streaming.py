@@ -135,6 +135,22 @@ def test_many_small_files_take_one_micro_batch(spark, scratch, job):
     assert [n for n in os.listdir(f"{checkpoint}/sources/0") if not n.startswith(".")] == ["0"]
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_many_small_files_are_not_looked_up_by_a_task_each(spark, scratch, job):
+    landing, checkpoint, out = (os.path.join(scratch, p) for p in ("landing", "ck", "out"))
+    most = 2 * spark.sparkContext.defaultParallelism
+    os.makedirs(landing)
+    for i in range(most + 40):
+        with open(f"{landing}/{i}.log", "w", encoding="utf-8") as file:
+            file.write("too,short\n")
+    query = JOBS[job](spark, landing, checkpoint, out, available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= most
+
+
 def test_two_ingest_streams_fill_one_table(spark, scratch):
     out, names, written = os.path.join(scratch, "out"), sorted(FILES), []
     for number, part in enumerate((names[:2], names[2:])):
