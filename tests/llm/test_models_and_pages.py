@@ -111,6 +111,21 @@ def test_language_model_gives_every_word_its_own_chance(documents):
     assert 0.9 < chances.sum() < 1.001 and chances.min() > 0
 
 
+def test_language_model_has_no_more_copies_than_cores(spark):
+    context = spark.sparkContext
+    parts = 2 * max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    docs = spark.createDataFrame(context.parallelize([("a b c d",)] * parts, parts), "text string")
+    context.setJobGroup("copies", "training")
+    try:
+        language_model.train(docs)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("copies") for s in tracker.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < parts
+
+
 def test_longest_address_rule_wins(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, action string"
