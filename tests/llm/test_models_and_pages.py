@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 
@@ -111,6 +112,35 @@ def test_language_model_gives_every_word_its_own_chance(documents):
     assert 0.9 < chances.sum() < 1.001 and chances.min() > 0
 
 
+def test_new_network_needs_little_more_memory_than_its_vectors():
+    counts = np.random.default_rng(3).integers(20, 10_000, 20_000)
+    tracemalloc.start()
+    try:
+        vectors = language_model.Network.fresh(counts).vectors
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 6 * vectors.size
+
+
+def test_chances_are_those_of_every_turn_on_the_way_to_the_root():
+    random = np.random.default_rng(4)
+    network = language_model.Network.fresh(random.integers(20, 10_000, 300))
+    network.vectors[:] = random.normal(0, 0.5, network.vectors.shape)
+    network = network.single()
+    tokens = np.array([300, 300, *random.integers(0, 300, 50), 300, 300], np.int32)
+    at = np.arange(2, 52)
+    hidden, root = network._hidden(tokens, at)[1], len(network.parent) - 1
+    wanted = np.zeros(50)
+    for i, node in enumerate(tokens[at]):
+        while node != root:
+            up = network.parent[node]
+            total = float(network.vectors[4 * 301 + up - 300] @ hidden[i])
+            wanted[i] -= np.logaddexp(0, -total if network.side[node] else total)
+            node = up
+    np.testing.assert_allclose(network.log_chances(tokens, at), wanted, rtol=1e-4)
+
+
 def test_language_model_has_no_more_copies_than_cores(spark):
     context = spark.sparkContext
     parts = 2 * max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
