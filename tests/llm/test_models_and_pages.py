@@ -141,6 +141,38 @@ def test_chances_are_those_of_every_turn_on_the_way_to_the_root():
     np.testing.assert_allclose(network.log_chances(tokens, at), wanted, rtol=1e-4)
 
 
+def test_learning_moves_every_vector_down_the_slope_of_its_loss():
+    random = np.random.default_rng(5)
+    network = language_model.Network.fresh(random.integers(20, 10_000, 300)).single()
+    network.vectors[:] = random.normal(0, 0.5, network.vectors.shape)
+    tokens = np.array([300, 300, *random.integers(0, 300, 40), 7, 7, 7, 7, 300, 300], np.int32)
+    at, root, first = np.arange(2, 46), len(network.parent) - 1, 4 * 301 - 300
+    old, slopes, times = network.vectors.astype(float), np.zeros(network.vectors.shape), np.zeros(len(network.vectors), int)
+    for place in at:
+        beside = tokens[place + language_model.PLACES] + np.arange(4) * 301
+        hidden = np.maximum(old[-1] + old[beside].sum(axis=0), 0)
+        hidden[-1] = 1
+        back, node = np.zeros(len(hidden)), tokens[place]
+        while node != root:
+            up, sign = network.parent[node] + first, 1 - 2 * network.side[node]
+            error = sign / (1 + np.exp(-sign * (old[up] @ hidden)))
+            back += error * old[up]
+            slopes[up] += error * hidden
+            times[up] += 1
+            node = network.parent[node]
+        back *= hidden > 0
+        back[-1] = 0
+        for number in (*beside, len(old) - 1):
+            slopes[number] += back
+            times[number] += 1
+    squares, uses = np.full(len(old), 0.01, np.float32), np.zeros(len(old), np.int64)
+    most = network.turns_below.max()
+    network.learn(tokens, at, squares, uses)
+    assert most > 1 and times.max() > 2 and uses.tolist() == times.tolist()
+    wanted = old - slopes * language_model.RATE / np.sqrt(0.01 + (slopes**2).mean(axis=1))[:, None]
+    np.testing.assert_allclose(network.vectors, wanted, atol=1e-4)
+
+
 def test_language_model_has_no_more_copies_than_cores(spark):
     context = spark.sparkContext
     parts = 2 * max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
