op4_toxicity: look terms up for pieces of text, not for each word

Symptom: Python code that finds the terms of texts took most of the query's CPU time.
Evidence: Timed alone, a regular expression searched every text for words, and a loop then looked up each of them.
Fix: A text is split at spaces, full stops and commas. Words are searched for only in pieces that are new. The terms found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 551 -> 462 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 49 -> 49 MB; at 6 GB of input CPU 3991 -> 3030 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 24.24 -> 24.24 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 295 -> 267 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 43 -> 43 MB.

@@ -40,31 +40,39 @@ STEPS = 400
 STEP_TEXTS = 500
 RATE = 0.05
 BROADCAST_LABELS = 5_000_000
+# Longer pieces of text, which hardly come again, are not remembered.
+LONGEST_KNOWN = 40
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _buckets(word: str) -> list[int]:
-    terms = [word, *(f"{word[:n]}*" for n in STEM_LETTERS if len(word) > n)]
-    return [zlib.crc32(t.encode("utf-8")) % BUCKETS for t in terms]
+    stems = [zlib.crc32((word[:n] + "*").encode()) % BUCKETS for n in STEM_LETTERS if len(word) > n]
+    return [zlib.crc32(word.encode()) % BUCKETS, *stems]
 
 
-class _Terms:
-    """The buckets of a text's terms that `position` (bucket -> place, or -1) keeps."""
+class _Terms(dict):
+    """The places that `position` (bucket -> place, or -1) keeps for the terms of a text.
+
+    No word holds a space, full stop or comma, so the places are looked up for each piece
+    of text between those, and words are only searched for in pieces that are new.
+    """
 
     def __init__(self, position: np.ndarray) -> None:
-        self.position, self.known = position, {}
+        self.position = position.tolist()
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        position = self.position
+        kept = tuple([p for word in _WORD.findall(piece) for b in _buckets(word) if (p := position[b]) >= 0])
+        if len(piece) <= LONGEST_KNOWN:
+            self[piece] = kept
+        return kept
 
     def of(self, text: str | None) -> np.ndarray:
-        found: set[int] = set()
-        if len(self.known) > 1_000_000:
-            self.known.clear()
-        for word in set(_WORD.findall((text or "").lower())):
-            kept = self.known.get(word)
-            if kept is None:
-                kept = self.known[word] = [p for p in self.position[_buckets(word)].tolist() if p >= 0]
-            if kept:
-                found.update(kept)
+        if len(self) > 1_000_000:
+            self.clear()
+        pieces = set((text or "").lower().replace(".", " ").replace(",", " ").split())
+        found = set().union(*map(self.__getitem__, pieces))
         return np.fromiter(found, np.int64, len(found))
 
 

@@ -93,6 +93,17 @@ def test_terms_that_tell_only_beside_a_warning_are_seen(documents, spark):
     assert (position[toxicity._buckets("folk")] >= 0).all()
 
 
+def test_terms_are_those_of_every_word_however_words_are_parted():
+    kept = np.arange(toxicity.BUCKETS) % 3 - 1
+    terms = toxicity._Terms(np.where(kept < 0, -1, np.arange(toxicity.BUCKETS)))
+    texts = ["Well-known, well.known\u00a0WELL\u2003known_well\x1cknown", "Straße 12straßen3 ΟΔΟΣ, ΟΔΟΣ.", "東京、大阪。" * 30, "...", "", None]
+    for text in texts * 2:
+        words = toxicity._WORD.findall((text or "").lower())
+        wanted = {b for w in words for b in toxicity._buckets(w) if kept[b] >= 0}
+        assert sorted(terms.of(text).tolist()) == sorted(wanted)
+    assert "well-known" in terms and max(map(len, terms)) <= toxicity.LONGEST_KNOWN
+
+
 def test_language_model_prefers_order_it_has_seen(documents):
     cycle = "a b c d e f g h".split()
     docs = documents([" ".join(cycle[(i + j) % 8] for j in range(200)) for i in range(300)] + [None, ""])
